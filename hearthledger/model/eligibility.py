@@ -21,6 +21,10 @@ from hearthledger.sources.schemas import GIFT_KEY
 UNADJUSTED = "adjustment_flg = 'N'"
 BROUGHT_MONEY = "gift_amt_entry > 0"
 
+# How a line stands by its best account. Lifecycle, first gifts and the gift table all ask only for a
+# gift's best standing, so a job that combines them shuffles the lines for it once.
+_EXCLUDED, _UNCLASSIFIED, _CLASSIFIED = range(3)
+
 
 def own_unit(settings: Settings) -> str:
     return f"business_unit = {literal(settings.business_unit)} AND institution = {literal(settings.institution)}"
@@ -42,15 +46,17 @@ def line_totals(designations: DataFrame, accounts: DataFrame, settings: Settings
     Amounts are null where no line has one. ``classified`` tells whether a line has an account of a
     known class, and ``underwriting`` whether one is keyed to the underwriting programme.
     """
+    counted_class = _counted_class(settings)
     funds = accounts.groupBy("designation").agg(
         *named(
-            counted_accounts=f"int(count_if({_counted_class(settings)}))",
-            has_class=f"bool_or(av_fasb_type IS NOT NULL AND {_counted_class(settings)})",
+            standing=f"max(if({counted_class}, nvl2(av_fasb_type, {_CLASSIFIED}, {_UNCLASSIFIED}), {_EXCLUDED}))",
+            counted_accounts=f"int(count_if({counted_class}))",
             publication=f"bool_or({one_of('av_inst_type', settings.publication_programmes)})",
             radio=f"bool_or({one_of('av_inst_type', settings.radio_programmes)})",
         )
     )
-    counts = "counted_accounts IS DISTINCT FROM 0"
+    standing = f"coalesce(standing, {_UNCLASSIFIED})"
+    counts = f"{standing} != {_EXCLUDED}"
     institute = "designation IS NOT NULL AND publication IS NOT TRUE AND radio IS NOT TRUE"
 
     def amount(condition: str) -> str:
@@ -61,8 +67,8 @@ def line_totals(designations: DataFrame, accounts: DataFrame, settings: Settings
         .groupBy(*GIFT_KEY)
         .agg(
             *named(
-                all_lines_excluded=f"NOT bool_or({counts})",
-                classified="bool_or(has_class)",
+                all_lines_excluded=f"max({standing}) = {_EXCLUDED}",
+                classified=f"max({standing}) = {_CLASSIFIED}",
                 underwriting=f"bool_or({counts} AND av_inst_type = {literal(settings.underwriting_programme)})",
                 total_amt=amount("true"),
                 positive_amt=amount("des_pct_amt > 0"),
@@ -76,7 +82,7 @@ def line_totals(designations: DataFrame, accounts: DataFrame, settings: Settings
 
 def with_line_totals(gifts: DataFrame, totals: DataFrame) -> DataFrame:
     """Add the ``line_totals`` to gifts, and drop those whose lines are all excluded."""
-    return join_on_gift(gifts, totals, "left").where("all_lines_excluded IS NOT TRUE").drop("all_lines_excluded")
+    return join_on_gift(gifts, totals, "left").where("all_lines_excluded IS NOT TRUE")
 
 
 def account_lines(designations: DataFrame, accounts: DataFrame, settings: Settings) -> DataFrame:
@@ -86,11 +92,11 @@ def account_lines(designations: DataFrame, accounts: DataFrame, settings: Settin
     return lookup(lines, classes, "designation").where(_counted_class(settings))
 
 
-def with_empty_lines(lines: DataFrame, gifts: DataFrame, designations: DataFrame) -> DataFrame:
-    """Add one line of nulls for each of ``gifts`` that has no designation at all.
+def with_empty_lines(lines: DataFrame, gifts: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add one line of nulls for each of ``gifts`` that has no row in the ``line_totals``.
 
     Lines can then look up their gift in an inner join, which can be split when one gift has very
     many lines. An outer join from the gift's side could not.
     """
-    undesignated = join_on_gift(gifts.select(*GIFT_KEY), designations.select(*GIFT_KEY).distinct(), "left_anti")
-    return lines.unionByName(undesignated, allowMissingColumns=True)
+    undesignated = join_on_gift(gifts, totals, "left").where("all_lines_excluded IS NULL")
+    return lines.unionByName(undesignated.select(*GIFT_KEY), allowMissingColumns=True)

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 
-from hearthledger.functions.expressions import literal, named, yes_no
+from hearthledger.functions.expressions import named, yes_no
 from hearthledger.functions.fiscal import lifecycle_key
 from hearthledger.model.credit import join_on_gift, rows_of_gifts
 from hearthledger.operators.joins import lookup
@@ -47,10 +46,9 @@ def posted_sessions(sessions: DataFrame) -> DataFrame:
     return sessions.where("sess_status = 'P' AND av_post_dt IS NOT NULL").select("session_no", "av_post_dt")
 
 
-def posted_since(gifts: DataFrame, sessions: DataFrame, window_start: date | None) -> DataFrame:
-    """The posted gifts dated ``window_start`` or later, with ``av_post_dt``; none without a start."""
-    recent = gifts.where(f"gift_dt >= {literal(window_start)}")
-    return lookup(recent, posted_sessions(sessions), "session_no", "inner")
+def posted(gifts: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Those of ``gifts`` whose session is posted, with its ``av_post_dt``."""
+    return lookup(gifts, posted_sessions(sessions), "session_no", "inner")
 
 
 def with_channels(gifts: DataFrame, channel_feed: DataFrame) -> DataFrame:

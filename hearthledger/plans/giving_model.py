@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -156,14 +156,13 @@ class GivingModel:
             self.sources["gift_designations"], self.sources["account_master"], self.settings
         )
 
-    @cached_property
-    def _padded_lines(self) -> DataFrame:
-        return eligibility.with_empty_lines(self._account_lines, self.cash_gifts, self.sources["gift_designations"])
+    def _lines_covering(self, gifts: DataFrame) -> DataFrame:
+        return eligibility.with_empty_lines(self._account_lines, gifts, self.line_totals)
 
     @cached_property
     def eligible_lines(self) -> DataFrame:
         """The lines of the counted gifts; a gift without lines has one of nulls."""
-        return credit.rows_of_gifts(self._padded_lines, self.credited(self.cash_gifts))
+        return credit.rows_of_gifts(self._lines_covering(self.cash_gifts), self.credited(self.cash_gifts))
 
     @cached_property
     def household_lines(self) -> DataFrame:
@@ -221,23 +220,27 @@ class GivingModel:
 
     # The central gift table
 
-    def in_window(self, gifts: DataFrame) -> DataFrame:
-        """Those of ``gifts`` that are posted and recent enough for the central gift table."""
-        return gift_fact.posted_since(gifts, self.sources["gift_sessions"], self.anchor.window_start)
+    @cached_property
+    def _gifts_in_window(self) -> DataFrame:
+        return self.cash_gifts.where(f"gift_dt >= {literal(self.anchor.window_start)}")
 
     @cached_property
-    def reported_gifts(self) -> DataFrame:
-        return self.credited(gift_fact.with_channels(self.in_window(self.cash_gifts), self.sources["tx_data"]))
+    def _reported_gifts(self) -> DataFrame:
+        posted = gift_fact.posted(self._gifts_in_window, self.sources["gift_sessions"])
+        return self.credited(gift_fact.with_channels(posted, self.sources["tx_data"]))
+
+    def _fact_rows(self, gifts: DataFrame, columns: Sequence[str]) -> DataFrame:
+        return gift_fact.fact_rows(gifts, self._lines_covering(self._gifts_in_window), columns)
 
     @cached_property
     @_unless_stored("gift_household_lifecycle")
     def reported_lines(self) -> DataFrame:
         """The central gift table without its first-gift flag, which takes a pass over all history."""
-        return gift_fact.fact_rows(self.reported_gifts, self._padded_lines, gift_fact.LINE_COLUMNS)
+        return self._fact_rows(self._reported_gifts, gift_fact.LINE_COLUMNS)
 
     @cached_property
     @_unless_stored("gift_household_lifecycle")
     def gift_household_lifecycle(self) -> DataFrame:
         recent_firsts = self.first_gifts.where(f"first_gift_dt >= {literal(self.anchor.window_start)}")
-        flagged = gift_fact.with_first_gift_flag(self.reported_gifts, recent_firsts, self.settings)
-        return gift_fact.fact_rows(flagged, self._padded_lines, gift_fact.FACT_COLUMNS)
+        flagged = gift_fact.with_first_gift_flag(self._reported_gifts, recent_firsts, self.settings)
+        return self._fact_rows(flagged, gift_fact.FACT_COLUMNS)

@@ -17,12 +17,12 @@ def _bucket_count(spark: SparkSession) -> int:
 
 
 def by_household(spark: SparkSession) -> Partitioning:
-    return Partitioning("bucket", f"pmod(xxhash64(household_id), {_bucket_count(spark)})")
+    return Partitioning("bucket", f"pmod(xxhash64(household_id), {_bucket_count(spark)})", gather=True)
 
 
 def by_gift_number(spark: SparkSession) -> Partitioning:
     """Buckets of consecutive gift numbers, so that gifts entered together touch few of them."""
-    return Partitioning("bucket", f"pmod(shiftright(gift_no, 16), {_bucket_count(spark)})")
+    return Partitioning("bucket", f"pmod(shiftright(gift_no, 16), {_bucket_count(spark)})", gather=True)
 
 
 @contextmanager

@@ -25,10 +25,15 @@ PartitionValue = int | str
 
 
 class Partitioning(NamedTuple):
-    """One folder ``name=value`` per value of a SQL expression that gives numbers or plain words."""
+    """One folder ``name=value`` per value of a SQL expression that gives numbers or plain words.
+
+    With many values, set ``gather``. It costs a shuffle, but keeps every task from writing a small
+    file into every folder. A partition that is very large is still written by several tasks.
+    """
 
     name: str
     expression: str
+    gather: bool = False
 
     @classmethod
     def by(cls, column: str) -> Partitioning:
@@ -154,10 +159,10 @@ class StoredTable:
         if partitioning is None:
             rows.write.format(self._format).options(**self._options).save(target)
             return [write]
-        # Rebalancing gives few files per partition, and still splits a partition that is very large.
         placed = rows.withColumn(partitioning.name, F.expr(partitioning.expression))
-        writer = placed.hint("rebalance", partitioning.name).write.partitionBy(partitioning.name)
-        writer.format(self._format).options(**self._options).save(target)
+        if partitioning.gather:
+            placed = placed.hint("rebalance", partitioning.name)
+        placed.write.partitionBy(partitioning.name).format(self._format).options(**self._options).save(target)
         return [f"{write}/{partition}" for partition in Folder(self.spark, target).names()]
 
     def _publish(

@@ -19,7 +19,7 @@ from hearthledger.streaming.runner import CATCH_UP, Pace, fold_batch, run_into
 
 CHANNEL_COLUMNS = ("gift_source", "station_group", "primary_station")
 
-_BY_DECADE = Partitioning("decade", "coalesce(year(gift_dt) DIV 10 * 10, 0)")
+_BY_DECADE = Partitioning("decade", "coalesce(year(gift_dt) DIV 10 * 10, 0)", gather=True)
 
 
 def stream_daily_giving(
