@@ -2,4 +2,7 @@
 
 Gifts arrive up to years late and some carry dates far in the future, so no job here uses a watermark:
 nothing is ever dropped, and the result does not depend on arrival order or batch size.
+
+A job takes in the files that have arrived since its last run, at most ``files_per_batch`` at a time,
+and returns its stored table. Given an ``interval`` such as '1 minute' it keeps running instead.
 """

@@ -15,7 +15,7 @@ from hearthledger.sources.extracts import Sources
 from hearthledger.sources.schemas import GIFT_KEY
 from hearthledger.sources.upsert import by_gift_number, stored_rows, upsert
 from hearthledger.sources.warehouse import Partitioning, Warehouse
-from hearthledger.streaming.runner import CATCH_UP, Pace, fold_batch, run_into
+from hearthledger.streaming.runner import fold_batch, run_into
 
 CHANNEL_COLUMNS = ("gift_source", "station_group", "primary_station")
 
@@ -23,7 +23,11 @@ _BY_DECADE = Partitioning("decade", "coalesce(year(gift_dt) DIV 10 * 10, 0)", ga
 
 
 def stream_daily_giving(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source_dir: str,
+    settings: Settings = DEFAULTS,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep daily giving totals by tender type current as gifts are entered, late ones included.
 
@@ -34,7 +38,7 @@ def stream_daily_giving(
     table = Warehouse(spark, settings.warehouse_dir).table("daily_giving")
     keys = ["gift_dt", "tender_type"]
     totals = (
-        cash_gifts(sources.stream("gift_details", pace.files_per_batch), settings)
+        cash_gifts(sources.stream("gift_details", files_per_batch), settings)
         .join(posted_sessions(sources["gift_sessions"]), "session_no", "left")
         .groupBy(*keys)
         .agg(
@@ -50,11 +54,15 @@ def stream_daily_giving(
     def apply(changed_totals: DataFrame, batch_no: int) -> None:
         upsert(table, changed_totals, keys, _BY_DECADE, label=batch_no)
 
-    return run_into(table, totals, apply, pace).read()
+    return run_into(table, totals, apply, interval).read()
 
 
 def stream_gift_credits(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source_dir: str,
+    settings: Settings = DEFAULTS,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Credit gifts to households while gifts and their recognition rows arrive separately.
 
@@ -63,10 +71,10 @@ def stream_gift_credits(
     """
     sources = Sources(spark, source_dir)
     table = Warehouse(spark, settings.warehouse_dir).table("gift_credits")
-    gifts = sources.stream("gift_details", pace.files_per_batch).select(
+    gifts = sources.stream("gift_details", files_per_batch).select(
         *GIFT_KEY, "gift_dt", "gift_amt", *named(gift_arrived="true", recognition_rows="0L")
     )
-    recognition = sources.stream("gift_recognition", pace.files_per_batch).select(
+    recognition = sources.stream("gift_recognition", files_per_batch).select(
         *GIFT_KEY,
         "emplid",
         "sa_id_type",
@@ -79,7 +87,7 @@ def stream_gift_credits(
         rows = with_household(batch, people).select("*", *named(credit=credit))
         fold_batch(table, batch_no, rows, GIFT_KEY, by_gift_number(spark), _combine_credits)
 
-    stored = run_into(table, gifts.unionByName(recognition, allowMissingColumns=True), apply, pace).read()
+    stored = run_into(table, gifts.unionByName(recognition, allowMissingColumns=True), apply, interval).read()
     return stored.where("gift_arrived AND recognition_rows > 0").select(
         "session_no",
         "gift_no",
@@ -105,7 +113,11 @@ def _combine_credits(rows: DataFrame) -> DataFrame:
 
 
 def stream_channel_feed(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source_dir: str,
+    settings: Settings = DEFAULTS,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Reduce the channel feed, with its repeated and conflicting deliveries, to one row per gift.
 
@@ -114,7 +126,7 @@ def stream_channel_feed(
     """
     warehouse = Warehouse(spark, settings.warehouse_dir)
     versions, channels = warehouse.table("gift_channel_versions"), warehouse.table("gift_channels")
-    feed = Sources(spark, source_dir).stream("tx_data", pace.files_per_batch)
+    feed = Sources(spark, source_dir).stream("tx_data", files_per_batch)
     cleaned = {column: blank_to_null(column) for column in CHANNEL_COLUMNS}
     version_key = [*GIFT_KEY, *CHANNEL_COLUMNS]
 
@@ -126,7 +138,7 @@ def stream_channel_feed(
         delivered = stored_rows(versions, batch.select(*GIFT_KEY).distinct()) if batch_no else versions.read()
         upsert(channels, _standing_versions(delivered), GIFT_KEY, by_gift_number(spark), label=batch_no)
 
-    return run_into(channels, feed.select(*GIFT_KEY, *named(**cleaned, deliveries="1L")), apply, pace).read()
+    return run_into(channels, feed.select(*GIFT_KEY, *named(**cleaned, deliveries="1L")), apply, interval).read()
 
 
 def _standing_versions(versions: DataFrame) -> DataFrame:

@@ -16,13 +16,17 @@ from hearthledger.settings import DEFAULTS, Settings
 from hearthledger.sources.extracts import Sources
 from hearthledger.sources.upsert import by_household, cached, stored_rows
 from hearthledger.sources.warehouse import StoredTable, Warehouse
-from hearthledger.streaming.runner import CATCH_UP, Pace, fold_batch, lacks_batch, model_of_batch, run_into
+from hearthledger.streaming.runner import fold_batch, lacks_batch, model_of_batch, run_into
 
 _HOUSEHOLD_YEAR = ["household_id", "fiscal_year"]
 
 
 def stream_first_gifts(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source_dir: str,
+    settings: Settings = DEFAULTS,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Spot new households as gifts arrive, and correct a first gift when an earlier one comes late."""
     table = Warehouse(spark, settings.warehouse_dir).table("first_gifts")
@@ -31,15 +35,16 @@ def stream_first_gifts(
         candidates = model_of_batch(gifts, source_dir, settings).first_gifts
         fold_batch(table, batch_no, candidates, ["household_id"], by_household(spark), earliest_of)
 
-    arrivals = Sources(spark, source_dir).stream("gift_details", pace.files_per_batch)
-    return run_into(table, arrivals, apply, pace).read()
+    arrivals = Sources(spark, source_dir).stream("gift_details", files_per_batch)
+    return run_into(table, arrivals, apply, interval).read()
 
 
 def stream_lifecycle_status(
     spark: SparkSession,
     source_dir: str,
     settings: Settings = DEFAULTS,
-    pace: Pace = CATCH_UP,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
     target_fy: int | None = None,
 ) -> DataFrame:
     """Keep each household's bucket current as gifts arrive, and show who has renewed.
@@ -56,8 +61,8 @@ def stream_lifecycle_status(
         rows = history.select("household_id", *named(history_years="array(fiscal_year)", last_gift_dt="gift_dt"))
         fold_batch(table, batch_no, rows, ["household_id"], by_household(spark), _combine_histories)
 
-    arrivals = Sources(spark, source_dir).stream("gift_details", pace.files_per_batch)
-    histories = run_into(table, arrivals, apply, pace).read()
+    arrivals = Sources(spark, source_dir).stream("gift_details", files_per_batch)
+    histories = run_into(table, arrivals, apply, interval).read()
     return histories.select(
         "household_id",
         *named(
@@ -77,7 +82,11 @@ def _combine_histories(rows: DataFrame) -> DataFrame:
 
 
 def stream_level_alerts(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source_dir: str,
+    settings: Settings = DEFAULTS,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Alert the representative once when a household's giving in a year reaches mid-level or major size.
 
@@ -97,8 +106,8 @@ def stream_level_alerts(
                 alerts.append(crossed.join(model.holdings, "household_id", "left"), batch_no)
             fold_batch(totals, batch_no, added, _HOUSEHOLD_YEAR, by_household(spark), _add_amounts)
 
-    arrivals = Sources(spark, source_dir).stream("gift_details", pace.files_per_batch)
-    return run_into(alerts, arrivals, apply, pace).read()
+    arrivals = Sources(spark, source_dir).stream("gift_details", files_per_batch)
+    return run_into(alerts, arrivals, apply, interval).read()
 
 
 def _add_amounts(rows: DataFrame) -> DataFrame:

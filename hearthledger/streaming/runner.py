@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -15,29 +14,14 @@ from hearthledger.sources.upsert import upsert
 from hearthledger.sources.warehouse import Partitioning, StoredTable
 
 
-@dataclass(frozen=True)
-class Pace:
-    """How a stream takes its input.
-
-    :param files_per_batch: the most files in one micro-batch; all that have arrived by default.
-    :param interval: such as '1 minute' to keep running. By default the job stops once it has caught up.
-    """
-
-    files_per_batch: int | None = None
-    interval: str | None = None
-
-
-CATCH_UP = Pace()
-
-
 def run_into(
-    table: StoredTable, stream: DataFrame, apply: Callable[[DataFrame, int], None], pace: Pace
+    table: StoredTable, stream: DataFrame, apply: Callable[[DataFrame, int], None], interval: str | None
 ) -> StoredTable:
     """Hand each micro-batch and its number to ``apply`` until the stream ends.
 
     Progress is kept beside ``table``, so a later run with the same table carries on from there.
     """
-    trigger = {"availableNow": True} if pace.interval is None else {"processingTime": pace.interval}
+    trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
     query = writer.option("checkpointLocation", f"{table.location}/progress").start()
     try:
