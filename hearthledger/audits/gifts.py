@@ -1,12 +1,12 @@
-"""Audits of gifts: what the central gift table leaves out, merges or links badly."""
+"""Audits of gifts: what the warehouse tables leave out, merge, link badly or decide by chance."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthledger.functions.expressions import named, total
+from hearthledger.functions.expressions import literal, named, total
 from hearthledger.functions.text import filled
-from hearthledger.model.credit import join_on_gift
+from hearthledger.model.credit import CLAIM_KEY, PARTY, join_on_gift, with_household
 from hearthledger.model.eligibility import BROUGHT_MONEY, UNADJUSTED, own_unit
 from hearthledger.model.gift_fact import GIFT_ID, posted_sessions
 from hearthledger.model.lifecycle import NEW_DONOR, NO_HISTORY
@@ -90,3 +90,68 @@ def lifecycle_link_audit(spark: SparkSession, source_dir: str, settings: Setting
         .select(*gifts.drop("amount").columns, "lifecycle_status", *named(problem=problem), "amount")
         .where("problem IS NOT NULL")
     )
+
+
+def credit_tie_audit(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Gifts on which several households have an equal claim, so that only the lowest id decided.
+
+    The other households get no credit for such a gift and may look lapsed although they gave.
+    """
+    model = GivingModel.open(spark, source_dir, settings)
+    claims = with_household(model.sources["gift_recognition"], model.people, PARTY)
+    ties = (
+        claims.groupBy(*GIFT_KEY, *named(claim=CLAIM_KEY))
+        .agg(*named(households="count(DISTINCT nullif(household_id, ' '))"))
+        .groupBy(*GIFT_KEY)
+        .agg(*named(tied_households="min_by(households, claim)"))
+        .where("tied_households > 1")
+    )
+    return join_on_gift(model.received_gifts, ties).select(
+        "session_no", "gift_no", "gift_dt", "amount", "household_id", "tied_households"
+    )
+
+
+def programme_keying_audit(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Lines keyed to a programme that none of their fund's accounts has, per fund and keyed programme.
+
+    Donor categories follow the account while underwriters and programme reports follow the line, so
+    these lines are where the two disagree. Lines without a programme or an account are left out.
+    """
+    sources = Sources(spark, source_dir)
+    keyed = (
+        sources["gift_designations"]
+        .where("av_inst_type IS NOT NULL")
+        .groupBy("designation", "av_inst_type")
+        .agg(*named(line_count="count(*)", amount=total("des_pct_amt"), latest_session_no="max(session_no)"))
+    )
+    accounts = sources["account_master"]
+    return (
+        keyed.join(accounts, "designation", "left_semi")
+        .join(accounts, ["designation", "av_inst_type"], "left_anti")
+        .withColumnRenamed("av_inst_type", "designation_type")
+    )
+
+
+def posting_delays(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How long each fiscal year's gifts took to be posted, and how much was posted after the year closed.
+
+    The central gift table holds posted gifts only, so this tells how soon a year's figures are final.
+    The percentiles are exact; they keep one counter per distinct number of days.
+    """
+    model = GivingModel.open(spark, source_dir, settings)
+    received = model.cash_gifts.where(f"gift_dt <= {literal(settings.as_of)}")
+    delay, after_close = "datediff(av_post_dt, gift_dt)", f"{settings.fiscal.year_sql('av_post_dt')} > fiscal_year"
+    return (
+        lookup(received, posted_sessions(model.sources["gift_sessions"]), "session_no")
+        .groupBy("fiscal_year")
+        .agg(
+            *named(
+                gifts="count(*)",
+                unposted_gifts="count_if(av_post_dt IS NULL)",
+                median_days=f"percentile({delay}, 0.5)",
+                p95_days=f"percentile({delay}, 0.95)",
+                gifts_after_close=f"count_if({after_close})",
+                amount_after_close=total("gift_amt_entry", after_close),
+            )
+        )
+    )

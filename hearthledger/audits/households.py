@@ -56,8 +56,8 @@ def shared_address_households(spark: SparkSession, source_dir: str, settings: Se
         .agg(*named(people="count(*)"))
         .where("street != ''")
     )
-    shared = residents.groupBy(*address).agg(*named(households_at_address="count(*)")).where("households_at_address > 1")
-    return lookup(residents, shared, address, "inner")
+    addresses = residents.groupBy(*address).agg(*named(households_at_address="count(*)"))
+    return lookup(residents, addresses.where("households_at_address > 1"), address, "inner")
 
 
 def household_key_changes(

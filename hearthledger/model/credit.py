@@ -19,11 +19,13 @@ PARTY = f"coalesce({blank_to_null('emplid')}, nullif(ext_org_id, ''))"
 _PARTIAL_SHARE = "NOT (recognition_pct <=> 100)"
 _TIE_BREAKS = ("recognition_type", "emplid", "ext_org_id")
 
-# The precedence of a gift's recognition rows, as a window ordering and as a key for ``min_by``.
+# The precedence of a gift's recognition rows as a window ordering.
 PRECEDENCE_ORDER = ", ".join(
     [_PARTIAL_SHARE, "sa_id_type DESC NULLS FIRST", *(f"{column} NULLS LAST" for column in _TIE_BREAKS)]
 )
-PRECEDENCE_KEY = f"struct({_PARTIAL_SHARE}, {reverse_order('sa_id_type')}, {sort_key(*_TIE_BREAKS)})"
+# The same as keys for aggregates, lowest first: a row's claim on the gift, and that with ids to settle ties.
+CLAIM_KEY = f"struct({_PARTIAL_SHARE}, {reverse_order('sa_id_type')}, {sort_key('recognition_type')})"
+PRECEDENCE_KEY = f"struct({CLAIM_KEY}, {sort_key('emplid', 'ext_org_id')})"
 
 
 def join_on_gift(gifts: DataFrame, per_gift: DataFrame, how: str = "inner") -> DataFrame:

@@ -11,7 +11,7 @@ from hearthledger.functions.expressions import literal, money, named, sort_key,
 from hearthledger.functions.text import filled
 from hearthledger.model.credit import join_on_gift
 from hearthledger.operators.joins import lookup
-from hearthledger.operators.running import running_totals
+from hearthledger.operators.running import in_ranges, running_totals
 from hearthledger.settings import Settings
 from hearthledger.sources.schemas import GIFT_KEY
 from hearthledger.sources.scratch import stage
@@ -59,16 +59,20 @@ def in_sequence(gifts: DataFrame, gifts_per_task: int = GIFTS_PER_TASK) -> DataF
     """Add ``gift_seq``, ``lifetime_amount``, ``days_since_previous`` and ``previous_source``.
 
     An ordinary household takes one window. One with very many gifts, such as a fund that does not
-    name its donors, is cut into blocks by day and range of gift numbers.
+    name its donors, is cut into ranges that are worked on side by side.
     """
     columns = ["session_no", "gift_no", "donor_id", "household_id", "gift_dt", "fiscal_year", "amount", "gift_source"]
     gifts = stage(gifts.select(*columns))
     large = gifts.groupBy("household_id").agg(*named(_gifts="count(*)")).where(f"_gifts > {gifts_per_task}")
+    blocked = gifts.select("*", *named(_range="int(NULL)"))
+    if not large.isEmpty():
+        split = in_ranges(lookup(gifts, large, "household_id", "left_semi"), ["household_id", *GIFT_ORDER])
+        blocked = lookup(blocked, large, "household_id", "left_anti").unionByName(split)
     sequenced = running_totals(
-        lookup(gifts, large, "household_id"),
+        blocked,
         ["household_id"],
         GIFT_ORDER,
-        block="if(_gifts IS NOT NULL, array(unix_date(gift_dt), shiftright(gift_no, 16)), NULL)",
+        block="_range",
         sums={"gift_seq": "1", "given_so_far": "amount"},
         previous={"previous_dt": "gift_dt", "previous_source": "gift_source"},
     )
@@ -100,17 +104,17 @@ def yearly_totals(gifts: DataFrame, /, **measures: str) -> DataFrame:
     ``first_fy`` is the household's first year and ``years_so_far`` counts its giving years through
     this one. ``previous_amount`` and ``next_amount`` are those of the adjacent years, null without gifts.
     """
-    years = "PARTITION BY household_id ORDER BY fiscal_year"
+    years = "OVER (PARTITION BY household_id ORDER BY fiscal_year)"
     return (
         gifts.groupBy("household_id", "fiscal_year")
         .agg(*named(amount=total("amount"), **measures))
         .select(
             "*",
             *named(
-                first_fy=f"first(fiscal_year) OVER ({years})",
-                years_so_far=f"row_number() OVER ({years})",
-                previous_amount=f"max(amount) OVER ({years} RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)",
-                next_amount=f"max(amount) OVER ({years} RANGE BETWEEN 1 FOLLOWING AND 1 FOLLOWING)",
+                first_fy=f"first(fiscal_year) {years}",
+                years_so_far=f"row_number() {years}",
+                previous_amount=f"if(lag(fiscal_year) {years} = fiscal_year - 1, lag(amount) {years}, NULL)",
+                next_amount=f"if(lead(fiscal_year) {years} = fiscal_year + 1, lead(amount) {years}, NULL)",
             ),
         )
     )

@@ -58,7 +58,9 @@ class Baskets:
         self.rows = stage(rows.select(*named(basket=basket, item=item)).distinct())
         sizes = self.rows.selectExpr("count(*)", "count(DISTINCT basket)", "approx_count_distinct(item)")
         row_count, self.basket_count, item_count = sizes.first()
-        self._shards = max(math.ceil(row_count / rows_per_task), 1)
+        # Smaller shards put idle cores to work, but each one sends on a full tile of counts.
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        self._shards = max(math.ceil(row_count / rows_per_task), min(cores, row_count * 10 // rows_per_task), 1)
         self._tiles = max(math.ceil(item_count**2 / cells_per_task), 1)
 
     def pair_counts(self) -> DataFrame:

@@ -1,9 +1,8 @@
 """Connected components and nearest sources in graphs with chains of any length.
 
 A graph is a DataFrame of undirected edges with the text columns ``node`` and ``neighbour``. Both
-algorithms repeat one step. The edges are dealt out in even slices, whatever their nodes' degrees. Each
-task solves its own slice completely, and an aggregate reconciles the answers. The graph shrinks with
-every step, and the fewer slices it fills the further a step gets along a chain.
+algorithms shrink the graph with every step and stage what is left, so a lost executor costs one step at
+most. A node's edges are only ever aggregated or looked up, so its degree does not matter.
 
 The functions that run inside tasks are nested, so they travel to the executors with the job.
 """
@@ -11,6 +10,7 @@ The functions that run inside tasks are nested, so they travel to the executors
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
@@ -36,9 +36,9 @@ def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Give every node that has an edge a ``component``: one node that stands for all it can reach.
 
-    Each step merges every node into the first, in a fresh pseudo-random order, of the nodes that some
-    slice connects it to. That removes a fixed share of the nodes in expectation, so the number of
-    steps grows with the logarithm of the largest component and not with its diameter.
+    Each step deals the edges out in even slices, and merges every node into the first, in a fresh
+    pseudo-random order, of the nodes that some slice connects it to. That removes a fixed share of
+    the nodes in expectation, so the number of steps is logarithmic however long the chains are.
     """
     merges: list[DataFrame] = []
     edges = stage(edges)
@@ -79,48 +79,38 @@ def _merge_within_slices(slices: DataFrame, step: int) -> DataFrame:
 def nearest_sources(edges: DataFrame, sources: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For every node that can reach one of ``sources``, the fewest ``hops`` and the lowest such ``source``.
 
-    Each step spreads the answers that the step before improved. No later answer can be as near as the
-    nearest of those, so nodes up to that distance are settled and the edges into them are dropped.
+    The search spreads from all sources at once, one join per hop, and drops the edges into the nodes it
+    has reached. As soon as the remaining edges fit into one task, that task follows them to the end,
+    which spares the many nearly empty steps that long chains would take.
     """
     open_edges = edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
-    answers = stage(sources.select("node", *named(hops="0", source="node", improved="true")))
-    settled: list[DataFrame] = []
-    while (horizon := answers.selectExpr("min(hops) FILTER (WHERE improved)").first()[0]) is not None:
-        settled.append(answers.where(f"hops <= {horizon}"))
-        open_edges = stage(lookup(open_edges, settled[-1].selectExpr("node AS neighbour"), "neighbour", "left_anti"))
-        seeded = lookup(open_edges, answers.where("improved").drop("improved"), "node")
-        offers = _search_within_slices(seeded.repartition(max(math.ceil(open_edges.count() / edges_per_task), 1)))
-        held = answers.where(f"hops > {horizon}").select("node", "hops", "source", *named(improved="false"))
-        # An offer that only equals the answer held sorts after it, and so is no improvement.
-        best = held.unionByName(offers).groupBy("node").agg(*named(best="min(struct(hops, source, improved))"))
-        answers = stage(best.select("node", "best.*"))
-    return reduce(DataFrame.unionByName, settled, answers).drop("improved")
-
-
-def _search_within_slices(slices: DataFrame) -> DataFrame:
-    """Follow each slice's directed edges as far as they go from the nodes that carry an answer."""
-
-    def search_slice(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        if not any(frame["hops"].notna().any() for frame in frames):
-            return
-        edges = pd.concat(frames)
-        ends, nodes = pd.factorize(edges[["node", "neighbour"]].to_numpy().ravel())
-        tail, head = ends[::2], ends[1::2]
-        seeded = edges["hops"].notna().to_numpy()
-        source, source_names = pd.factorize(edges["source"][seeded], sort=True)
-
-        # One number orders answers by hops and then by source.
-        hop, unreached = len(source_names), np.iinfo(np.int64).max
-        start = np.full(len(nodes), unreached)
-        start[tail[seeded]] = edges["hops"][seeded].to_numpy(np.int64) * hop + source
-        best, moved = start.copy(), start < unreached
-        while moved.any():
-            before, live = best.copy(), moved[tail]
-            np.minimum.at(best, head[live], before[tail[live]] + hop)
-            moved = best < before
-        found = best < start
-        hops, source = np.divmod(best[found], hop)
-        yield pd.DataFrame({"node": nodes[found], "hops": hops, "source": source_names[source], "improved": True})
-
-    return slices.mapInPandas(search_slice, "node string, hops int, source string, improved boolean")
+    reached = [stage(sources.select("node", *named(hops="0", source="node")))]
+    while not (frontier := reached[-1]).isEmpty():
+        open_edges = stage(lookup(open_edges, frontier.selectExpr("node AS neighbour"), "neighbour", "left_anti"))
+        if open_edges.count() <= edges_per_task:
+            reached.append(_search_remainder(lookup(open_edges, frontier, "node")))
+            break
+        stepped = lookup(open_edges, frontier, "node", "inner").groupBy(*named(node="neighbour"))
+        reached.append(stage(stepped.agg(*named(hops="min(hops) + 1", source="min(source)"))))
+    return reduce(DataFrame.unionByName, reached)
+
+
+def _search_remainder(remainder: DataFrame) -> DataFrame:
+    """Follow a bounded set of directed edges from the frontier, whose edges carry ``hops`` and ``source``."""
+
+    def search(edges: pd.DataFrame) -> pd.DataFrame:
+        onward = defaultdict(list)
+        for node, neighbour in zip(edges["node"], edges["neighbour"]):
+            onward[node].append(neighbour)
+        frontier = edges.dropna().drop_duplicates("node").sort_values("source")
+        # The queue stays in order of hops and then source, so the first visit to a node is the best.
+        queue = list(zip(frontier["node"], frontier["hops"].astype(int), frontier["source"]))
+        visited = set()
+        for node, hops, source in queue:
+            for neighbour in onward.pop(node, ()):
+                if neighbour not in visited:
+                    visited.add(neighbour)
+                    queue.append((neighbour, hops + 1, source))
+        return pd.DataFrame(queue[len(frontier) :], columns=["node", "hops", "source"])
+
+    return remainder.groupBy().applyInPandas(search, "node string, hops int, source string")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthledger.functions.expressions import named
@@ -74,12 +74,16 @@ def running_totals(
     )
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1 by the ascending expressions ``order``, which must leave no ties.
+def in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``_range``, a block for ``running_totals`` that is even in size whatever the values are.
 
-    The blocks are sampled ranges, so they are even whatever the values. They are staged because a
+    The ranges come from a sample of the ascending expressions ``order``. They are staged because a
     retried task could otherwise see other ranges than the rest of the job did.
     """
-    columns: list[Column] = [F.expr(expression) for expression in order]
-    ranged = stage(rows.repartitionByRange(*columns).withColumn("_range", F.spark_partition_id()))
-    return running_totals(ranged, [], order, "_range", {name: "1"}).drop("_range")
+    ranged = rows.repartitionByRange(*map(F.expr, order))
+    return stage(ranged.select("*", *named(_range="spark_partition_id()")))
+
+
+def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 1 by the ascending expressions ``order``, which must leave no ties."""
+    return running_totals(in_ranges(rows, order), [], order, "_range", {name: "1"}).drop("_range")

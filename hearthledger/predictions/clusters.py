@@ -22,8 +22,8 @@ def household_segments(
 ) -> DataFrame:
     """Group households by k-means on the standardised logarithms of recency, frequency and amount."""
     households = stage(rfm_measures(GivingModel.open(spark, source_dir, settings).received_gifts, settings))
-    summary = {axis: f"struct(avg({value}), stddev_pop({value}), min({value}) < max({value}))" for axis, value in _AXES.items()}
-    moments = households.select(*named(**summary)).first()
+    summaries = [f"struct(avg({value}), stddev_pop({value}), min({value}) < max({value}))" for value in _AXES.values()]
+    moments = households.selectExpr(*summaries).toDF(*_AXES).first()
 
     def standardised(axis: str) -> str:
         mean, deviation, varies = moments[axis]

@@ -66,7 +66,9 @@ def year_end_snapshots(sourced_gifts: DataFrame, years: range, settings: Setting
     }
     outcome_fy = years[-1] + 1
     giving_years = (
-        sourced_gifts.where(f"fiscal_year <= {outcome_fy}").groupBy("household_id", "fiscal_year").agg(*named(**measures))
+        sourced_gifts.where(f"fiscal_year <= {outcome_fy}")
+        .groupBy("household_id", "fiscal_year")
+        .agg(*named(**measures))
     )
     so_far = "OVER (PARTITION BY household_id ORDER BY fiscal_year)"
     snapshots = fill_years(giving_years, "household_id", outcome_fy, list(measures)).select(

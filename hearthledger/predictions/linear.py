@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import compress
 from typing import Literal
 
 import pyarrow as pa
@@ -41,15 +42,20 @@ class LinearModel:
         Each pass over the examples adds up one small matrix, and a handful of passes is enough. Nothing
         is sampled, so the weights do not depend on the order or partitioning of the rows.
         """
-        vector = array_to_vector(F.expr(f"array({', '.join(f'double({value})' for value in features.values())})"))
-        with cached(examples.select(vector.alias("features"), *named(label=f"double({label})"))) as rows:
-            count, label_sum, varies = rows.selectExpr("count(*)", "sum(label)", "min(label) < max(label)").first()
-            label_sum = label_sum or 0.0
-            informative = min(label_sum, count - label_sum) if family == "binomial" else count
-            if not varies or informative < EXAMPLES_PER_FEATURE * len(features):
-                return cls._constant(family, count, label_sum)
-            fitted = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=1e-3).fit(rows)
-        return cls(family, {INTERCEPT: fitted.intercept, **dict(zip(features, fitted.coefficients.toArray().tolist()))})
+        numbers = {name: f"double({value})" for name, value in {**features, "label": label}.items()}
+        examples = examples.select(*named(**numbers))
+        spreads = [f"min({name}) < max({name})" for name in numbers]
+        summary = examples.selectExpr("count(*)", "coalesce(sum(label), 0)", *spreads).first()
+        count, label_sum, *feature_varies, label_varies = summary
+        usable = list(compress(features, feature_varies))
+        informative = min(label_sum, count - label_sum) if family == "binomial" else count
+        if not usable or not label_varies or informative < EXAMPLES_PER_FEATURE * len(usable):
+            return cls._constant(family, count, label_sum)
+
+        with cached(examples.select("label", array_to_vector(F.array(*usable)).alias("features"))) as vectors:
+            fitted = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=1e-3).fit(vectors)
+        weights = dict(zip(usable, fitted.coefficients.toArray().tolist()))
+        return cls(family, {INTERCEPT: fitted.intercept, **weights})
 
     @classmethod
     def _constant(cls, family: Family, count: int, label_sum: float) -> LinearModel:
@@ -60,7 +66,7 @@ class LinearModel:
     def prediction(self, features: Mapping[str, str]) -> str:
         """The prediction as a SQL expression, given the expression of each feature."""
         values = {**features, INTERCEPT: "1"}
-        score = " + ".join(f"{literal(weight)} * double({values[name]})" for name, weight in sorted(self.weights.items()))
+        score = " + ".join(f"{literal(self.weights[name])} * double({values[name]})" for name in sorted(self.weights))
         return f"1 / (1 + exp(-({score})))" if self.family == "binomial" else f"({score})"
 
     def save(self, table: StoredTable) -> None:

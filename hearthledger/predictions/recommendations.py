@@ -13,7 +13,11 @@ from hearthledger.settings import DEFAULTS, Settings
 
 
 def designation_recommendations(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, known_through: date | None = None, count: int = 5
+    spark: SparkSession,
+    source_dir: str,
+    settings: Settings = DEFAULTS,
+    known_through: date | None = None,
+    count: int = 5,
 ) -> DataFrame:
     """Suggest to each household the funds that its own funds' other supporters most often give to.
 

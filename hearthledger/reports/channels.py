@@ -30,7 +30,8 @@ def appeal_performance(spark: SparkSession, source_dir: str, settings: Settings
         "designation_amt",
     )
     cell = ["dimension", "dimension_value", "fiscal_year", "lifecycle_status"]
-    gifts = lines.groupBy(*cell, "household_id", "gift_id", "first_time_gift").agg(*named(amount="sum(designation_amt)"))
+    gift = ["household_id", "gift_id", "first_time_gift"]
+    gifts = lines.groupBy(*cell, *gift).agg(*named(amount="sum(designation_amt)"))
     return gifts.groupBy(*cell).agg(
         *named(
             gifts="count(*)",

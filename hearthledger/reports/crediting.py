@@ -44,7 +44,8 @@ def householding_effect(spark: SparkSession, source_dir: str, settings: Settings
     gifts = model.received_gifts
     parties = model.sources["gift_recognition"].select(*GIFT_KEY, *named(giver=PARTY)).where(filled("giver"))
     recognised = rows_of_gifts(parties, gifts).selectExpr("fiscal_year", "'recognised' AS basis", "giver")
-    credited = gifts.selectExpr("fiscal_year", "stack(2, 'household', household_id, 'donor', donor_id) AS (basis, giver)")
+    credited_bases = "stack(2, 'household', household_id, 'donor', donor_id) AS (basis, giver)"
+    credited = gifts.selectExpr("fiscal_year", credited_bases)
 
     gave_year_before = "lag(fiscal_year) OVER (PARTITION BY giver, basis ORDER BY fiscal_year) = fiscal_year - 1"
     years = (

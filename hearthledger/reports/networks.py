@@ -30,7 +30,8 @@ def household_link_groups(spark: SparkSession, source_dir: str, settings: Settin
         "node AS emplid", "household_id", "coalesce(component, node) AS component"
     )
     measures = {"group_id": "min(emplid)", "group_size": "count(*)", "household_keys": "count(DISTINCT household_id)"}
-    return lookup(grouped, grouped.groupBy("component").agg(*named(**measures)), "component").select("emplid", *measures)
+    groups = grouped.groupBy("component").agg(*named(**measures))
+    return lookup(grouped, groups, "component").select("emplid", *measures)
 
 
 def major_donor_connections(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -44,4 +45,4 @@ def major_donor_connections(spark: SparkSession, source_dir: str, settings: Sett
     majors = model.giver_classes.where("giving_level = 'Major' AND household_id IS NOT NULL")
     nearest = nearest_sources(neighbours, majors.selectExpr("household_id AS node"))
     households = keys.selectExpr("label AS node").distinct()
-    return households.join(nearest, "node", "left").selectExpr("node AS household_id", "hops", "source AS nearest_major")
+    return households.join(nearest, "node", "left").toDF("household_id", "hops", "nearest_major")

@@ -64,9 +64,8 @@ def fiscal_year_pacing(spark: SparkSession, source_dir: str, settings: Settings
         days_back = [f"lag({column}, {count}) OVER (ORDER BY report_dt)" for count in (366, 365)]
         return f"if({across_leap_day}, {', '.join(days_back)})"
 
-    return to_date.select(
-        "*", *named(prior_ytd_amount=a_year_earlier("ytd_amount"), prior_ytd_households=a_year_earlier("ytd_households"))
-    ).where(f"report_dt >= {literal(fiscal.first_day(settings.first_reported_fy))}")
+    prior = named(prior_ytd_amount=a_year_earlier("ytd_amount"), prior_ytd_households=a_year_earlier("ytd_households"))
+    return to_date.select("*", *prior).where(f"report_dt >= {literal(fiscal.first_day(settings.first_reported_fy))}")
 
 
 def giving_concentration(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

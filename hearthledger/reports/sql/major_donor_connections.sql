@@ -10,7 +10,10 @@ WITH RECURSIVE links AS (
 ), known AS (
     SELECT DISTINCT household_id FROM household_members WHERE household_id IS NOT NULL
 ), reached(household_id, hops, nearest_major) USING KEY (household_id) AS (
-    SELECT household_id, 0, household_id FROM known JOIN household_info USING (household_id) WHERE giving_level = 'Major'
+    SELECT household_id, 0, household_id
+    FROM known
+    JOIN household_info USING (household_id)
+    WHERE giving_level = 'Major'
     UNION ALL
     SELECT b, min(hops) + 1, min(nearest_major)
     FROM reached

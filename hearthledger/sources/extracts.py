@@ -38,6 +38,8 @@ class Sources:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a table's files as they arrive, with its declared schema."""
+        if not Folder(self.spark, self.path(name)).exists():
+            raise SourceSchemaError(f"{name} is missing")
         reader = self.spark.readStream.schema(SOURCE_SCHEMAS[name])
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

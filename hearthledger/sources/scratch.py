@@ -31,13 +31,14 @@ def new_location(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/hearthledger-{purpose}-{uuid4().hex}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a table that lasts until the application ends, and return it.
 
     This cuts the lineage like a checkpoint. Being Parquet, the result also gives later steps column
-    pruning and a true size, on which Spark decides whether it may be broadcast.
+    pruning and a true size, on which Spark decides whether it may be broadcast. ``read_with`` hands
+    the result to another session than the one that computed it.
     """
-    spark = rows.sparkSession
+    spark = read_with or rows.sparkSession
     location = new_location(spark, "stage")
     Folder(spark, location).create_temporary()
     rows.write.mode("append").parquet(location)

@@ -7,18 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthledger.functions.expressions import named, sort_key, total
 from hearthledger.functions.text import blank_to_null
 from hearthledger.model.credit import PARTY, PRECEDENCE_KEY, with_household
-from hearthledger.model.eligibility import cash_gifts
 from hearthledger.model.gift_fact import posted_sessions
+from hearthledger.operators.joins import lookup
 from hearthledger.plans.giving_model import GivingModel
 from hearthledger.settings import DEFAULTS, Settings
 from hearthledger.sources.extracts import Sources
 from hearthledger.sources.schemas import GIFT_KEY
+from hearthledger.sources.scratch import stage
 from hearthledger.sources.upsert import by_gift_number, stored_rows, upsert
 from hearthledger.sources.warehouse import Partitioning, Warehouse
-from hearthledger.streaming.runner import fold_batch, run_into
+from hearthledger.streaming.runner import fold_batch, model_of_batch, run_into
 
 CHANNEL_COLUMNS = ("gift_source", "station_group", "primary_station")
 
+_DAY_KEY = ["gift_dt", "tender_type"]
 _BY_DECADE = Partitioning("decade", "coalesce(year(gift_dt) DIV 10 * 10, 0)", gather=True)
 
 
@@ -31,30 +33,32 @@ def stream_daily_giving(
 ) -> DataFrame:
     """Keep daily giving totals by tender type current as gifts are entered, late ones included.
 
-    The state is one entry per day and tender type, and each batch stores only the totals it changed.
     A gift counts as posted if its session was when the gift arrived.
     """
-    sources = Sources(spark, source_dir)
     table = Warehouse(spark, settings.warehouse_dir).table("daily_giving")
-    keys = ["gift_dt", "tender_type"]
-    totals = (
-        cash_gifts(sources.stream("gift_details", files_per_batch), settings)
-        .join(posted_sessions(sources["gift_sessions"]), "session_no", "left")
-        .groupBy(*keys)
-        .agg(
-            *named(
-                gifts="count(*)",
-                amount=total("gift_amt_entry"),
-                largest_gift="max(gift_amt_entry)",
-                posted_amount=total("gift_amt_entry", "av_post_dt IS NOT NULL"),
-            )
+
+    def apply(gifts: DataFrame, batch_no: int) -> None:
+        model = model_of_batch(gifts, source_dir, settings, joined=["gift_sessions"])
+        rows = lookup(model.cash_gifts, posted_sessions(model.sources["gift_sessions"]), "session_no").select(
+            *_DAY_KEY,
+            *named(gifts="1", amount="gift_amt_entry", largest_gift="gift_amt_entry"),
+            *named(posted_amount="nvl2(av_post_dt, gift_amt_entry, 0)"),
         )
-    )
+        fold_batch(table, batch_no, rows, _DAY_KEY, _BY_DECADE, _combine_days)
+
+    arrivals = Sources(spark, source_dir).stream("gift_details", files_per_batch)
+    return run_into(table, arrivals, apply, interval).read()
 
-    def apply(changed_totals: DataFrame, batch_no: int) -> None:
-        upsert(table, changed_totals, keys, _BY_DECADE, label=batch_no)
 
-    return run_into(table, totals, apply, interval).read()
+def _combine_days(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_DAY_KEY).agg(
+        *named(
+            gifts="sum(gifts)",
+            amount=total("amount"),
+            largest_gift="max(largest_gift)",
+            posted_amount=total("posted_amount"),
+        )
+    )
 
 
 def stream_gift_credits(
@@ -66,50 +70,43 @@ def stream_gift_credits(
 ) -> DataFrame:
     """Credit gifts to households while gifts and their recognition rows arrive separately.
 
-    Both streams feed one stored row per gift, which holds the gift once it is known and the best
-    recognition row so far. Either side may come first by any delay. Rows that have both are returned.
+    Either side may come first by any delay. A join of the two streams would have to keep every row of
+    both for ever. They feed one aggregate instead, whose state per gift is fixed in size: the gift
+    once it is known, and the best recognition row so far. Gifts that have both are stored.
     """
     sources = Sources(spark, source_dir)
     table = Warehouse(spark, settings.warehouse_dir).table("gift_credits")
     gifts = sources.stream("gift_details", files_per_batch).select(
-        *GIFT_KEY, "gift_dt", "gift_amt", *named(gift_arrived="true", recognition_rows="0L")
+        *GIFT_KEY, "gift_dt", "gift_amt", *named(is_gift="true")
     )
     recognition = sources.stream("gift_recognition", files_per_batch).select(
-        *GIFT_KEY,
-        "emplid",
-        "sa_id_type",
-        *named(donor_id=PARTY, precedence=PRECEDENCE_KEY, gift_arrived="false", recognition_rows="1L"),
+        *GIFT_KEY, *named(credit=f"struct({PRECEDENCE_KEY} AS precedence, emplid, sa_id_type, {PARTY} AS donor_id)")
     )
-
-    def apply(batch: DataFrame, batch_no: int) -> None:
-        people = GivingModel.open(batch.sparkSession, source_dir, settings).people
-        credit = "nvl2(precedence, struct(precedence, sa_id_type, donor_id, household_id), NULL)"
-        rows = with_household(batch, people).select("*", *named(credit=credit))
-        fold_batch(table, batch_no, rows, GIFT_KEY, by_gift_number(spark), _combine_credits)
-
-    stored = run_into(table, gifts.unionByName(recognition, allowMissingColumns=True), apply, interval).read()
-    return stored.where("gift_arrived AND recognition_rows > 0").select(
-        "session_no",
-        "gift_no",
-        "gift_dt",
-        "gift_amt",
-        "credit.sa_id_type",
-        "credit.donor_id",
-        "credit.household_id",
-        "recognition_rows",
+    credits = (
+        gifts.unionByName(recognition, allowMissingColumns=True)
+        .groupBy(*GIFT_KEY)
+        .agg(
+            *named(
+                gift_arrived="bool_or(is_gift)",
+                gift_dt="max(gift_dt)",
+                gift_amt="max(gift_amt)",
+                best="min(credit)",
+                recognition_rows="count(credit)",
+            )
+        )
+        .where("gift_arrived AND recognition_rows > 0")
+        .select(*GIFT_KEY, "gift_dt", "gift_amt", "best.emplid", "best.sa_id_type", "best.donor_id", "recognition_rows")
     )
 
-
-def _combine_credits(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*GIFT_KEY).agg(
-        *named(
-            gift_arrived="bool_or(gift_arrived)",
-            gift_dt="max(gift_dt)",
-            gift_amt="max(gift_amt)",
-            credit="min(credit)",
-            recognition_rows="sum(recognition_rows)",
+    def apply(changed: DataFrame, batch_no: int) -> None:
+        # A stateful stream's own session has adaptive execution off, and the lookup needs it for hot keys.
+        changed = stage(changed, read_with=spark)
+        rows = with_household(changed, GivingModel.open(spark, source_dir, settings).people).select(
+            "session_no", "gift_no", "gift_dt", "gift_amt", "sa_id_type", "donor_id", "household_id", "recognition_rows"
         )
-    )
+        upsert(table, rows, GIFT_KEY, by_gift_number(spark), label=batch_no)
+
+    return run_into(table, credits, apply, interval).read()
 
 
 def stream_channel_feed(

@@ -28,6 +28,9 @@ def run_into(
         query.awaitTermination()
     finally:
         query.stop()
+    if not table.exists():
+        # Nothing has arrived yet. An empty batch before the first gives readers an empty table.
+        apply(table.spark.createDataFrame([], stream.schema), -1)
     return table
 
 
@@ -59,14 +62,19 @@ def fold_batch(
         upsert(table, combine(rows), keys, partitioning, combine, label=batch_no)
 
 
-def model_of_batch(gifts: DataFrame, source_dir: str, settings: Settings) -> GivingModel:
+def model_of_batch(
+    gifts: DataFrame,
+    source_dir: str,
+    settings: Settings,
+    joined: Sequence[str] = ("gift_recognition", "gift_designations"),
+) -> GivingModel:
     """The model over one micro-batch of gifts and the present state of all other tables.
 
-    Recognition rows and lines are stored in order of entry, so narrowing them to the batch's range of
+    The ``joined`` tables are stored in order of entry, so narrowing them to the batch's range of
     sessions lets their scans skip nearly all of history.
     """
     sources = Sources(gifts.sparkSession, source_dir)
     first, last = gifts.selectExpr("min(session_no)", "max(session_no)").first()
     in_range = f"session_no BETWEEN {literal(first)} AND {literal(last)}"
-    narrowed = {name: sources[name].where(in_range) for name in ("gift_recognition", "gift_designations")}
+    narrowed = {name: sources[name].where(in_range) for name in joined}
     return GivingModel(sources.replacing(gift_details=gifts, **narrowed), settings)

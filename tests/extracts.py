@@ -23,7 +23,8 @@ def source_table(name: str, rows: list[dict]) -> pa.Table:
             return Decimal(str(value))
         return date.fromisoformat(value) if isinstance(value, str) and pa.types.is_date(column_type) else value
 
-    return pa.Table.from_pylist([{column: typed(column, value) for column, value in row.items()} for row in rows], schema)
+    typed_rows = [{column: typed(column, value) for column, value in row.items()} for row in rows]
+    return pa.Table.from_pylist(typed_rows, schema)
 
 
 class Office:
@@ -39,7 +40,8 @@ class Office:
         self.add("crm_personal_data", emplid=emplid, **columns)
 
     def link(self, emplid: str, related: str | None, relation: str = "SP", status: str = "A") -> None:
-        self.add("crm_relationships", emplid=emplid, emplid_related=related, people_relation=relation, eff_status=status)
+        ends = {"emplid": emplid, "emplid_related": related}
+        self.add("crm_relationships", **ends, people_relation=relation, eff_status=status)
 
     def marry(self, one: str, other: str) -> None:
         self.link(one, other)
@@ -54,7 +56,8 @@ class Office:
         """Add a posted gift and return its key. ``giver`` and ``fund`` may be None to leave those rows out."""
         number = len(self.rows["gift_details"]) + 1
         key = {"session_no": columns.pop("session_no", f"{number:05}"), "gift_no": columns.pop("gift_no", number)}
-        session = {"av_post_dt": columns.pop("av_post_dt", "2025-11-01"), "sess_status": columns.pop("sess_status", "P")}
+        posted = {"av_post_dt": "2025-11-01", "sess_status": "P"}
+        session = {column: columns.pop(column, value) for column, value in posted.items()}
         line = {"designation": fund, "des_pct_amt": amount, "av_inst_type": columns.pop("av_inst_type", "IN")}
         ordinary = {"gift_amt": amount, "gift_amt_entry": amount, "adjustment_flg": "N"}
         own = {"business_unit": "ORG", "institution": "ORG"}

@@ -17,7 +17,7 @@ NOBODY = [" ", "", None]
 FUNDS = [f"D{number}" for number in range(14)]
 PROGRAMMES = ["TW", "RU", "MR", "SH", "IN", "ED", None]
 POSTALS = ["00501", "00501-1234", "60610", "60611", "60612", "9999", " 60610", "1234\n", "٠١٢٣٤", *NOBODY]
-STREETS = ["1 Elm Street", "1 ELM ST.", " 1  elm,\tst\n", "1 Elmstreet", "Road", "2 Ærø Drive", "2 ærø dr", ".", *NOBODY]
+STREETS = ["1 Elm Street", "1 ELM ST.", " 1  elm,\tst\n", "1 Elmstreet", "Road", "2 Ærø Drive", "2 ærø dr", "."]
 BOUNDARY_DAYS = [
     "1900-01-01",
     "1995-12-31",
@@ -74,7 +74,7 @@ def _add_people(office: Office, dice: _Dice) -> None:
     for emplid in PEOPLE:
         office.person(
             emplid,
-            address1=dice.choice(STREETS),
+            address1=dice.choice(STREETS + NOBODY),
             **{column: dice.choice(POSTALS) for column in ("postal", "postal_other")},
             **{column: dice.choice(["S1", "A long state", *NOBODY]) for column in ("state", "state_other")},
             **{column: dice.choice(["XAA", "Ø😀k", "Far away", " "]) for column in ("country", "country_other")},
@@ -96,7 +96,11 @@ def _add_people(office: Office, dice: _Dice) -> None:
             status_dt=dice.day(3),
         )
     office.link("0077", "0077")
-    codes = {"TYPE": ["A", "b", "É", "", None], "SERVICE": ["DNM", " dns ", "DNſ", *"KLMNOP"], "INVOLVEMENT": ["AGD", "MPP", "mpp"]}
+    codes = {
+        "TYPE": ["A", "b", "É", "", None],
+        "SERVICE": ["DNM", " dns ", "DNſ", *"KLMNOP"],
+        "INVOLVEMENT": ["AGD", "MPP", "mpp"],
+    }
     for code_set in dice.choices(list(codes), k=400):
         office.add(
             "crm_person_codes",
@@ -120,7 +124,8 @@ def _add_people(office: Office, dice: _Dice) -> None:
 
 
 def _add_lookups(office: Office, dice: _Dice) -> None:
-    for postal, territory in {"00501": "07", "60610": "3", "60611": "TBD", "60612": "4\n", " ": "1", "9999": "3"}.items():
+    territories = {"00501": "07", "60610": "3", "60611": "TBD", "60612": "4\n", " ": "1", "9999": "3"}
+    for postal, territory in territories.items():
         office.add("zip_territories", zip=postal, territory_code=territory)
     for _ in range(10):
         office.add("org_addresses", ext_org_id=dice.choice([*ORGANISATIONS, " ", "0060"]), postal=dice.choice(POSTALS))

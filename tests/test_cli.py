@@ -32,8 +32,9 @@ def test_run_applies_date_rules_and_job_parameters(office, tmp_path):
 
 @pytest.mark.usefixtures("spark")
 def test_replaced_data_is_listed_for_removal(empty_dir, tmp_path, capsys):
+    table = ["household_assignments", "--warehouse", str(tmp_path)]
     for _ in range(2):
-        main(["run", "household_assignments", "--sources", empty_dir, "--as-of", "2025-01-01", "--warehouse", str(tmp_path)])
+        main(["run", *table, "--sources", empty_dir, "--as-of", "2025-01-01"])
     capsys.readouterr()
-    main(["superseded", "household_assignments", "--warehouse", str(tmp_path)])
+    main(["superseded", *table])
     assert len(capsys.readouterr().out.splitlines()) == 1

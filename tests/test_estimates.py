@@ -38,9 +38,9 @@ def test_household_reach(spark, source_dir, stored):
     assert all(estimates[row[:4]] == pytest.approx(row[4], rel=0.05, abs=2) for row in exact)
 
     sketches = Warehouse(spark, stored.warehouse_dir).table(REACH_TABLE).read().where("fiscal_year > 2020")
-    [(recent,)] = plain_sql(source_dir, f"SELECT count(DISTINCT household_id) {lines} AND fiscal_year > 2020").fetchall()
+    recent = plain_sql(source_dir, f"SELECT DISTINCT household_id {lines} AND fiscal_year > 2020").fetchall()
     [(merged,)] = sketches.selectExpr("hll_sketch_estimate(hll_union_agg(sketch))").collect()
-    assert merged == pytest.approx(recent, rel=0.05)
+    assert merged == pytest.approx(len(recent), rel=0.05)
 
 
 def test_gift_percentiles(spark, source_dir):
@@ -62,7 +62,8 @@ def test_gift_percentiles(spark, source_dir):
 def test_audience_overlap(spark, source_dir):
     listed = plain_sql(
         source_dir,
-        "SELECT intv_cd, list(household_id) FROM counted_lines WHERE intv_cd <> ' ' AND household_id <> ' ' GROUP BY ALL",
+        """SELECT intv_cd, list(household_id) FROM counted_lines
+           WHERE intv_cd <> ' ' AND household_id <> ' ' GROUP BY ALL""",
     )
     audiences = {initiative: set(households) for initiative, households in listed.fetchall()}
     estimates = rows_of(approx_audience_overlap(spark, source_dir))

@@ -25,15 +25,14 @@ def test_fiscal_years_agree_in_python_and_sql(spark, start_month):
     fiscal = FiscalCalendar(start_month)
     first, last = fiscal.first_day(2024), fiscal.last_day(2024)
     assert (first.month, last.year, fiscal.year_of(first), fiscal.year_of(last)) == (start_month, 2024, 2024, 2024)
-    assert evaluate(
-        spark,
-        fiscal.first_day_sql("2024"),
-        *(part(literal(day)) for part in (fiscal.year_sql, fiscal.quarter_sql, fiscal.month_sql) for day in (first, last)),
-    ) == [first, 2024, 2024, 1, 4, 1, 12]
+    parts = (fiscal.year_sql, fiscal.quarter_sql, fiscal.month_sql)
+    of_both_days = [part(literal(day)) for part in parts for day in (first, last)]
+    assert evaluate(spark, fiscal.first_day_sql("2024"), *of_both_days) == [first, 2024, 2024, 1, 4, 1, 12]
 
 
 def test_year_labels_cross_the_century(spark):
-    assert evaluate(spark, year_label("2000"), year_label("2026"), labelled_year("'1999-00'")) == ["1999-00", "2025-26", 2000]
+    assert evaluate(spark, year_label("2000"), year_label("2026")) == ["1999-00", "2025-26"]
+    assert evaluate(spark, labelled_year("'1999-00'")) == [2000]
 
 
 def test_reverse_order_sorts_text_descending(spark):

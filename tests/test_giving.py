@@ -46,7 +46,8 @@ def test_every_lifecycle_bucket(spark, office, tmp_path):
     result = lifecycle_status(spark, office.write(tmp_path))
     latest = by_key(result.where("fiscal_year = '2025-26'"), "household_id", "lifecycle_status")
     assert latest == {status: status for status in histories}
-    assert by_key(result.where("household_id = 'Key Multi-Year'"), "lifecycle_id", "lifecycle_status", "sort_order") == {
+    one_household = result.where("household_id = 'Key Multi-Year'")
+    assert by_key(one_household, "lifecycle_id", "lifecycle_status", "sort_order") == {
         "Key Multi-Year-22": ("No Giving History", 8),
         "Key Multi-Year-23": ("No Giving History", 8),
         "Key Multi-Year-24": ("New Donor", 4),
@@ -73,7 +74,8 @@ def test_year_turns_before_the_gift_window_does(spark, office, tmp_path):
         office.gift("A", day, sess_status="O")
     office.gift("A", "2025-10-01", av_post_dt=None)
 
-    anchors = by_key(reporting_anchors(spark, office.write(tmp_path)), "as_of", "max_gift_dt", "anchor_fy", "window_start")
+    result = reporting_anchors(spark, office.write(tmp_path))
+    anchors = by_key(result, "as_of", "max_gift_dt", "anchor_fy", "window_start")
     assert anchors[date(2025, 6, 29)] == (None, None, None)
     assert anchors[date(2025, 6, 30)] == (date(2025, 6, 30), 2025, date(2020, 7, 1))
     assert anchors[date(2025, 7, 19)] == (date(2025, 7, 19), 2026, date(2020, 7, 1))
@@ -126,7 +128,8 @@ def test_central_gift_table(spark, office, tmp_path, matches_session, correction
     office.gift("halves", "2025-09-01", 50)
     office.rows["gift_designations"].append(office.rows["gift_designations"][-1])
 
-    result = gift_household_lifecycle(spark, office.write(tmp_path), Settings(first_gift_matches_session=matches_session))
+    settings = Settings(first_gift_matches_session=matches_session)
+    result = gift_household_lifecycle(spark, office.write(tmp_path), settings)
     assert by_key(result, "gift_id", "lifecycle_id", "designation_amt", "first_time_gift") == {
         "00002-2": ("old-22", 100, "No"),
         "00003-10": ("new-26", 100, "No"),

@@ -31,8 +31,14 @@ def resumed(spark, messy_dir, tmp_path_factory):
     """Settings of a warehouse whose refresh was stopped once, and the tables that each attempt finished."""
     settings = Settings(warehouse_dir=str(tmp_path_factory.mktemp("warehouse")))
     first_attempt, second_attempt, write = [], [], StoredTable.replace
+
+    def stop_at_lifecycle_tables(table: StoredTable, *arguments) -> StoredTable:
+        if table.location.endswith(("lifecycle_status", GIFT_TABLE)):
+            raise Stopped
+        return write(table, *arguments)
+
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(StoredTable, "replace", lambda table, *rest: (stop if "lifecycle" in table.location else write)(table, *rest))
+        patch.setattr(StoredTable, "replace", stop_at_lifecycle_tables)
         nightly_refresh(spark, messy_dir, settings, first_attempt.append)
     nightly_refresh(spark, messy_dir, settings, second_attempt.append)
     return settings, first_attempt, second_attempt

@@ -41,7 +41,8 @@ def test_rows_are_numbered_across_ranges(spark, session_options):
 
 def test_medians_are_exact_across_blocks(spark):
     dice = Random(2)
-    amounts = {size: [Decimal(dice.randrange(-30, 90)) * Decimal("100.01") for _ in range(size)] for size in (1, 2, 9, 400)}
+    step = Decimal("100.01")
+    amounts = {size: [step * dice.randrange(-30, 90) for _ in range(size)] for size in (1, 2, 9, 400)}
     rows = [(size, amount, count) for size, values in amounts.items() for amount, count in Counter(values).items()]
     histogram = frame(spark, [*rows, (9, None, 0), (0, None, 0)], "size", "amount", "weight")
 
@@ -76,11 +77,11 @@ def test_components_follow_chains_of_any_length(spark, edges_per_task):
     members = defaultdict(set)
     for node, component in rows_of(connected_components(frame(spark, edges, "node", "neighbour"), edges_per_task)):
         members[component].add(node)
-    assert sorted(node for nodes in members.values() for node in nodes) == sorted({end for edge in edges for end in edge})
+    assert sum(map(len, members.values())) == len({end for edge in edges for end in edge})
     assert all(nodes == distances(edges, component).keys() for component, nodes in members.items())
 
 
-@pytest.mark.parametrize(("chain_length", "edges_per_task"), [(21, 120), (1500, 10_000)])
+@pytest.mark.parametrize(("chain_length", "edges_per_task"), [(21, 0), (21, 120), (1500, 10_000)])
 def test_nearest_source_breaks_ties_by_id(spark, chain_length, edges_per_task):
     edges, sources = chain_star_and_tangle(chain_length), ["c0010", "c0000", "s7", "s3", "t1", "t2", "t3", "alone"]
     expected = {}
@@ -88,7 +89,8 @@ def test_nearest_source_breaks_ties_by_id(spark, chain_length, edges_per_task):
         for node, hops in distances(edges, source).items():
             expected[node] = min(expected.get(node, (hops, source)), (hops, source))
 
-    nearest = nearest_sources(frame(spark, edges, "node", "neighbour"), frame(spark, zip(sources), "node"), edges_per_task)
+    graph = frame(spark, edges, "node", "neighbour")
+    nearest = nearest_sources(graph, frame(spark, zip(sources), "node"), edges_per_task)
     assert by_key(nearest, "node", "hops", "source") == expected
 
 

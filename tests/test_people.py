@@ -110,7 +110,8 @@ def test_one_assignment_per_household(spark, office, tmp_path, rules, expected):
         ("A", "R0", "GEN", "2030-01-01"),
         ("unknown", "R5", "MID", None),
     ]:
-        office.add("crm_staff_assignments", emplid=emplid, ext_org_id=" ", staff_id=staff_id, purpose_cd=purpose, end_dt=end)
+        party = {"emplid": emplid, "ext_org_id": " "}
+        office.add("crm_staff_assignments", **party, staff_id=staff_id, purpose_cd=purpose, end_dt=end)
 
     result = household_assignments(spark, office.write(tmp_path), Settings(**rules))
     assert by_key(result, "household_id", "staff_id", "purpose_cd") == expected

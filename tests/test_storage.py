@@ -86,13 +86,15 @@ def test_failing_source_rows_are_stored_with_their_check(spark, office, tmp_path
     office.gift("ORG1", "2025-01-01")
     office.gift("ORG1", None, fund=None)
     source_validation(spark, office.write(tmp_path), stored)
-    failures = warehouse.table(FAILURE_TABLE).read().selectExpr("check_name", "get_json_object(source_row, '$.gift_no')")
+    kept = warehouse.table(FAILURE_TABLE).read()
+    failures = kept.selectExpr("check_name", "get_json_object(source_row, '$.gift_no')")
     assert rows_of(failures) == [("gift_date_missing", "2"), ("gift_without_line", "2")]
 
 
 def test_extract_round_trip_keeps_text_exactly(spark, office, tmp_path, warehouse):
     # Made-up values that delimited files tend to damage.
-    texts = [None, "", " ", " a ", '"', '""', 'a"b,c', "a\nb", "a\r\nb", "\r", "\n", "\\", '\\"', "#x", "\\N", "é😀", "a\0b"]
+    texts = [None, "", " ", " a ", '"', '""', 'a"b,c', "a\nb", "a\r\nb", "\r", "\n"]
+    texts += ["\\", '\\"', "#x", "\\N", "é😀", "a\0b"]
     for text in texts:
         office.gift("A", "1900-01-01", "-0.01", gift_type=text, tender_type=text, session_no=text or "007")
     gifts = Sources(spark, office.write(tmp_path))["gift_details"]
@@ -119,7 +121,8 @@ def test_unreadable_rows_are_quarantined(spark, tmp_path, warehouse):
     (tmp_path / "gifts.csv").write_text("\n".join([HEADER, *records]) + "\n")
 
     loaded = load_gift_extract(spark, str(tmp_path / "gifts.csv"), warehouse)
-    assert by_key(loaded.quarantine.read(), "raw_text", "bad_field") == {text: bad for text, bad in records.items() if bad}
+    damaged = {text: bad_field for text, bad_field in records.items() if bad_field}
+    assert by_key(loaded.quarantine.read(), "raw_text", "bad_field") == damaged
     assert rows_of(loaded.gifts.read())[0][:5] == ("01", 1, date(2024, 2, 29), Decimal(5), None)
     assert by_key(loaded.outcomes().groupBy("outcome").count(), "outcome", "count") == {"loaded": 1, "quarantined": 7}
 

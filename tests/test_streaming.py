@@ -8,7 +8,9 @@ from pyspark.errors import StreamingQueryException
 
 from hearthledger import Warehouse
 from hearthledger.jobs import all_jobs
+from hearthledger.sources.extracts import SourceSchemaError
 from hearthledger.sources.warehouse import StoredTable
+from hearthledger.streaming.gifts import stream_channel_feed
 from hearthledger.streaming.runner import lacks_batch
 from tests.compare import assert_matches_definition
 from tests.extracts import source_table
@@ -55,6 +57,15 @@ def test_stream_loses_and_doubles_nothing(spark, messy_dir, tmp_path, stored, mo
     assert_matches_definition(run(), name, messy_dir)
 
 
+def test_stream_may_start_before_anything_has_arrived(spark, tmp_path, stored):
+    with pytest.raises(SourceSchemaError):
+        stream_channel_feed(spark, str(tmp_path), stored)
+    (tmp_path / "tx_data.parquet").mkdir()
+    assert stream_channel_feed(spark, str(tmp_path), stored).count() == 0
+    pq.write_table(source_table("tx_data", [{"session_no": "1", "gift_no": 1}]), tmp_path / "tx_data.parquet/0.parquet")
+    assert stream_channel_feed(spark, str(tmp_path), stored).count() == 1
+
+
 def test_table_ahead_of_its_stream_is_refused(spark, stored):
     table = Warehouse(spark, stored.warehouse_dir).table("totals").replace(spark.range(1), label=5)
     assert (lacks_batch(table, 5), lacks_batch(table, 6)) == (False, True)
