@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or list the stored data that is no longer in use."""
+"""The command line: list and run jobs, land a delimited extract, and find stored data no longer in use."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from pathlib import Path
 from hearthledger.jobs import all_jobs
 from hearthledger.session import build_session
 from hearthledger.settings import Settings
+from hearthledger.sources.delimited import load_gift_extract
 from hearthledger.sources.warehouse import Warehouse
 
 
@@ -42,6 +43,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
     run.set_defaults(command=_run_job)
 
+    load = commands.add_parser("load-gifts", help="land a delimited extract of gift_details as a typed table")
+    load.add_argument("extract", help="file or folder of comma-separated files")
+    load.add_argument("--warehouse", required=True)
+    load.set_defaults(command=_load_gifts)
+
     superseded = commands.add_parser("superseded", help="list the data folders that a stored table no longer uses")
     superseded.add_argument("table")
     superseded.add_argument("--warehouse", required=True)
@@ -74,6 +80,12 @@ def _run_job(options: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
+def _load_gifts(options: argparse.Namespace) -> None:
+    spark = build_session()
+    loaded = load_gift_extract(spark, options.extract, Warehouse(spark, options.warehouse))
+    loaded.outcomes().groupBy("outcome", "bad_field").count().show()
+
+
 def _list_superseded(options: argparse.Namespace) -> None:
     for folder in Warehouse(build_session(), options.warehouse).table(options.table).superseded_folders():
         print(folder)

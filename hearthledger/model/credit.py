@@ -11,17 +11,21 @@ from pyspark.sql import DataFrame
 from hearthledger.functions.expressions import named, sort_key
 from hearthledger.functions.text import blank_to_null, reverse_order
 from hearthledger.operators.joins import lookup
+from hearthledger.operators.ranking import first_per_group
 from hearthledger.sources.schemas import GIFT_KEY
 
 # The party that a row names: its person if it has one, else its organisation.
 PARTY = f"coalesce({blank_to_null('emplid')}, nullif(ext_org_id, ''))"
 
 _PARTIAL_SHARE = "NOT (recognition_pct <=> 100)"
-_TIE_BREAKS = ("recognition_type", "emplid", "ext_org_id")
 
-# The precedence of a gift's recognition rows as a window ordering.
-PRECEDENCE_ORDER = ", ".join(
-    [_PARTIAL_SHARE, "sa_id_type DESC NULLS FIRST", *(f"{column} NULLS LAST" for column in _TIE_BREAKS)]
+# The precedence of a gift's recognition rows as a sort order.
+_PRECEDENCE_ORDER = (
+    _PARTIAL_SHARE,
+    "sa_id_type DESC NULLS FIRST",
+    "recognition_type NULLS LAST",
+    "emplid NULLS LAST",
+    "ext_org_id NULLS LAST",
 )
 # The same as keys for aggregates, lowest first: a row's claim on the gift, and that with ids to settle ties.
 CLAIM_KEY = f"struct({_PARTIAL_SHARE}, {reverse_order('sa_id_type')}, {sort_key('recognition_type')})"
@@ -42,14 +46,9 @@ def rows_of_gifts(rows: DataFrame, gifts: DataFrame) -> DataFrame:
 
 
 def with_donor(gifts: DataFrame, recognition: DataFrame) -> DataFrame:
-    """Keep the gifts that recognise anybody, and add the credited party.
-
-    Spark applies a top-one filter on each side of the shuffle, so a gift with very many recognition
-    rows sends only one from each input split.
-    """
-    place = f"row_number() OVER (PARTITION BY {', '.join(GIFT_KEY)} ORDER BY {PRECEDENCE_ORDER})"
-    ranked = recognition.select(*GIFT_KEY, "emplid", "sa_id_type", *named(donor_id=PARTY, _place=place))
-    return join_on_gift(gifts, ranked.where("_place = 1").drop("_place"))
+    """Keep the gifts that recognise anybody, and add the credited party."""
+    credits = first_per_group(recognition, GIFT_KEY, _PRECEDENCE_ORDER)
+    return join_on_gift(gifts, credits.select(*GIFT_KEY, "emplid", "sa_id_type", *named(donor_id=PARTY)))
 
 
 def with_household(rows: DataFrame, people: DataFrame, otherwise: str = "donor_id") -> DataFrame:

@@ -21,6 +21,23 @@ from hearthledger.sources.schemas import GIFT_KEY
 UNADJUSTED = "adjustment_flg = 'N'"
 BROUGHT_MONEY = "gift_amt_entry > 0"
 
+COUNTED_GIFT_COLUMNS = (
+    "session_no",
+    "gift_no",
+    "gift_dt",
+    "fiscal_year",
+    "sa_id_type",
+    "donor_id",
+    "household_id",
+    "classified",
+    "underwriting",
+    "total_amt",
+    "positive_amt",
+    "publication_amt",
+    "radio_amt",
+    "institute_amt",
+)
+
 # How a line stands by its best account. Lifecycle, first gifts and the gift table all ask only for a
 # gift's best standing, so a job that combines them shuffles the lines for it once.
 _EXCLUDED, _UNCLASSIFIED, _CLASSIFIED = range(3)

@@ -7,10 +7,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from hearthledger.functions.expressions import literal, money, named, sort_key, total
+from hearthledger.functions.expressions import literal, money, named, total
 from hearthledger.functions.text import filled
 from hearthledger.model.credit import join_on_gift
 from hearthledger.operators.joins import lookup
+from hearthledger.operators.ranking import first_per_group
 from hearthledger.operators.running import in_ranges, running_totals
 from hearthledger.settings import Settings
 from hearthledger.sources.schemas import GIFT_KEY
@@ -49,10 +50,8 @@ def first_gifts(counted_gifts: DataFrame) -> DataFrame:
 
 def earliest_of(candidates: DataFrame) -> DataFrame:
     """Reduce rows shaped like ``first_gifts`` to the earliest of each household."""
-    gift = "struct(first_gift_dt, first_gift_no, first_session_no, first_gift_fy, donor_id)"
-    order = sort_key("first_gift_dt", "first_gift_no", "first_session_no")
-    earliest = candidates.groupBy("household_id").agg(*named(gift=f"min_by({gift}, {order})"))
-    return earliest.select("household_id", "gift.*")
+    order = ["first_gift_dt NULLS LAST", "first_gift_no", "first_session_no"]
+    return first_per_group(candidates, ["household_id"], order)
 
 
 def in_sequence(gifts: DataFrame, gifts_per_task: int = GIFTS_PER_TASK) -> DataFrame:
@@ -66,6 +65,7 @@ def in_sequence(gifts: DataFrame, gifts_per_task: int = GIFTS_PER_TASK) -> DataF
     large = gifts.groupBy("household_id").agg(*named(_gifts="count(*)")).where(f"_gifts > {gifts_per_task}")
     blocked = gifts.select("*", *named(_range="int(NULL)"))
     if not large.isEmpty():
+        large = stage(large)
         split = in_ranges(lookup(gifts, large, "household_id", "left_semi"), ["household_id", *GIFT_ORDER])
         blocked = lookup(blocked, large, "household_id", "left_anti").unionByName(split)
     sequenced = running_totals(

@@ -25,16 +25,26 @@ from hearthledger.settings import DEFAULTS, Settings
 from hearthledger.sources.extracts import Sources
 from hearthledger.sources.warehouse import Warehouse
 
+PERSON_TABLE = "person_summary"
+ASSIGNMENT_TABLE = "household_assignments"
+INFO_TABLE = "household_info"
+LIFECYCLE_TABLE = "lifecycle_status"
+GIFT_TABLE = "gift_household_lifecycle"
+TABLES = (PERSON_TABLE, ASSIGNMENT_TABLE, INFO_TABLE, LIFECYCLE_TABLE, GIFT_TABLE)
+
+# A by-product of the nightly refresh, from which most reports can start instead of the gift sources.
+COUNTED_GIFT_TABLE = "counted_gifts_with_source"
+
 Derivation = Callable[["GivingModel"], DataFrame]
 
 
 def _unless_stored(table_name: str) -> Callable[[Derivation], Derivation]:
-    """Read the named warehouse table instead of deriving the rows, if the settings ask for that."""
+    """Read the named warehouse table instead of deriving the rows, if the model is allowed to."""
 
     def decorate(derive: Derivation) -> Derivation:
         @wraps(derive)
         def rows(model: GivingModel) -> DataFrame:
-            if model.settings.read_stored and (table := model.warehouse.table(table_name)).exists():
+            if table_name in model.readable and (table := model.warehouse.table(table_name)).exists():
                 return table.read()
             return derive(model)
 
@@ -46,18 +56,23 @@ def _unless_stored(table_name: str) -> Callable[[Derivation], Derivation]:
 class GivingModel:
     """Every table that jobs build on, as a property that is planned on first use.
 
-    A job opens only the sources behind the properties it touches. Assigning to a property puts other
-    rows in its place for everything derived afterwards, for example ``model.people = stored_summary``.
+    A job opens only the sources behind the properties it touches. With ``read_stored`` set, a property
+    comes from the warehouse instead if its table is there and among the ``readable`` ones.
     """
 
-    def __init__(self, sources: Sources, settings: Settings = DEFAULTS):
+    def __init__(self, sources: Sources, settings: Settings = DEFAULTS, readable: Sequence[str] | None = None):
         self.spark = sources.spark
         self.sources = sources
         self.settings = settings
+        if readable is None:
+            readable = (*TABLES, COUNTED_GIFT_TABLE)
+        self.readable = readable if settings.read_stored else ()
 
     @classmethod
-    def open(cls, spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> GivingModel:
-        return cls(Sources(spark, source_dir), settings)
+    def open(
+        cls, spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, readable: Sequence[str] | None = None
+    ) -> GivingModel:
+        return cls(Sources(spark, source_dir), settings, readable)
 
     @cached_property
     def warehouse(self) -> Warehouse:
@@ -66,7 +81,7 @@ class GivingModel:
     # People and households
 
     @cached_property
-    @_unless_stored("person_summary")
+    @_unless_stored(PERSON_TABLE)
     def people(self) -> DataFrame:
         return people.describe_people(
             self.sources["crm_personal_data"], self.sources["crm_relationships"], self.settings
@@ -83,7 +98,7 @@ class GivingModel:
         return code_lists.build_code_lists(self.sources["crm_person_codes"])
 
     @cached_property
-    @_unless_stored("person_summary")
+    @_unless_stored(PERSON_TABLE)
     def person_summary(self) -> DataFrame:
         return people.summarise_people(self.located_people, self.code_lists)
 
@@ -101,7 +116,7 @@ class GivingModel:
         return assignments.assignment_periods(self.sources["crm_staff_assignments"], self.people, self.settings)
 
     @cached_property
-    @_unless_stored("household_assignments")
+    @_unless_stored(ASSIGNMENT_TABLE)
     def household_assignments(self) -> DataFrame:
         return assignments.one_per_household(self.assignment_periods, self.settings)
 
@@ -128,9 +143,18 @@ class GivingModel:
         return eligibility.line_totals(self.sources["gift_designations"], self.sources["account_master"], self.settings)
 
     @cached_property
+    @_unless_stored(COUNTED_GIFT_TABLE)
     def counted_gifts(self) -> DataFrame:
         """One row per gift that counts as giving, at any date, with household and line totals."""
-        return self.credited(eligibility.with_line_totals(self.cash_gifts, self.line_totals))
+        gifts = eligibility.with_line_totals(self.cash_gifts, self.line_totals)
+        return self.credited(gifts).select(*eligibility.COUNTED_GIFT_COLUMNS)
+
+    @cached_property
+    @_unless_stored(COUNTED_GIFT_TABLE)
+    def counted_gifts_with_source(self) -> DataFrame:
+        gifts = eligibility.with_line_totals(self.cash_gifts, self.line_totals)
+        sourced = history.with_source(gifts, self.sources["tx_data"])
+        return self.credited(sourced).select(*eligibility.COUNTED_GIFT_COLUMNS, "gift_source")
 
     @cached_property
     def received_gifts(self) -> DataFrame:
@@ -140,9 +164,7 @@ class GivingModel:
     @cached_property
     def sourced_gifts(self) -> DataFrame:
         """The received gifts with their ``gift_source``."""
-        gifts = eligibility.with_line_totals(self.cash_gifts, self.line_totals)
-        sourced = history.with_source(gifts, self.sources["tx_data"])
-        return history.received_gifts(self.credited(sourced), self.settings)
+        return history.received_gifts(self.counted_gifts_with_source, self.settings)
 
     @cached_property
     def first_gifts(self) -> DataFrame:
@@ -182,13 +204,13 @@ class GivingModel:
         return self.giving.where(filled("household_id"))
 
     @cached_property
-    @_unless_stored("household_info")
+    @_unless_stored(INFO_TABLE)
     def giver_classes(self) -> DataFrame:
         """``constituent_type`` and ``giving_level`` of each giving household, from the cheapest place."""
         return self.giving
 
     @cached_property
-    @_unless_stored("household_info")
+    @_unless_stored(INFO_TABLE)
     def household_info(self) -> DataFrame:
         attributes = self.attributes(*people.PARTNER_CODES, "postal", "source_code")
         return households.describe_households(self.giving, attributes, self.sources["org_addresses"])
@@ -213,7 +235,7 @@ class GivingModel:
         return lifecycle.classify(histories, self.attributes("last_death_fy"), years)
 
     @cached_property
-    @_unless_stored("lifecycle_status")
+    @_unless_stored(LIFECYCLE_TABLE)
     def lifecycle_status(self) -> DataFrame:
         classified = self.classified(self.giving_history, self.reported_years)
         return classified.select("household_id", *lifecycle.STATUS_COLUMNS)
@@ -233,13 +255,13 @@ class GivingModel:
         return gift_fact.fact_rows(gifts, self._lines_covering(self._gifts_in_window), columns)
 
     @cached_property
-    @_unless_stored("gift_household_lifecycle")
+    @_unless_stored(GIFT_TABLE)
     def reported_lines(self) -> DataFrame:
         """The central gift table without its first-gift flag, which takes a pass over all history."""
         return self._fact_rows(self._reported_gifts, gift_fact.LINE_COLUMNS)
 
     @cached_property
-    @_unless_stored("gift_household_lifecycle")
+    @_unless_stored(GIFT_TABLE)
     def gift_household_lifecycle(self) -> DataFrame:
         recent_firsts = self.first_gifts.where(f"first_gift_dt >= {literal(self.anchor.window_start)}")
         flagged = gift_fact.with_first_gift_flag(self._reported_gifts, recent_firsts, self.settings)

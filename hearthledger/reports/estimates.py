@@ -79,7 +79,8 @@ def approx_audience_overlap(spark: SparkSession, source_dir: str, settings: Sett
     places = audiences.where("place > 1").selectExpr("explode(sequence(1, place - 1)) AS place_a", "place AS place_b")
     union = "hll_sketch_estimate(hll_union(sketch_a, sketch_b))"
     return (
-        places.join(side("a"), "place_a")
+        places.repartition(spark.sparkContext.defaultParallelism)
+        .join(side("a"), "place_a")
         .join(side("b"), "place_b")
         .select("*", *named(households_either=f"least(greatest({union}, size_a, size_b), size_a + size_b)"))
         .select(

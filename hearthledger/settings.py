@@ -17,7 +17,7 @@ class Settings:
 
     # Where tables are stored. Without a location each job gets a new folder in the scratch area.
     warehouse_dir: str | None = None
-    # Read the five nightly tables from the warehouse, where present, instead of deriving them.
+    # Read the nightly tables from the warehouse, where present, instead of deriving them.
     read_stored: bool = False
 
     # The reporting period. The gift table keeps its oldest year for some days into a new one.

@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from hearthledger.functions.expressions import literal, named
 from hearthledger.functions.text import matches
 from hearthledger.sources.schemas import AMOUNT, DAY, GIFT_KEY, NUMBER, SOURCE_SCHEMAS
-from hearthledger.sources.scratch import stage
+from hearthledger.sources.scratch import staged_briefly
 from hearthledger.sources.warehouse import StoredTable, Warehouse
 
 # Comma-separated UTF-8 with a header. Quotes are doubled, and a quoted value may span lines.
@@ -56,9 +56,9 @@ def load_gift_extract(spark: SparkSession, extract_dir: str, warehouse: Warehous
 
     A file with a wrong header fails the load before either table is touched.
     """
-    rows = stage(_parse(_read_text_fields(spark, extract_dir)))
-    quarantine = warehouse.table("gift_details_quarantine").replace(rows.where("bad_field IS NOT NULL"))
-    gifts = warehouse.table("gift_details").replace(rows.where("bad_field IS NULL").select(*_SCHEMA.names))
+    with staged_briefly(_parse(_read_text_fields(spark, extract_dir)), spark) as rows:
+        quarantine = warehouse.table("gift_details_quarantine").replace(rows.where("bad_field IS NOT NULL"))
+        gifts = warehouse.table("gift_details").replace(rows.where("bad_field IS NULL").select(*_SCHEMA.names))
     return LoadedExtract(gifts, quarantine)
 
 

@@ -11,8 +11,8 @@ class Folder:
     """A folder on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
-        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self.location = location
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(location)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -45,9 +45,17 @@ class Folder:
         if self._file_system.exists(final) or not self._file_system.rename(draft, final):
             raise FileExistsError(final.toString())
 
-    def create_temporary(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
+
+class TemporaryFolder(Folder):
+    """A new folder that is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location)
         if self.exists():
-            raise FileExistsError(self._path.toString())
+            raise FileExistsError(location)
         self._file_system.mkdirs(self._path)
         self._file_system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthledger.sources.files import Folder
+from hearthledger.sources.files import TemporaryFolder
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -31,15 +33,26 @@ def new_location(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/hearthledger-{purpose}-{uuid4().hex}"
 
 
-def stage(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
+def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table that lasts until the application ends, and return it.
 
     This cuts the lineage like a checkpoint. Being Parquet, the result also gives later steps column
-    pruning and a true size, on which Spark decides whether it may be broadcast. ``read_with`` hands
-    the result to another session than the one that computed it.
+    pruning and a true size, on which Spark decides whether it may be broadcast.
     """
-    spark = read_with or rows.sparkSession
-    location = new_location(spark, "stage")
-    Folder(spark, location).create_temporary()
-    rows.write.mode("append").parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    spark = rows.sparkSession
+    return _pass_through(TemporaryFolder(spark, new_location(spark, "stage")), rows, spark)
+
+
+@contextmanager
+def staged_briefly(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """Stage ``rows`` for the length of a block, and read them with ``spark``, whichever session made them."""
+    folder = TemporaryFolder(spark, new_location(spark, "stage"))
+    try:
+        yield _pass_through(folder, rows, spark)
+    finally:
+        folder.remove()
+
+
+def _pass_through(folder: TemporaryFolder, rows: DataFrame, spark: SparkSession) -> DataFrame:
+    rows.write.mode("append").parquet(folder.location)
+    return spark.read.schema(rows.schema).parquet(folder.location)

@@ -13,13 +13,24 @@ from hearthledger.plans.giving_model import GivingModel
 from hearthledger.settings import DEFAULTS, Settings
 from hearthledger.sources.extracts import Sources
 from hearthledger.sources.schemas import GIFT_KEY
-from hearthledger.sources.scratch import stage
+from hearthledger.sources.scratch import staged_briefly
 from hearthledger.sources.upsert import by_gift_number, stored_rows, upsert
 from hearthledger.sources.warehouse import Partitioning, Warehouse
 from hearthledger.streaming.runner import fold_batch, model_of_batch, run_into
 
 CHANNEL_COLUMNS = ("gift_source", "station_group", "primary_station")
 
+_CREDIT_COLUMNS = (
+    "session_no",
+    "gift_no",
+    "gift_dt",
+    "gift_amt",
+    "sa_id_type",
+    "donor_id",
+    "household_id",
+    "recognition_rows",
+)
+
 _DAY_KEY = ["gift_dt", "tender_type"]
 _BY_DECADE = Partitioning("decade", "coalesce(year(gift_dt) DIV 10 * 10, 0)", gather=True)
 
@@ -99,12 +110,11 @@ def stream_gift_credits(
     )
 
     def apply(changed: DataFrame, batch_no: int) -> None:
+        people = GivingModel.open(spark, source_dir, settings).people
         # A stateful stream's own session has adaptive execution off, and the lookup needs it for hot keys.
-        changed = stage(changed, read_with=spark)
-        rows = with_household(changed, GivingModel.open(spark, source_dir, settings).people).select(
-            "session_no", "gift_no", "gift_dt", "gift_amt", "sa_id_type", "donor_id", "household_id", "recognition_rows"
-        )
-        upsert(table, rows, GIFT_KEY, by_gift_number(spark), label=batch_no)
+        with staged_briefly(changed, spark) as rows:
+            credited = with_household(rows, people).select(*_CREDIT_COLUMNS)
+            upsert(table, credited, GIFT_KEY, by_gift_number(spark), label=batch_no)
 
     return run_into(table, credits, apply, interval).read()
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from hearthledger.functions.expressions import literal
-from hearthledger.plans.giving_model import GivingModel
+from hearthledger.plans.giving_model import ASSIGNMENT_TABLE, PERSON_TABLE, GivingModel
 from hearthledger.settings import Settings
 from hearthledger.sources.extracts import Sources
 from hearthledger.sources.upsert import upsert
@@ -77,4 +77,4 @@ def model_of_batch(
     first, last = gifts.selectExpr("min(session_no)", "max(session_no)").first()
     in_range = f"session_no BETWEEN {literal(first)} AND {literal(last)}"
     narrowed = {name: sources[name].where(in_range) for name in joined}
-    return GivingModel(sources.replacing(gift_details=gifts, **narrowed), settings)
+    return GivingModel(sources.replacing(gift_details=gifts, **narrowed), settings, [PERSON_TABLE, ASSIGNMENT_TABLE])

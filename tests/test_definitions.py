@@ -4,7 +4,7 @@ import pytest
 
 from hearthledger.definitions import defined_names
 from hearthledger.jobs import all_jobs
-from hearthledger.plans.nightly import TABLES
+from hearthledger.plans.giving_model import TABLES
 from tests.compare import assert_matches_definition
 
 DEFINED_JOBS = [name for name in all_jobs() if name in defined_names()]

@@ -10,9 +10,9 @@ from hearthledger.audits.restatement import restated_statuses
 from hearthledger.jobs import all_jobs
 from hearthledger.plans.backfill import lifecycle_backfill
 from hearthledger.plans.fact_merge import update_gift_table
+from hearthledger.plans.giving_model import COUNTED_GIFT_TABLE, GIFT_TABLE, PERSON_TABLE, TABLES
 from hearthledger.plans.level_history import giving_level_history
-from hearthledger.plans.nightly import TABLES, nightly_refresh
-from hearthledger.plans.tables import GIFT_TABLE, PERSON_TABLE
+from hearthledger.plans.nightly import nightly_refresh
 from hearthledger.sources.extracts import SourceSchemaError
 from hearthledger.sources.warehouse import StoredTable
 from tests.compare import assert_matches_definition, by_key, rows_of
@@ -46,14 +46,26 @@ def resumed(spark, messy_dir, tmp_path_factory):
 
 def test_restart_builds_only_the_unfinished_tables(spark, messy_dir, resumed):
     settings, first_attempt, second_attempt = resumed
-    assert first_attempt[0] == PERSON_TABLE
-    assert sorted(first_attempt[1:]) == ["household_assignments", "household_info"]
+    assert first_attempt[:2] == [PERSON_TABLE, COUNTED_GIFT_TABLE]
+    assert sorted(first_attempt[2:]) == ["household_assignments", "household_info"]
     assert sorted(second_attempt) == [GIFT_TABLE, "lifecycle_status"]
     for name in TABLES:
         assert_matches_definition(Warehouse(spark, settings.warehouse_dir).table(name).read(), name, messy_dir)
 
 
-@pytest.mark.parametrize("name", ["lifecycle_scorecard", "lifecycle_movement", "appeal_performance", "station_rollup"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "appeal_performance",
+        "first_year_retention",
+        "lifecycle_link_audit",
+        "lifecycle_movement",
+        "lifecycle_scorecard",
+        "portfolio_candidates",
+        "station_rollup",
+        "territory_penetration",
+    ],
+)
 def test_report_needs_only_the_stored_tables(spark, messy_dir, resumed, tmp_path, name):
     result = all_jobs()[name](spark, str(tmp_path / "no sources"), replace(resumed[0], read_stored=True))
     assert_matches_definition(result, name, messy_dir)
@@ -68,7 +80,7 @@ def test_refresh_starts_over_after_a_finished_run_or_changed_sources(spark, offi
     for _ in range(2):
         finished = []
         counts = by_key(nightly_refresh(spark, sources, stored, finished.append), "table_name", "row_count")
-        assert sorted(finished) == sorted(TABLES)
+        assert sorted(finished) == sorted([*TABLES, COUNTED_GIFT_TABLE])
         assert counts[PERSON_TABLE] == 2
 
 
