@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from hearthledger.functions.expressions import named
+from hearthledger.functions.expressions import named, one_of
 from hearthledger.model.lifecycle import NO_HISTORY
-from hearthledger.operators.joins import lookup
 
 
 def restated_statuses(earlier: DataFrame, current: DataFrame) -> DataFrame:
@@ -15,10 +14,10 @@ def restated_statuses(earlier: DataFrame, current: DataFrame) -> DataFrame:
     Returns one row per household of the current run and year whose status differs. A household that
     the earlier run did not know counts there as having no giving history.
     """
-    shared_years = lookup(current, earlier.select("fiscal_year").distinct(), "fiscal_year", "left_semi")
+    earlier_years = [row.fiscal_year for row in earlier.select("fiscal_year").distinct().collect()]
     before = earlier.selectExpr("household_id", "fiscal_year", "lifecycle_status AS earlier_status")
     return (
-        shared_years.where("household_id IS NOT NULL")
+        current.where(f"household_id IS NOT NULL AND {one_of('fiscal_year', earlier_years)}")
         .join(before, ["household_id", "fiscal_year"], "left")
         .select(
             "household_id",

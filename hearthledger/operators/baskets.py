@@ -127,7 +127,7 @@ class Baskets:
         return dealt.select("*", *named(in_tile=f"tile = {self._tile_of('item')}")).groupBy("shard", "tile")
 
     def _together(self, both_ways: bool) -> DataFrame:
-        """Count the baskets of each pair: once in order, or both ways round and each item with itself."""
+        """Count the baskets of each pair: once in order, or in both orders and each item with itself."""
 
         def count_tile(rows: pd.DataFrame) -> pd.DataFrame:
             items, names = pd.factorize(rows["item"], sort=True)

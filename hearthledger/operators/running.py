@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthledger.functions.expressions import named
-from hearthledger.operators.joins import lookup
 from hearthledger.sources.scratch import stage
 
 
@@ -29,7 +28,7 @@ def running_totals(
 
     ``rows`` is read twice, so stage it first if it is costly.
 
-    :param keys: columns that form a group; none for a single group.
+    :param keys: non-null columns that form a group; none for a single group.
     :param order: expressions that order a group, ascending and without ties.
     :param block: expression that never falls along that order. It may be null throughout a group
         that is small enough for one task, which then needs no summary rows but gets no ``group_sums``.
@@ -63,9 +62,8 @@ def running_totals(
         **{name: f"sum({value}) OVER ({in_block} ROWS UNBOUNDED PRECEDING)" for name, value in sums.items()},
         **{name: f"lag({value}) OVER ({in_block})" for name, value in previous.items()},
     }
-    joined = lookup(
-        blocked.select("*", *named(**local)), summaries.select(*block_keys, *named(**carried)), block_keys
-    )
+    carries = summaries.select(*block_keys, *named(**carried))
+    joined = blocked.select("*", *named(**local)).join(carries, block_keys, "left")
     return joined.select(
         *rows.columns,
         *named(**{name: f"{name} + coalesce(_{name}, 0)" for name in sums}),

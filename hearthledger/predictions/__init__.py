@@ -1,5 +1,5 @@
 """Models learned from giving history.
 
 Unless told otherwise, a model learns from the gifts made before the last complete fiscal year began.
-What really happened since is then at hand to judge it by.
+What really happened since is then at hand to measure it against.
 """

@@ -12,6 +12,7 @@ RECOMMENDED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The jobs share most of their generated code, and one job alone can fill the default cache.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.session.timeZone": "UTC",
     # Streaming state has an entry per gift, so it belongs on disk and is saved by its changes.
     "spark.sql.streaming.stateStore.providerClass": (

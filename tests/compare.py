@@ -39,12 +39,12 @@ def plain_sql(source_dir: str, query: str) -> duckdb.DuckDBPyRelation:
     return _database(source_dir).sql(self_contained(query))
 
 
-def assert_matches_definition(frame: DataFrame, name: str, source_dir: str) -> None:
-    assert_matches_sql(frame, definition(name), source_dir)
+def assert_matches_definition(frame: DataFrame, name: str, source_dir: str) -> int:
+    return assert_matches_sql(frame, definition(name), source_dir)
 
 
-def assert_matches_sql(frame: DataFrame, query: str, source_dir: str) -> None:
-    """Check column names, column types and all rows. Only doubles may differ, by rounding."""
+def assert_matches_sql(frame: DataFrame, query: str, source_dir: str) -> int:
+    """Check column names, column types and all rows, and return their number. Only doubles may differ, by rounding."""
     expected = _database(source_dir).sql(query)
     spark_names = {"varchar": "string", "integer": "int"}
     types = [spark_names.get(str(kind).lower(), str(kind).lower()) for kind in expected.types]
@@ -54,6 +54,7 @@ def assert_matches_sql(frame: DataFrame, query: str, source_dir: str) -> None:
     for actual, wanted in zip(actual_rows, expected_rows):
         assert actual == wanted or all(map(_close, actual, wanted)), f"{actual} != {wanted}"
     assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} rows, not {len(expected_rows)}"
+    return len(actual_rows)
 
 
 def _ordered(rows: Iterable[tuple]) -> list[tuple]:

@@ -19,7 +19,8 @@ def test_job_on_messy_sources(spark, messy_dir, name, capsys):
     result.explain()
     plan = capsys.readouterr().out
     assert [node for node in UNSCALABLE_NODES if node in plan] == []
-    assert_matches_definition(result, name, messy_dir)
+    rows_compared = assert_matches_definition(result, name, messy_dir)
+    assert rows_compared > 0
 
 
 @pytest.mark.parametrize("name", all_jobs())

@@ -146,15 +146,17 @@ def test_allocation_is_as_if_one_by_one(spark, wave_size):
     assert rows_of(result) == sorted(allocate_one_by_one(candidates, holdings))
 
 
-def test_portfolio_allocation_on_sample_sources(spark, sample_dir):
-    candidates = plain_sql(sample_dir, "SELECT household_id, priority, territory FROM portfolio_candidates")
+@pytest.mark.parametrize("sources", ["messy_dir", "sample_dir"])
+def test_portfolio_allocation(spark, request, sources):
+    source_dir = request.getfixturevalue(sources)
+    candidates = plain_sql(source_dir, "SELECT household_id, priority, territory FROM portfolio_candidates")
     holdings = plain_sql(
-        sample_dir,
+        source_dir,
         """SELECT staff_id, territory FROM household_assignments LEFT JOIN household_attributes USING (household_id)
            WHERE staff_id IS NOT NULL AND household_id <> ' '""",
     )
     expected = sorted(allocate_one_by_one(candidates.fetchall(), holdings.fetchall()))
-    assert rows_of(portfolio_allocation(spark, sample_dir)) == expected
+    assert expected and rows_of(portfolio_allocation(spark, source_dir)) == expected
 
 
 def test_candidates_stay_open_without_representatives(spark, office, tmp_path):

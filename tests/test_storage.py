@@ -15,7 +15,7 @@ from hearthledger.reports.stewardship import renewal_mailing_list
 from hearthledger.sources.delimited import CSV_DIALECT, load_gift_extract
 from hearthledger.sources.extracts import SourceSchemaError
 from hearthledger.sources.schemas import SOURCE_SCHEMAS
-from hearthledger.sources.scratch import shared_root, stage
+from hearthledger.sources.scratch import shared_root, stage, staged_briefly
 from hearthledger.sources.upsert import upsert
 from hearthledger.sources.warehouse import Partitioning
 from tests.compare import by_key, rows_of
@@ -65,6 +65,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stage(spark.range(3)).inputFiles())
 
 
+def test_briefly_staged_rows_are_removed_afterwards(spark):
+    with staged_briefly(spark.range(3), spark) as rows:
+        folder = Path(rows.inputFiles()[0].removeprefix("file://")).parent
+        assert folder.exists() and rows.count() == 3
+    assert not folder.exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_cluster_must_name_a_shared_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
