@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 
 from hearthledger.functions.expressions import literal, named
 from hearthledger.operators.calendars import every_day
-from hearthledger.operators.joins import lookup
 from hearthledger.settings import Settings
 
 
@@ -41,25 +40,29 @@ def _anchor_columns(settings: Settings) -> list[Column]:
     )
 
 
-def _posted_gift_dates(gift_details: DataFrame, sessions: DataFrame, through: date) -> DataFrame:
-    """Dates of gifts whose session has a post date, whatever its status."""
-    dated = gift_details.where(f"gift_dt <= {literal(through)}").select("session_no", "gift_dt")
-    return lookup(dated, sessions.where("av_post_dt IS NOT NULL"), "session_no", "left_semi")
+def _latest_posted(gift_details: DataFrame, sessions: DataFrame, since: date, through: date) -> DataFrame:
+    """Per session with a post date, whatever its status, and ``as_of`` day, the ``latest`` gift date.
+
+    Gifts from before ``since`` fall on that day. Gifts are stored by session, so few rows are shuffled.
+    """
+    return (
+        gift_details.where(f"gift_dt <= {literal(through)}")
+        .groupBy("session_no", *named(as_of=f"greatest(gift_dt, {literal(since)})"))
+        .agg(*named(latest="max(gift_dt)"))
+        .join(sessions.where("av_post_dt IS NOT NULL"), "session_no", "left_semi")
+    )
 
 
 def find_anchor(gift_details: DataFrame, sessions: DataFrame, settings: Settings) -> Anchor:
     """The anchor on the as-of date. As plain values it lets filters reach the file scans."""
-    latest = _posted_gift_dates(gift_details, sessions, settings.as_of).agg(*named(max_gift_dt="max(gift_dt)"))
-    return Anchor(*latest.select("max_gift_dt", *_anchor_columns(settings)).first())
+    posted = _latest_posted(gift_details, sessions, settings.as_of, settings.as_of)
+    return Anchor(*posted.agg(*named(max_gift_dt="max(latest)")).select("*", *_anchor_columns(settings)).first())
 
 
 def daily_anchors(gift_details: DataFrame, sessions: DataFrame, since: date, settings: Settings) -> DataFrame:
     """The anchor for each run date from ``since`` through the as-of date."""
-    latest_by_day = (
-        _posted_gift_dates(gift_details, sessions, settings.as_of)
-        .groupBy(*named(as_of=f"greatest(gift_dt, {literal(since)})"))
-        .agg(*named(latest="max(gift_dt)"))
-    )
+    posted = _latest_posted(gift_details, sessions, since, settings.as_of)
+    latest_by_day = posted.groupBy("as_of").agg(*named(latest="max(latest)"))
     days = every_day(gift_details.sparkSession, since, settings.as_of, "as_of")
     return (
         days.join(latest_by_day, "as_of", "left")

@@ -103,7 +103,9 @@ class Baskets:
             columns = {"basket": basket_names[basket], "item": offered_names[item], "popularity": popularity}
             return pd.DataFrame({**columns, "score": score})[score >= 0]
 
-        pairs = self._with_item_counts(self._together(both_ways=True)).selectExpr(
+        # Every shard gets a copy of the counts, so the copying is spread over as many tasks.
+        counts = self._with_item_counts(self._together(both_ways=True)).repartition(self._shards)
+        pairs = counts.selectExpr(
             "*", f"explode(sequence(0, {self._shards - 1})) AS pair_shard", f"{self._tile_of('item_b')} AS pair_tile"
         )
         best_of_tiles = (

@@ -19,6 +19,9 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def holds(self, name: str) -> bool:
+        return self._file_system.exists(self._path_class(self._path, name))
+
     def names(self) -> list[str]:
         """The visible entries in sorted order; none if the folder does not exist."""
         if not self.exists():
@@ -42,7 +45,7 @@ class Folder:
         finally:
             stream.close()
         final = self._path_class(self._path, name)
-        if self._file_system.exists(final) or not self._file_system.rename(draft, final):
+        if self.holds(name) or not self._file_system.rename(draft, final):
             raise FileExistsError(final.toString())
 
 

@@ -9,6 +9,7 @@ leaves the previous version in place. Nothing is ever deleted here, so running r
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
@@ -55,6 +56,10 @@ class Version:
         return [folder for folder in self.folders if folder.rpartition("=")[2] in wanted]
 
 
+def _version_file(number: int) -> str:
+    return f"{number:012d}.json"
+
+
 class StoredTable:
     """A table at ``location`` with one writer at a time and any number of readers."""
 
@@ -74,10 +79,10 @@ class StoredTable:
 
     def current(self) -> Version | None:
         """The latest published version; none before the first write."""
-        names = self._versions.names()
-        if not names:
+        number = self._latest_number()
+        if number == 0:
             return None
-        fields = json.loads(self._versions.read_text(names[-1]))
+        fields = json.loads(self._versions.read_text(_version_file(number)))
         partitioning = fields.pop("partitioning")
         return Version(partitioning=partitioning and Partitioning(*partitioning), **fields)
 
@@ -144,6 +149,17 @@ class StoredTable:
                 candidates.append(write)
         return [f"{self._data}/{folder}" for folder in candidates if folder not in current]
 
+    def _latest_number(self) -> int:
+        """Versions are numbered without gaps, so the last is found without listing a stream's thousands."""
+
+        def unpublished(number: int) -> bool:
+            return not self._versions.holds(_version_file(number))
+
+        beyond = 1
+        while not unpublished(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=unpublished) - 1
+
     def _required(self, matching: DataFrame | None = None) -> Version:
         version = self.current()
         if version is None:
@@ -175,7 +191,7 @@ class StoredTable:
     ) -> StoredTable:
         number = previous.number + 1 if previous else 1
         version = Version(number, label, rows.schema.jsonValue(), partitioning, folders)
-        self._versions.create_text(f"{number:012d}.json", json.dumps(asdict(version)))
+        self._versions.create_text(_version_file(number), json.dumps(asdict(version)))
         return self
 
 

@@ -44,6 +44,12 @@ def test_reader_keeps_its_version_while_the_table_is_replaced(spark, warehouse):
     assert table.superseded_folders() == old_folders
 
 
+def test_latest_version_is_found_after_every_append(spark, warehouse):
+    table = warehouse.table("numbers")
+    assert [table.append(spark.range(1), label=number).label() for number in range(9)] == list(range(9))
+    assert table.read().count() == 9
+
+
 def test_upsert_rewrites_only_the_partitions_it_touches(spark, warehouse):
     table = warehouse.table("numbers")
     before = upsert(table, spark.range(30).selectExpr("id", "'old' AS age"), ["id"], BY_TENS).folders()
