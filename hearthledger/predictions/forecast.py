@@ -52,7 +52,7 @@ def revenue_forecast(
             *named(
                 actual_gifts=f"sum(gifts) {actual}",
                 actual_amount=money(f"sum(amount) {actual}"),
-                forecast_gifts=f"avg(gifts * {growth}) {earlier}",
+                forecast_gifts=f"round(avg(gifts * {growth}) {earlier}, 6)",
                 forecast_amount=f"greatest(median(amount * {growth}) {earlier}, 0)",
             )
         )

@@ -26,6 +26,8 @@ INTERCEPT = "intercept"
 EXAMPLES_PER_FEATURE = 5
 # A slight ridge penalty keeps the weights finite when features are collinear or separate the outcomes.
 RIDGE = 1e-3
+# Further decimals would only reflect the order in which the examples were added up.
+WEIGHT_DECIMALS = 6
 
 
 @dataclass(frozen=True)
@@ -54,8 +56,8 @@ class LinearModel:
 
         with cached(examples.select("label", array_to_vector(F.array(*usable)).alias("features"))) as vectors:
             fitted = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=1e-3).fit(vectors)
-        weights = dict(zip(usable, fitted.coefficients.toArray().tolist()))
-        return cls(family, {INTERCEPT: fitted.intercept, **weights})
+        weights = {INTERCEPT: fitted.intercept, **dict(zip(usable, fitted.coefficients.toArray().tolist()))}
+        return cls(family, {name: round(weight, WEIGHT_DECIMALS) for name, weight in weights.items()})
 
     @classmethod
     def _constant(cls, family: Family, count: int, label_sum: float) -> LinearModel:

@@ -20,6 +20,14 @@ PERCENTILES = (25, 50, 75, 90, 99)
 PERCENTILE_ACCURACY = 5_000
 
 
+def estimate(sketch: str) -> str:
+    """The distinct count that a sketch stands for, whatever the order in which it saw its rows.
+
+    A sketch also keeps a running estimate that depends on that order. Merging it with itself discards that.
+    """
+    return f"hll_sketch_estimate(hll_union({sketch}, {sketch}))"
+
+
 def approx_household_reach(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate the distinct giving households per fund and year, per fund, per year and in all.
 
@@ -41,7 +49,7 @@ def approx_household_reach(spark: SparkSession, source_dir: str, settings: Setti
             *named(
                 grain="array('designation_year', 'designation', 'year', 'all')[grouping_id()]",
                 line_count="sum(line_count)",
-                households="hll_sketch_estimate(hll_union_agg(sketch))",
+                households=estimate("hll_union_agg(sketch)"),
             )
         )
         .select("grain", "designation", "fiscal_year", "line_count", "households")
@@ -73,11 +81,11 @@ def approx_audience_overlap(spark: SparkSession, source_dir: str, settings: Sett
     audiences = number_rows(lines.groupBy("intv_cd").agg(*named(sketch=_HOUSEHOLD_SKETCH)), ["intv_cd"], "place")
 
     def side(name: str) -> DataFrame:
-        columns = {"place": "place", "initiative": "intv_cd", "sketch": "sketch", "size": "hll_sketch_estimate(sketch)"}
+        columns = {"place": "place", "initiative": "intv_cd", "sketch": "sketch", "size": estimate("sketch")}
         return audiences.select(*named(**{f"{column}_{name}": value for column, value in columns.items()}))
 
     places = audiences.where("place > 1").selectExpr("explode(sequence(1, place - 1)) AS place_a", "place AS place_b")
-    union = "hll_sketch_estimate(hll_union(sketch_a, sketch_b))"
+    union = estimate("hll_union(sketch_a, sketch_b)")
     return (
         places.repartition(spark.sparkContext.defaultParallelism)
         .join(side("a"), "place_a")

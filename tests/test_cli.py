@@ -7,6 +7,7 @@ import pytest
 
 from hearthledger.cli import main
 from hearthledger.jobs import all_jobs
+from hearthledger.sources.schemas import SOURCE_SCHEMAS
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -38,3 +39,12 @@ def test_replaced_data_is_listed_for_removal(empty_dir, tmp_path, capsys):
     capsys.readouterr()
     main(["superseded", *table])
     assert len(capsys.readouterr().out.splitlines()) == 1
+
+
+@pytest.mark.usefixtures("spark")
+def test_loading_gifts_reports_what_was_quarantined(tmp_path, capsys):
+    header = ",".join(SOURCE_SCHEMAS["gift_details"].names)
+    # A made-up record with a deliberately unreadable date.
+    (tmp_path / "gifts.csv").write_text(f"{header}\n01,1,0000-00-00,1.00,1.00,N,ORG,ORG,G,,CC\n")
+    main(["load-gifts", str(tmp_path / "gifts.csv"), "--warehouse", str(tmp_path)])
+    assert "|quarantined|gift_dt|1|" in capsys.readouterr().out.replace(" ", "")

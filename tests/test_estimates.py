@@ -43,6 +43,21 @@ def test_household_reach(spark, source_dir, stored):
     assert merged == pytest.approx(len(recent), rel=0.05)
 
 
+def test_estimates_ignore_repeats_and_row_order(spark, office, tmp_path):
+    for number in range(6_000):
+        office.gift(f"H{number}", "2025-01-01", fund=f"D{min(number % 9, 5)}")
+    for line in office.rows["gift_designations"]:
+        line["intv_cd"] = line["designation"]
+    once = office.write(tmp_path / "once")
+    office.rows["gift_designations"] *= 2
+    for table in ("gift_details", "gift_recognition", "gift_designations"):
+        office.rows[table] = [{**row, "gift_no": -row["gift_no"]} for row in reversed(office.rows[table])]
+    repeated = office.write(tmp_path / "repeated")
+
+    for job in (approx_household_reach, approx_audience_overlap):
+        assert rows_of(job(spark, once).drop("line_count")) == rows_of(job(spark, repeated).drop("line_count"))
+
+
 def test_gift_percentiles(spark, source_dir):
     exact = plain_sql(
         source_dir,

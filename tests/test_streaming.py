@@ -1,5 +1,7 @@
 """Streams fed out of order in several batches, and stopped at the worst moments."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
 
 import pyarrow.parquet as pq
@@ -66,6 +68,25 @@ def test_stream_may_start_before_anything_has_arrived(spark, tmp_path, stored):
     assert stream_channel_feed(spark, str(tmp_path), stored).count() == 1
 
 
+def test_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path, stored):
+    (tmp_path / "tx_data.parquet").mkdir()
+    table = Warehouse(spark, stored.warehouse_dir).table("gift_channels")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_channel_feed, spark, str(tmp_path), stored, interval="100 milliseconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            for number in range(2):
+                pq.write_table(source_table("tx_data", [{"session_no": "1", "gift_no": 1}]), tmp_path / "arriving")
+                (tmp_path / "arriving").rename(tmp_path / f"tx_data.parquet/{number}.parquet")
+                while query.isActive and table.label() != number:
+                    query.processAllAvailable()
+        finally:
+            query.stop()
+    assert running.result().first().deliveries == 2
+
+
 def test_table_ahead_of_its_stream_is_refused(spark, stored):
     table = Warehouse(spark, stored.warehouse_dir).table("totals").replace(spark.range(1), label=5)
     assert (lacks_batch(table, 5), lacks_batch(table, 6)) == (False, True)
