@@ -1,7 +1,7 @@
 """Connected components and nearest sources in graphs with chains of any length.
 
 A graph is a DataFrame of undirected edges with the text columns ``node`` and ``neighbour``. Both
-algorithms shrink the graph with every step and stage what is left, so a lost executor costs one step at
+algorithms shrink the graph as they go and stage every step, so a lost executor costs one step at
 most. A node's edges are only ever aggregated or looked up, so its degree does not matter.
 
 The functions that run inside tasks are nested, so they travel to the executors with the job.
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -79,20 +79,31 @@ def _merge_within_slices(slices: DataFrame, step: int) -> DataFrame:
 def nearest_sources(edges: DataFrame, sources: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For every node that can reach one of ``sources``, the fewest ``hops`` and the lowest such ``source``.
 
-    The search spreads from all sources at once, one join per hop, and drops the edges into the nodes it
-    has reached. As soon as the remaining edges fit into one task, that task follows them to the end,
-    which spares the many nearly empty steps that long chains would take.
+    The search spreads from all sources at once, one join per hop. After 1, 2, 4, ... levels it drops
+    the edges into the nodes it has reached. As soon as the remaining edges fit into one task, that task
+    follows them to the end, which spares the many nearly empty hops that long chains would take.
     """
     open_edges = edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
-    reached = [stage(sources.select("node", *named(hops="0", source="node")))]
-    while not (frontier := reached[-1]).isEmpty():
-        open_edges = stage(lookup(open_edges, frontier.selectExpr("node AS neighbour"), "neighbour", "left_anti"))
-        if open_edges.count() <= edges_per_task:
-            reached.append(_search_remainder(lookup(open_edges, frontier, "node")))
-            break
-        stepped = lookup(open_edges, frontier, "node", "inner").groupBy(*named(node="neighbour"))
-        reached.append(stage(stepped.agg(*named(hops="min(hops) + 1", source="min(source)"))))
-    return reduce(DataFrame.unionByName, reached)
+    levels = [stage(sources.select("node", *named(hops="0", source="node")))]
+    pruned_levels = 0
+    while not (frontier := levels[-1]).isEmpty():
+        if len(levels) >= 2 * pruned_levels:
+            reached = _union(levels[pruned_levels:]).selectExpr("node AS neighbour")
+            open_edges, pruned_levels = stage(lookup(open_edges, reached, "neighbour", "left_anti")), len(levels)
+            if open_edges.count() <= edges_per_task:
+                return _union([*levels, _search_remainder(lookup(open_edges, frontier, "node"))])
+        neighbours = (
+            lookup(open_edges, frontier, "node", "inner")
+            .groupBy(*named(node="neighbour"))
+            .agg(*named(hops="min(hops) + 1", source="min(source)"))
+        )
+        # Edges are undirected, so a neighbour that is not new lies in one of the last two levels.
+        levels.append(stage(neighbours.join(_union(levels[-2:]), "node", "left_anti")))
+    return _union(levels)
+
+
+def _union(parts: Sequence[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _search_remainder(remainder: DataFrame) -> DataFrame:
