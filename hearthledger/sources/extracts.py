@@ -40,7 +40,8 @@ class Sources:
         """Read a table's files as they arrive, with its declared schema."""
         if not Folder(self.spark, self.path(name)).exists():
             raise SourceSchemaError(f"{name} is missing")
-        reader = self.spark.readStream.schema(SOURCE_SCHEMAS[name])
+        # By default Spark skips a file that is dated over a week before the newest one it has seen.
+        reader = self.spark.readStream.schema(SOURCE_SCHEMAS[name]).option("maxFileAge", "36500d")
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A plain path has to be a folder, while a pattern may match a single file as well.

@@ -19,6 +19,7 @@ def _table(**columns: DataType) -> StructType:
 
 
 SOURCE_SCHEMAS = {
+    # One row per person, with a main and a second address.
     "crm_personal_data": _table(
         emplid=TEXT,
         address1=TEXT,
@@ -34,19 +35,27 @@ SOURCE_SCHEMAS = {
         mar_status=TEXT,
         source_code=TEXT,
     ),
+    # One row per directed link between two people; status A is active and I inactive.
     "crm_relationships": _table(
         emplid=TEXT, emplid_related=TEXT, eff_status=TEXT, people_relation=TEXT, status_dt=DAY
     ),
+    # One row per constituent type, service indicator or involvement put on a person.
     "crm_person_codes": _table(
         emplid=TEXT, code_set=TEXT, code=TEXT, past_flg=TEXT, category=TEXT, start_dt=DAY, end_dt=DAY
     ),
+    # One row per period for which a representative holds a person or an organisation.
     "crm_staff_assignments": _table(
         emplid=TEXT, ext_org_id=TEXT, staff_id=TEXT, purpose_cd=TEXT, start_dt=DAY, end_dt=DAY
     ),
+    # One row per address of an organisation.
     "org_addresses": _table(ext_org_id=TEXT, postal=TEXT),
+    # One row per five-digit postal code.
     "zip_territories": _table(zip=TEXT, territory_code=TEXT),
+    # The account class and programme behind a designation, which may be listed more than once.
     "account_master": _table(designation=TEXT, av_fasb_type=TEXT, av_inst_type=TEXT),
+    # One row per batch of entered gifts; numbers rise with the time of entry.
     "gift_sessions": _table(session_no=TEXT, av_post_dt=DAY, sess_status=TEXT),
+    # One row per gift, with its face amount and the money entered.
     "gift_details": _table(
         session_no=TEXT,
         gift_no=NUMBER,
@@ -60,6 +69,7 @@ SOURCE_SCHEMAS = {
         pledge_gift_no=NUMBER,
         tender_type=TEXT,
     ),
+    # One row per party recognised for a gift.
     "gift_recognition": _table(
         session_no=TEXT,
         gift_no=NUMBER,
@@ -69,6 +79,7 @@ SOURCE_SCHEMAS = {
         recognition_pct=PERCENT,
         recognition_type=TEXT,
     ),
+    # One row per line: the share of a gift that goes to one fund, with its initiative and appeal.
     "gift_designations": _table(
         session_no=TEXT,
         gift_no=NUMBER,
@@ -79,6 +90,7 @@ SOURCE_SCHEMAS = {
         designation_pct=PERCENT,
         des_pct_amt=AMOUNT,
     ),
+    # The channel feed, usually one row per gift.
     "tx_data": _table(
         session_no=TEXT, gift_no=NUMBER, gift_source=TEXT, station_group=TEXT, primary_station=TEXT
     ),

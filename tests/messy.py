@@ -12,6 +12,7 @@ from random import Random
 from tests.extracts import Office
 
 PEOPLE = [f"{number:04}" for number in range(1, 90)] + [" ", "", "-0007", " 0008", "--", "é01", "0000000000000012"]
+PEOPLE += ["o'x", 'a"b,\n', "\uffff", "😀", "NA"]
 ORGANISATIONS = ["ORG1", "ORG2", "ORG3", "ORG4", "0003"]
 NOBODY = [" ", "", None]
 FUNDS = [f"D{number}" for number in range(14)]
@@ -138,7 +139,7 @@ def _add_lookups(office: Office, dice: _Dice) -> None:
 
 def _add_gifts(office: Office, dice: _Dice, gifts: int) -> None:
     keys = sorted({(f"{dice.randrange(60):03}", dice.choice([1, 40_000]) * dice.randrange(99)) for _ in range(gifts)})
-    for session_no, gift_no in keys:
+    for session_no, gift_no in [*keys, ("001", -(2**63)), ("001", 2**63 - 1)]:
         key, amount = {"session_no": session_no, "gift_no": gift_no}, dice.amount()
         if dice.random() < 0.98:
             office.add(

@@ -1,5 +1,6 @@
 """Streams fed out of order in several batches, and stopped at the worst moments."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from random import Random
@@ -68,6 +69,16 @@ def test_stream_may_start_before_anything_has_arrived(spark, tmp_path, stored):
     assert stream_channel_feed(spark, str(tmp_path), stored).count() == 1
 
 
+def test_file_with_an_old_timestamp_is_still_taken_in(spark, tmp_path, stored):
+    feed = tmp_path / "tx_data.parquet"
+    feed.mkdir()
+    for gift_no, days_old in ((1, 0), (2, 500)):
+        pq.write_table(source_table("tx_data", [{"session_no": "1", "gift_no": gift_no}]), feed / f"{gift_no}.parquet")
+        written = time.time() - days_old * 86_400
+        os.utime(feed / f"{gift_no}.parquet", (written, written))
+        assert stream_channel_feed(spark, str(tmp_path), stored).count() == gift_no
+
+
 def test_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path, stored):
     (tmp_path / "tx_data.parquet").mkdir()
     table = Warehouse(spark, stored.warehouse_dir).table("gift_channels")
