@@ -9,10 +9,30 @@ from tests.compare import assert_matches_definition
 
 DEFINED_JOBS = [name for name in all_jobs() if name in defined_names()]
 
+# Jobs without a statement, which other test modules hold against brute force or a held-out year.
+CHECKED_OTHERWISE = {
+    "appeal_holdout_sample",
+    "approx_audience_overlap",
+    "approx_gift_percentiles",
+    "approx_household_reach",
+    "designation_recommendations",
+    "household_segments",
+    "lapse_risk_model",
+    "next_year_value_model",
+    "portfolio_allocation",
+    "revenue_forecast",
+    "update_gift_table",
+    "upgrade_propensity_model",
+}
+
 # Plan nodes that pair every row with every other, or that call Python once per row.
 UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def test_no_job_goes_unchecked():
+    assert all_jobs().keys() - set(DEFINED_JOBS) == CHECKED_OTHERWISE
+
+
 @pytest.mark.parametrize("name", DEFINED_JOBS)
 def test_job_on_messy_sources(spark, messy_dir, name, capsys):
     result = all_jobs()[name](spark, messy_dir)
