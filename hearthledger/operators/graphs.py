@@ -1,27 +1,29 @@
 """Connected components and nearest sources in graphs with chains of any length.
 
-A graph is a DataFrame of undirected edges with the text columns ``node`` and ``neighbour``. Both
-algorithms shrink the graph as they go and stage every step, so a lost executor costs one step at
-most. A node's edges are only ever aggregated or looked up, so its degree does not matter.
-
-The functions that run inside tasks are nested, so they travel to the executors with the job.
+A graph is a DataFrame of undirected edges with the columns ``node`` and ``neighbour``, both text or both
+integers. Both algorithms shrink the graph as they go and stage every step, so a lost executor costs one
+step at most. A node's edges are only ever aggregated or looked up, so its degree does not matter.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+import sys
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from hearthledger.functions.expressions import named
 from hearthledger.operators.joins import lookup
 from hearthledger.sources.scratch import stage
 
+# The helper that tasks share travels with the job, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 EDGES_PER_TASK = 1_000_000
 
 
@@ -39,13 +41,17 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     Each step deals the edges out in even slices, and merges every node into the first, in a fresh
     pseudo-random order, of the nodes that some slice connects it to. That removes a fixed share of
     the nodes in expectation, so the number of steps is logarithmic however long the chains are.
+    No slice is larger than ``edges_per_task`` or than one core's share of the whole graph.
     """
     merges: list[DataFrame] = []
-    edges = stage(edges)
-    while edge_count := edges.count():
-        slices = edges.repartition(math.ceil(edge_count / edges_per_task))
+    edges = stage(edges.select("node", "neighbour"))
+    edge_count = edges.count()
+    slice_size = min(edges_per_task, math.ceil(edge_count / edges.sparkSession.sparkContext.defaultParallelism))
+    while edge_count:
+        slices = edges.repartition(math.ceil(edge_count / slice_size))
         merges.append(stage(_merge_within_slices(slices, step=len(merges))))
         edges = stage(relabel(edges, merges[-1]))
+        edge_count = edges.count()
 
     def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
         merged_on = lookup(earlier, later.selectExpr("node AS label", "label AS final"), "label")
@@ -55,33 +61,38 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return labels.toDF("node", "component")
 
 
+def lowest_reachable(ends: np.ndarray, node_count: int) -> np.ndarray:
+    """For nodes numbered from zero and one row of ``ends`` per edge, the lowest node that each can reach."""
+    root = np.arange(node_count)
+    while len(ends := ends[ends[:, 0] != ends[:, 1]]):
+        np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+        ends = root[ends]
+    return root
+
+
 def _merge_within_slices(slices: DataFrame, step: int) -> DataFrame:
     def label_slice(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frames = list(batches)
         if not frames:
             return
         ends, nodes = pd.factorize(pd.concat(frames).to_numpy().ravel())
-        lots = pd.util.hash_array(nodes, hash_key=f"{step:016d}", categorize=False).view(np.int64)
+        lots = pd.util.hash_array(pd.util.hash_array(nodes, categorize=False) + np.uint64(step)).view(np.int64)
         by_lot = np.argsort(lots)
-        ends = np.argsort(by_lot)[ends].reshape(-1, 2)
-        root = np.arange(len(nodes))
-        while len(ends := ends[ends[:, 0] != ends[:, 1]]):
-            np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-            ends = root[ends]
+        root = lowest_reachable(np.argsort(by_lot)[ends].reshape(-1, 2), len(nodes))
         yield pd.DataFrame({"node": nodes[by_lot], "label": nodes[by_lot[root]], "lot": lots[by_lot[root]]})
 
-    proposed = slices.mapInPandas(label_slice, "node string, label string, lot bigint")
+    node_type = slices.schema["node"].dataType.simpleString()
+    proposed = slices.mapInPandas(label_slice, f"node {node_type}, label {node_type}, lot bigint")
     return proposed.groupBy("node").agg(*named(label="min(struct(lot, label)).label"))
 
 
-def nearest_sources(edges: DataFrame, sources: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """For every node that can reach one of ``sources``, the fewest ``hops`` and the lowest such ``source``.
 
     The search spreads from all sources at once, one join per hop. After 1, 2, 4, ... levels it drops
-    the edges into the nodes it has reached. As soon as the remaining edges fit into one task, that task
-    follows them to the end, which spares the many nearly empty hops that long chains would take.
+    the edges into the nodes it has reached, so the late hops along a chain read little.
     """
     open_edges = edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
     levels = [stage(sources.select("node", *named(hops="0", source="node")))]
@@ -90,8 +101,6 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, edges_per_task: int =
         if len(levels) >= 2 * pruned_levels:
             reached = _union(levels[pruned_levels:]).selectExpr("node AS neighbour")
             open_edges, pruned_levels = stage(lookup(open_edges, reached, "neighbour", "left_anti")), len(levels)
-            if open_edges.count() <= edges_per_task:
-                return _union([*levels, _search_remainder(lookup(open_edges, frontier, "node"))])
         neighbours = (
             lookup(open_edges, frontier, "node", "inner")
             .groupBy(*named(node="neighbour"))
@@ -104,24 +113,3 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, edges_per_task: int =
 
 def _union(parts: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
-
-
-def _search_remainder(remainder: DataFrame) -> DataFrame:
-    """Follow a bounded set of directed edges from the frontier, whose edges carry ``hops`` and ``source``."""
-
-    def search(edges: pd.DataFrame) -> pd.DataFrame:
-        onward = defaultdict(list)
-        for node, neighbour in zip(edges["node"], edges["neighbour"]):
-            onward[node].append(neighbour)
-        frontier = edges.dropna().drop_duplicates("node").sort_values("source")
-        # The queue stays in order of hops and then source, so the first visit to a node is the best.
-        queue = list(zip(frontier["node"], frontier["hops"].astype(int), frontier["source"]))
-        visited = set()
-        for node, hops, source in queue:
-            for neighbour in onward.pop(node, ()):
-                if neighbour not in visited:
-                    visited.add(neighbour)
-                    queue.append((neighbour, hops + 1, source))
-        return pd.DataFrame(queue[len(frontier) :], columns=["node", "hops", "source"])
-
-    return remainder.groupBy().applyInPandas(search, "node string, hops int, source string")

@@ -81,8 +81,14 @@ def test_components_follow_chains_of_any_length(spark, edges_per_task):
     assert all(nodes == distances(edges, component).keys() for component, nodes in members.items())
 
 
-@pytest.mark.parametrize(("chain_length", "edges_per_task"), [(21, 0), (21, 120), (1500, 10_000)])
-def test_nearest_source_breaks_ties_by_id(spark, chain_length, edges_per_task):
+def test_components_of_numbered_nodes(spark):
+    edges = frame(spark, [(-(2**63), 5), (5, 2**63 - 1), (7, 8)], "node", "neighbour")
+    component = dict(rows_of(connected_components(edges)))
+    assert component[-(2**63)] == component[5] == component[2**63 - 1] != component[7] == component[8]
+
+
+@pytest.mark.parametrize("chain_length", [21, 80])
+def test_nearest_source_breaks_ties_by_id(spark, chain_length):
     edges, sources = chain_star_and_tangle(chain_length), ["c0010", "c0000", "s7", "s3", "t1", "t2", "t3", "alone"]
     expected = {}
     for source in sources:
@@ -90,7 +96,7 @@ def test_nearest_source_breaks_ties_by_id(spark, chain_length, edges_per_task):
             expected[node] = min(expected.get(node, (hops, source)), (hops, source))
 
     graph = frame(spark, edges, "node", "neighbour")
-    nearest = nearest_sources(graph, frame(spark, zip(sources), "node"), edges_per_task)
+    nearest = nearest_sources(graph, frame(spark, zip(sources), "node"))
     assert by_key(nearest, "node", "hops", "source") == expected
 
 
