@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthledger.sources.files import TemporaryFolder
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -54,5 +56,12 @@ def staged_briefly(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
 
 
 def _pass_through(folder: TemporaryFolder, rows: DataFrame, spark: SparkSession) -> DataFrame:
-    rows.write.mode("append").parquet(folder.location)
+    # Nothing reads the shuffles behind a written table again, so Spark may free their disk space at once.
+    options = rows.sparkSession.conf
+    earlier = options.get(_RELEASE_SHUFFLES)
+    options.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.mode("append").parquet(folder.location)
+    finally:
+        options.set(_RELEASE_SHUFFLES, earlier)
     return spark.read.schema(rows.schema).parquet(folder.location)
