@@ -79,7 +79,7 @@ def _score(model: QualityModel) -> Column:
 
 
 def fit_quality_model(
-    labelled: DataFrame, cost: float = 1.0, feature_bits: int = FEATURE_BITS, ngrams_per_lot: int = NGRAMS_PER_LOT
+    labelled: DataFrame, cost: float = 4.0, feature_bits: int = FEATURE_BITS, ngrams_per_lot: int = NGRAMS_PER_LOT
 ) -> QualityModel:
     """Learn from ``text`` and ``label``, which is 1 for good and 0 for bad; other rows are ignored.
 
