@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from hearthledger.functions.expressions import money, named, total
+from hearthledger.functions.expressions import literal, money, named, total
 from hearthledger.operators.calendars import fill_years
 from hearthledger.settings import Settings
 
@@ -49,8 +49,13 @@ FEATURES = {
 }
 
 
-def year_end_snapshots(sourced_gifts: DataFrame, years: range, settings: Settings) -> DataFrame:
-    """One row per household and each of ``years`` from its first gift on, whether it gave then or not.
+def recency_weight(latest_fy: int, half_life: float) -> str:
+    """What a row's ``fiscal_year`` counts for: 1 in the latest year, and half as much per ``half_life`` before."""
+    return f"pow(0.5D, ({latest_fy} - fiscal_year) / {literal(float(half_life))})"
+
+
+def year_end_snapshots(sourced_gifts: DataFrame, last_fy: int, settings: Settings) -> DataFrame:
+    """One row per household and year from its first gift through ``last_fy``, whether it gave then or not.
 
     ``next_gifts`` and ``next_amount`` describe the following year. All other columns use only the gifts
     made by the end of the row's own year.
@@ -64,7 +69,7 @@ def year_end_snapshots(sourced_gifts: DataFrame, years: range, settings: Setting
         "last_month": f"max({month})",
         "automatic_gifts": f"count_if(gift_source = '{AUTOMATIC_SOURCE}')",
     }
-    outcome_fy = years[-1] + 1
+    outcome_fy = last_fy + 1
     giving_years = (
         sourced_gifts.where(f"fiscal_year <= {outcome_fy}")
         .groupBy("household_id", "fiscal_year")
@@ -89,4 +94,4 @@ def year_end_snapshots(sourced_gifts: DataFrame, years: range, settings: Setting
             next_amount=money(f"lead(amount) {so_far}"),
         ),
     )
-    return snapshots.where(f"fiscal_year BETWEEN {years[0]} AND {years[-1]}")
+    return snapshots.where(f"fiscal_year <= {last_fy}")

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthledger.functions.expressions import literal, money, named, total
 from hearthledger.operators.joins import lookup
 from hearthledger.plans.giving_model import GivingModel
+from hearthledger.predictions.features import recency_weight
 from hearthledger.settings import DEFAULTS, Settings
 from hearthledger.sources.scratch import stage
 
-# How many of the latest years set the trend and the seasonal pattern.
-PATTERN_YEARS = 8
+# All earlier years set the trend and the seasonal pattern, with a weight that halves in this many years.
+HALF_LIFE_YEARS = 4
 
 
 def revenue_forecast(
@@ -19,9 +20,9 @@ def revenue_forecast(
 ) -> DataFrame:
     """Forecast each month of a fiscal year per programme, beside what actually came in.
 
-    The same month of each recent year is carried forward at the office's growth rate. Their mean is
-    the forecast of gifts. For amounts it is their median, so that one very large gift is not expected
-    to come again.
+    The same month of each earlier year is carried forward at the office's growth rate, and recent years
+    weigh more. Their mean is the forecast of gifts. For amounts it is their median, so that one very
+    large gift is not expected to come again.
     """
     fiscal = settings.fiscal
     target = fiscal_year or settings.last_complete_fy
@@ -38,12 +39,17 @@ def revenue_forecast(
     # Months without gifts count as zero, but only from the year in which a programme began.
     grid = (
         past.groupBy("designation_type")
-        .agg(*named(first_fy=f"greatest(min(fiscal_year), {target - PATTERN_YEARS})"))
+        .agg(*named(first_fy="min(fiscal_year)"))
         .selectExpr("designation_type", f"explode(sequence(first_fy, {target})) AS fiscal_year")
         .selectExpr("*", "explode(sequence(1, 12)) AS month")
     )
-    growth = f"pow({literal(_yearly_growth(past, target))}, {target} - fiscal_year)"
+    # The exponent is bounded so that a date mistyped by centuries cannot overflow.
+    log_growth = f"ln({literal(_yearly_growth(past, target))}) * ({target} - fiscal_year)"
+    growth, weight = f"exp(least({log_growth}, 300))", recency_weight(target - 1, HALF_LIFE_YEARS)
+    # A year that has to be scaled up a long way is that much less reliable.
+    reliability = f"{weight} / greatest({growth}, 1)"
     actual, earlier = f"FILTER (WHERE fiscal_year = {target})", f"FILTER (WHERE fiscal_year < {target})"
+    mean_gifts = f"try_divide(sum({reliability} * gifts * {growth}) {earlier}, sum({reliability}) {earlier})"
     return (
         lookup(grid, months, cell)
         .fillna(0, ["gifts", "amount"])
@@ -52,20 +58,21 @@ def revenue_forecast(
             *named(
                 actual_gifts=f"sum(gifts) {actual}",
                 actual_amount=money(f"sum(amount) {actual}"),
-                forecast_gifts=f"round(avg(gifts * {growth}) {earlier}, 6)",
-                forecast_amount=f"greatest(median(amount * {growth}) {earlier}, 0)",
+                forecast_gifts=f"round({mean_gifts}, 6)",
+                forecast_amount=f"greatest({_recent_median(f'amount * {growth}', target)} {earlier}, 0)",
             )
         )
     )
 
 
+def _recent_median(value: str, target: int) -> str:
+    """The median over the years before ``target``, each counted in proportion to its weight."""
+    return f"percentile({value}, 0.5, bigint(1 + 1e6 * {recency_weight(target - 1, HALF_LIFE_YEARS)}))"
+
+
 def _yearly_growth(months: DataFrame, target: int) -> float:
-    """The median factor by which the number of gifts grew from one recent year to the next."""
+    """The median factor by which the number of gifts grew from one year to the next."""
     year_before = "max(gifts) OVER (ORDER BY fiscal_year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
-    factors = (
-        months.where(f"fiscal_year >= {target - PATTERN_YEARS}")
-        .groupBy("fiscal_year")
-        .agg(*named(gifts="sum(gifts)"))
-        .select(*named(factor=f"gifts / {year_before}"))
-    )
-    return factors.selectExpr("coalesce(median(factor), 1)").first()[0]
+    years = months.groupBy("fiscal_year").agg(*named(gifts="sum(gifts)"))
+    factors = years.select("fiscal_year", *named(factor=f"gifts / {year_before}"))
+    return factors.selectExpr(f"coalesce({_recent_median('factor', target)}, 1)").first()[0]

@@ -38,14 +38,16 @@ class LinearModel:
     weights: Mapping[str, float]
 
     @classmethod
-    def fit(cls, examples: DataFrame, features: Mapping[str, str], label: str, family: Family) -> LinearModel:
-        """Learn ``label`` from ``features``, all of them SQL expressions over ``examples``.
+    def fit(
+        cls, examples: DataFrame, features: Mapping[str, str], label: str, family: Family, importance: str = "1"
+    ) -> LinearModel:
+        """Learn ``label`` from ``features``, with each example's ``importance``; all are SQL expressions.
 
         Each pass over the examples adds up one small matrix, and a handful of passes is enough. Nothing
         is sampled, so the weights do not depend on the order or partitioning of the rows.
         """
         numbers = {name: f"double({value})" for name, value in {**features, "label": label}.items()}
-        examples = examples.select(*named(**numbers))
+        examples = examples.select(*named(**numbers, importance=f"double({importance})"))
         spreads = [f"min({name}) < max({name})" for name in numbers]
         summary = examples.selectExpr("count(*)", "coalesce(sum(label), 0)", *spreads).first()
         count, label_sum, *feature_varies, label_varies = summary
@@ -54,8 +56,10 @@ class LinearModel:
         if not usable or not label_varies or informative < EXAMPLES_PER_FEATURE * len(usable):
             return cls._constant(family, count, label_sum)
 
-        with cached(examples.select("label", array_to_vector(F.array(*usable)).alias("features"))) as vectors:
-            fitted = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=1e-3).fit(vectors)
+        regression = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=1e-3, weightCol="importance")
+        vector = array_to_vector(F.array(*usable)).alias("features")
+        with cached(examples.select("label", "importance", vector)) as vectors:
+            fitted = regression.fit(vectors)
         weights = {INTERCEPT: fitted.intercept, **dict(zip(usable, fitted.coefficients.toArray().tolist()))}
         return cls(family, {name: round(weight, WEIGHT_DECIMALS) for name, weight in weights.items()})
 

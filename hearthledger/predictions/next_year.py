@@ -1,6 +1,6 @@
 """What each household will do next fiscal year: lapse, move up a level, or give how much.
 
-Each job trains on the year ends before ``year_end`` and stores its model in the warehouse. It then
+Each job trains on all year ends before ``year_end`` and stores its model in the warehouse. It then
 scores households as they stood at ``year_end`` and shows the outcome beside the prediction. With
 ``retrain=False`` it scores any year with the stored model instead; the outcome of a year that is still
 running is reported as it stands.
@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthledger.functions.expressions import money, named
 from hearthledger.plans.giving_model import GivingModel
-from hearthledger.predictions.features import FEATURES, log_amount, year_end_snapshots
+from hearthledger.predictions.features import FEATURES, log_amount, recency_weight, year_end_snapshots
 from hearthledger.predictions.linear import Family, LinearModel
 from hearthledger.settings import DEFAULTS, Settings
 from hearthledger.sources.scratch import stage
 
-# Giving habits drift, so examples come from recent year ends. Their features cover all history.
-TRAINING_YEARS = 10
+# Every earlier year end gives examples. Giving habits drift, so their weight halves in this many years.
+HALF_LIFE_YEARS = 4
 
 # Upgrades are rare, so their model is kept to the features that describe a household's scale.
 _UPGRADE_FEATURES = (
@@ -46,13 +46,14 @@ class _Question:
     def answer(self, model: GivingModel, year_end: int | None, retrain: bool) -> DataFrame:
         """The population's snapshots of ``year_end``, with ``outcome`` and ``prediction``."""
         year_end = year_end or model.settings.last_complete_fy - 1
-        years = range(year_end - TRAINING_YEARS if retrain else year_end, year_end + 1)
-        snapshots = year_end_snapshots(model.sourced_gifts, years, model.settings).where(self.population)
+        snapshots = year_end_snapshots(model.sourced_gifts, year_end, model.settings).where(self.population)
         table = model.warehouse.table(self.table_name)
         if retrain:
             snapshots = stage(snapshots)
             features = {name: FEATURES[name] for name in self.features}
-            learned = LinearModel.fit(snapshots.where(f"fiscal_year < {year_end}"), features, self.label, self.family)
+            examples = snapshots.where(f"fiscal_year < {year_end}")
+            importance = recency_weight(year_end - 1, HALF_LIFE_YEARS)
+            learned = LinearModel.fit(examples, features, self.label, self.family, importance)
             learned.save(table)
         else:
             learned = LinearModel.load(table)
