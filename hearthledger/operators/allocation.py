@@ -2,32 +2,30 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from functools import reduce
-
-import pandas as pd
 from pyspark.sql import DataFrame
 
 from hearthledger.functions.expressions import named
+from hearthledger.operators.joins import lookup
 from hearthledger.sources.scratch import stage
 
-CANDIDATES_PER_WAVE = 500_000
-
-_CHOICE_SCHEMA = "household_id string, priority bigint, staff_id string, experience bigint"
+PRIORITIES_PER_BLOCK = 65_536
 
 
-def allocate_in_order(candidates: DataFrame, holdings: DataFrame, wave_size: int = CANDIDATES_PER_WAVE) -> DataFrame:
+def allocate_in_order(candidates: DataFrame, holdings: DataFrame, block_size: int = PRIORITIES_PER_BLOCK) -> DataFrame:
     """Give each candidate the representative with room who holds most households in its territory.
 
     Capacity is an even share of holdings and candidates together, rounded up, so there is room for all.
-    Ties go to the lowest ``staff_id``. Every choice depends on all before it, so candidates are served
-    in waves of bounded size. Spark works out each wave's shortlists and the room that remains; the
-    task that plays the wave through sees only its candidates and the representatives they can reach.
+    Ties go to the lowest ``staff_id``. The result is as if candidates chose one by one, and is found
+    by deferred acceptance. Each representative has a cut-off, the last priority that it admits. All
+    candidates apply to their best representative that admits them, and those with too many applicants
+    tighten their cut-off, until none has too many. Each step stages only the cut-offs.
 
     :param candidates: ``household_id``, ``territory`` and a ``priority`` that runs from 1 without gaps.
     :param holdings: one row per household already held, with ``staff_id`` and ``territory``.
+    :param block_size: so many consecutive priorities are the most that one task handles together.
     """
-    candidates = stage(candidates.select("household_id", "priority", "territory"))
+    block = named(block=f"priority DIV {block_size}")
+    candidates = stage(candidates.select("household_id", "priority", "territory", *block))
     experience = stage(holdings.groupBy("staff_id", "territory").agg(*named(experience="count(*)")))
     waiting = candidates.count()
     held, representatives = experience.selectExpr("sum(experience)", "count(DISTINCT staff_id)").first()
@@ -35,51 +33,48 @@ def allocate_in_order(candidates: DataFrame, holdings: DataFrame, wave_size: int
         return candidates.select("household_id", "priority", *named(staff_id="string(NULL)", experience="bigint(NULL)"))
 
     capacity = (held + waiting + representatives - 1) // representatives
-    room = experience.groupBy("staff_id").agg(*named(room=f"{capacity} - sum(experience)")).where("room > 0")
-    waves: list[DataFrame] = []
-    for served in range(0, waiting, wave_size):
-        if waves:
-            taken = waves[-1].groupBy("staff_id").agg(*named(taken="count(*)"))
-            left = room.join(taken, "staff_id", "left").select("staff_id", *named(room="room - coalesce(taken, 0)"))
-            room = stage(left.where("room > 0"))
-        size = min(wave_size, waiting - served)
-        wave = candidates.where(f"priority BETWEEN {served + 1} AND {served + size}")
-        waves.append(stage(_play_wave(wave, _shortlists(experience, room, size))))
-    return reduce(DataFrame.unionByName, waves)
-
-
-def _shortlists(experience: DataFrame, room: DataFrame, seats: int) -> DataFrame:
-    """Per territory, its preferred representatives up to the point where they have ``seats`` free.
-
-    A wave of that many candidates cannot get past them. The list without a territory is everyone's
-    last resort: all representatives by id.
+    opening = named(room=f"{capacity} - sum(experience)", cutoff=f"{waiting}L")
+    cutoffs = stage(experience.groupBy("staff_id").agg(*opening).where("room > 0"))
+    while True:
+        applications = _applications(candidates, _offers(experience, cutoffs, block_size))
+        judged = stage(cutoffs.join(_tighter_cutoffs(applications), "staff_id", "left"))
+        if judged.where("tighter IS NOT NULL").isEmpty():
+            return applications.select("household_id", "priority", "staff_id", "experience")
+        cutoffs = judged.select("staff_id", "room", *named(cutoff="coalesce(tighter, cutoff)"))
+
+
+def _offers(experience: DataFrame, cutoffs: DataFrame, block_size: int) -> DataFrame:
+    """Per territory and block, the representatives and the priorities for which each is the best open one.
+
+    The list without a territory is everyone's last resort: all representatives by id.
     """
-    local = experience.where("territory IS NOT NULL").join(room, "staff_id")
-    anyone = room.orderBy("staff_id").limit(seats).select("*", *named(territory="NULL", experience="0L"))
-    preference = "(PARTITION BY territory ORDER BY experience DESC, staff_id)"
-    listed = local.unionByName(anyone).select("*", *named(seats_before=f"sum(room) OVER {preference} - room"))
-    return listed.where(f"seats_before < {seats}")
-
-
-def _play_wave(wave: DataFrame, shortlists: DataFrame) -> DataFrame:
-    def choose(candidates: pd.DataFrame, offers: pd.DataFrame) -> pd.DataFrame:
-        room = dict(zip(offers["staff_id"], offers["room"]))
-        best_last = defaultdict(list)
-        for offer in offers.sort_values("seats_before", ascending=False).itertuples():
-            territory = None if pd.isna(offer.territory) else offer.territory
-            best_last[territory].append((offer.staff_id, offer.experience))
-
-        def best_with_room(territory: float | None) -> tuple[str, int] | None:
-            shortlist = best_last.get(territory, [])
-            while shortlist and room[shortlist[-1][0]] == 0:
-                shortlist.pop()
-            return shortlist[-1] if shortlist else None
-
-        choices = []
-        for candidate in candidates.sort_values("priority").itertuples():
-            staff_id, experience = best_with_room(candidate.territory) or best_with_room(None)
-            room[staff_id] -= 1
-            choices.append((candidate.household_id, candidate.priority, staff_id, experience))
-        return pd.DataFrame(choices, columns=["household_id", "priority", "staff_id", "experience"])
-
-    return wave.groupBy().cogroup(shortlists.groupBy()).applyInPandas(choose, _CHOICE_SCHEMA)
+    local = experience.where("territory IS NOT NULL").join(cutoffs, "staff_id")
+    anyone = cutoffs.select("*", *named(territory="NULL", experience="0L"))
+    better = "PARTITION BY territory ORDER BY experience DESC, staff_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    listed = local.unionByName(anyone).select("*", *named(opens=f"coalesce(max(cutoff) OVER ({better}), 0) + 1"))
+    return listed.where("opens <= cutoff").selectExpr(
+        "territory",
+        f"explode(sequence(opens DIV {block_size}, cutoff DIV {block_size})) AS block",
+        "opens",
+        "cutoff",
+        "struct(staff_id, experience, room) AS offer",
+    )
+
+
+def _applications(candidates: DataFrame, offers: DataFrame) -> DataFrame:
+    """Each candidate with the best representative that admits it."""
+    lists = "explode(array_distinct(array(territory, NULL))) AS territory"
+    asking = candidates.selectExpr("household_id", "priority", "block", lists)
+    admitted = lookup(asking, offers, ["territory", "block"], "inner").where("priority BETWEEN opens AND cutoff")
+    best = named(household_id="first(household_id)", offer="max_by(offer, offer.experience)")
+    return admitted.groupBy("block", "priority").agg(*best).select("household_id", "priority", "block", "offer.*")
+
+
+def _tighter_cutoffs(applications: DataFrame) -> DataFrame:
+    """For each representative with too many applicants, the priority just before the first one too many."""
+    queue = named(applicants="count(*)", queue="sort_array(collect_list(priority))")
+    blocks = applications.groupBy("staff_id", "room", "block").agg(*queue)
+    earlier = "sum(applicants) OVER (PARTITION BY staff_id ORDER BY block) - applicants"
+    counted = blocks.select("staff_id", "block", "applicants", *named(free=f"room - ({earlier})"))
+    filling = counted.where("free BETWEEN 0 AND applicants - 1").join(blocks, ["staff_id", "block"])
+    return filling.select("staff_id", *named(tighter="queue[free] - 1"))

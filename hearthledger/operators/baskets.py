@@ -3,18 +3,20 @@
 Both are products with the basket-by-item incidence matrix, so the pairs within a basket are never
 listed, however full it is. The products are cut both ways: baskets into shards of a bounded number of
 rows, and result columns into tiles of a bounded number of cells. Each task multiplies one shard for one
-tile. Up to about two thousand items there is a single tile and no row is sent twice.
+tile. Up to about two thousand items there is a single tile and no row is sent twice. The weights
+behind suggestions go to each executor once, a tile of checked size at a time.
 """
 
 from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, GroupedData
 
 from hearthledger.functions.expressions import named
@@ -44,6 +46,43 @@ def _incidence(baskets: np.ndarray, items: np.ndarray) -> Iterator[tuple[int, np
         yield first, present, matrix
 
 
+def _weights(pairs: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray]:
+    """Per held item, in millionths, the chance of each offered one; and the baskets of those, most first."""
+    offered = pairs[pairs["item_a"] == pairs["item_b"]].sort_values(["baskets_b", "item_b"], ascending=[False, True])
+    chances = pairs.assign(weight=np.rint(_MILLIONTHS * pairs["baskets_both"] / pairs["baskets_a"]))
+    weights = chances.pivot(index="item_a", columns="item_b", values="weight")[offered["item_b"]]
+    return weights.fillna(0), offered["baskets_b"].to_numpy()
+
+
+def _scorer(tile: Broadcast, count: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """The function that picks, for each basket of a shard, the best ``count`` items of one tile."""
+
+    def score(rows: pd.DataFrame) -> pd.DataFrame:
+        all_weights, popularity = tile.value
+        baskets, basket_names = pd.factorize(rows["basket"])
+        items, item_names = pd.factorize(rows["item"])
+        weights, offered = all_weights.reindex(item_names, fill_value=0).to_numpy(copy=True), all_weights.columns
+        if offered.empty:
+            return pd.DataFrame()
+        # An item's weight for itself is so low that no basket is offered what it already holds.
+        itself = offered.get_indexer(item_names)
+        weights[itself >= 0, itself[itself >= 0]] = -_MILLIONTHS * (len(item_names) + 1)
+
+        picks = []
+        for first, present, matrix in _incidence(baskets, items):
+            scores = matrix @ weights[present] / matrix.sum(axis=1, keepdims=True) / _MILLIONTHS
+            every = np.arange(len(scores))
+            for _ in range(count):
+                best = scores.argmax(axis=1)
+                picks.append((first + every, best, scores[every, best]))
+                scores[every, best] = -1
+        basket, item, merit = map(np.concatenate, zip(*picks))
+        columns = {"basket": basket_names[basket], "item": offered[item], "popularity": popularity[item]}
+        return pd.DataFrame({**columns, "score": merit})[merit >= 0]
+
+    return score
+
+
 class Baskets:
     """The distinct pairs of two non-null text columns, staged and measured so that tasks can be sized."""
 
@@ -56,12 +95,12 @@ class Baskets:
         cells_per_task: int = CELLS_PER_TASK,
     ):
         self.rows = stage(rows.select(*named(basket=basket, item=item)).distinct())
-        sizes = self.rows.selectExpr("count(*)", "count(DISTINCT basket)", "approx_count_distinct(item)")
+        sizes = self.rows.selectExpr("count(*)", "count(DISTINCT basket)", "count(DISTINCT item)")
         row_count, self.basket_count, item_count = sizes.first()
-        # Smaller shards put idle cores to work, but each one sends on a full tile of counts.
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        self._shards = max(math.ceil(row_count / rows_per_task), min(cores, row_count * 10 // rows_per_task), 1)
+        self._shards = max(math.ceil(row_count / rows_per_task), cores)
         self._tiles = max(math.ceil(item_count**2 / cells_per_task), 1)
+        self._cells_per_task = cells_per_task
 
     def pair_counts(self) -> DataFrame:
         """One row per ``item_a`` and later ``item_b`` that share a basket, with the baskets of each and both."""
@@ -73,60 +112,36 @@ class Baskets:
         The score of an item is the share of baskets that hold it among those holding one of this
         basket's items, averaged over these items. Ties go to the more common item, then to the lower.
         """
-
-        def score_tile(rows: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
-            if rows.empty or pairs.empty:
-                return pd.DataFrame()
-            baskets, basket_names = pd.factorize(rows["basket"])
-            items, item_names = pd.factorize(rows["item"])
-            offered = pairs[pairs["item_a"] == pairs["item_b"]]
-            offered = offered.sort_values(["baskets_b", "item_b"], ascending=[False, True])
-            offered_names = pd.Index(offered["item_b"])
-
-            # An item's weight for itself is so low that no basket is offered what it already holds.
-            weight = np.rint(_MILLIONTHS * pairs["baskets_both"] / pairs["baskets_a"]).to_numpy()
-            weight[offered.index] = -_MILLIONTHS * (len(item_names) + 1)
-            held, target = item_names.get_indexer(pairs["item_a"]), offered_names.get_indexer(pairs["item_b"])
-            weights = np.zeros((len(item_names), len(offered_names)))
-            weights[held[held >= 0], target[held >= 0]] = weight[held >= 0]
-
-            picks = []
-            for first, present, matrix in _incidence(baskets, items):
-                scores = matrix @ weights[present] / matrix.sum(axis=1, keepdims=True) / _MILLIONTHS
-                every = np.arange(len(scores))
-                for _ in range(count):
-                    best = scores.argmax(axis=1)
-                    picks.append((first + every, best, scores[every, best]))
-                    scores[every, best] = -1
-            basket, item, score = map(np.concatenate, zip(*picks))
-            popularity = offered["baskets_b"].to_numpy()[item]
-            columns = {"basket": basket_names[basket], "item": offered_names[item], "popularity": popularity}
-            return pd.DataFrame({**columns, "score": score})[score >= 0]
-
-        # Every shard gets a copy of the counts, so the copying is spread over as many tasks.
-        counts = self._with_item_counts(self._together(both_ways=True)).repartition(self._shards)
-        pairs = counts.selectExpr(
-            "*", f"explode(sequence(0, {self._shards - 1})) AS pair_shard", f"{self._tile_of('item_b')} AS pair_tile"
-        )
-        best_of_tiles = (
-            self._tasks()
-            .cogroup(pairs.groupBy("pair_shard", "pair_tile"))
-            .applyInPandas(score_tile, "basket string, item string, popularity bigint, score double")
-        )
+        pairs = stage(self._with_item_counts(self._together(both_ways=True)))
+        shards = self._sharded().repartition(self._shards, "shard").groupBy("shard")
+        schema = "basket string, item string, popularity bigint, score double"
+        broadcast = self.rows.sparkSession.sparkContext.broadcast
+        scorers = (_scorer(broadcast(_weights(tile)), count) for tile in self._tiles_of_checked_size(pairs))
+        best_of_tiles = reduce(DataFrame.unionByName, (shards.applyInPandas(score, schema) for score in scorers))
         choice_no = "row_number() OVER (PARTITION BY basket ORDER BY score DESC, popularity DESC, item)"
         choices = best_of_tiles.select("basket", *named(choice_no=choice_no), "item", "score")
         return choices.where(f"choice_no <= {count}")
 
-    def _tile_of(self, item: str) -> str:
-        return f"int(pmod(xxhash64({item}), {self._tiles}))"
+    def _tiles_of_checked_size(self, pairs: DataFrame) -> Iterator[pd.DataFrame]:
+        """The pairs by ``item_b``, one tile at a time. A tile is counted first, and halved if it is too large."""
+        pending = [(tile, self._tiles) for tile in range(self._tiles)]
+        while pending:
+            tile, tiles = pending.pop()
+            rows = pairs.where(f"pmod(xxhash64(item_b), {tiles}) = {tile}")
+            held, offered = rows.selectExpr("count(DISTINCT item_a)", "count(DISTINCT item_b)").first()
+            if held * offered <= self._cells_per_task or offered == 1:
+                yield rows.toArrow().to_pandas()
+            else:
+                pending += [(tile, 2 * tiles), (tile + tiles, 2 * tiles)]
+
+    def _sharded(self) -> DataFrame:
+        return self.rows.select("*", *named(shard=f"pmod(xxhash64(basket), {self._shards})"))
 
     def _tasks(self) -> GroupedData:
-        dealt = self.rows.selectExpr(
-            "*",
-            f"int(pmod(xxhash64(basket), {self._shards})) AS shard",
-            f"explode(sequence(0, {self._tiles - 1})) AS tile",
-        )
-        return dealt.select("*", *named(in_tile=f"tile = {self._tile_of('item')}")).groupBy("shard", "tile")
+        dealt = self._sharded().selectExpr("*", f"explode(sequence(0, {self._tiles - 1})) AS tile")
+        marked = dealt.select("*", *named(in_tile=f"tile = pmod(xxhash64(item), {self._tiles})"))
+        # A stated number of partitions keeps adaptive execution from merging tasks that are small but slow.
+        return marked.repartition(self._shards * self._tiles, "shard", "tile").groupBy("shard", "tile")
 
     def _together(self, both_ways: bool) -> DataFrame:
         """Count the baskets of each pair: once in order, or in both orders and each item with itself."""

@@ -18,6 +18,10 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return _ordered(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def by_key(frame: DataFrame, key: str, *columns: str) -> dict:
     """Map a unique column to one other column, or to a tuple of several."""
     rows = rows_of(frame.select(key, *columns))

@@ -5,9 +5,10 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from hearthledger import Settings, build_session
+from tests.compare import plan_of
 from tests.extracts import Office
 from tests.messy import messy_office
 
@@ -39,6 +40,8 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample extracts sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -81,3 +84,20 @@ def session_options(spark) -> Iterator[Callable[[dict[str, str]], None]]:
     yield change
     for name, value in earlier.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The physical plan of everything that is staged, stored or exported during the test."""
+    plans: list[str] = []
+
+    def recording(write: Callable) -> Callable:
+        def record_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+            plans.append(plan_of(writer._df))
+            write(writer, *arguments, **options)
+
+        return record_and_write
+
+    for method in ("save", "parquet", "csv"):
+        monkeypatch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
+    return plans

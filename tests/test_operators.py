@@ -1,5 +1,6 @@
 """The general operators against brute force, with task sizes so small that every input is split."""
 
+import re
 from collections import Counter, defaultdict
 from decimal import Decimal
 from itertools import combinations, pairwise
@@ -16,6 +17,9 @@ from hearthledger.operators.baskets import Baskets
 from hearthledger.operators.graphs import connected_components, nearest_sources
 from hearthledger.operators.histograms import summarise_with_median
 from hearthledger.operators.running import number_rows
+from hearthledger.predictions.recommendations import designation_recommendations
+from hearthledger.reports.funds import designation_affinity
+from hearthledger.reports.networks import household_link_groups
 from hearthledger.reports.portfolios import portfolio_allocation
 from tests.compare import assert_matches_definition, by_key, plain_sql, rows_of
 
@@ -107,7 +111,7 @@ def contents():
     return {**ordinary, "all": {*items, "rare"}, "nearly all": set(items[1:]), "apart": {"unique"}}
 
 
-@pytest.fixture(scope="module", params=[{}, {"rows_per_task": 2000, "cells_per_task": 50}], ids=["one task", "tiled"])
+@pytest.fixture(scope="module", params=[{}, {"rows_per_task": 2000, "cells_per_task": 50}], ids=["one tile", "tiled"])
 def baskets(spark, contents, request):
     rows = [(basket, item) for basket, items in contents.items() for item in items]
     return Baskets(frame(spark, rows + rows[:50], "owner", "thing"), "owner", "thing", **request.param)
@@ -139,15 +143,15 @@ def allocate_one_by_one(candidates, holdings):
         yield household, priority, staff, experience[staff, territory]
 
 
-@pytest.mark.parametrize("wave_size", [45, 1000])
-def test_allocation_is_as_if_one_by_one(spark, wave_size):
+@pytest.mark.parametrize("block_size", [7, 1000])
+def test_allocation_is_as_if_one_by_one(spark, block_size):
     dice = Random(5)
     holdings = [(f"R{min(dice.randrange(14), 11)}", dice.choice([0, 1, 2, 3, None])) for _ in range(60)]
     candidates = [(f"H{rank}", rank, dice.choice([0, 1, 1, 1, 2, 9, None])) for rank in range(1, 131)]
     result = allocate_in_order(
         frame(spark, candidates, "household_id", "priority", "territory"),
         frame(spark, holdings, "staff_id", "territory"),
-        wave_size,
+        block_size,
     )
     assert rows_of(result) == sorted(allocate_one_by_one(candidates, holdings))
 
@@ -168,3 +172,11 @@ def test_portfolio_allocation(spark, request, sources):
 def test_candidates_stay_open_without_representatives(spark, office, tmp_path):
     office.gift("A", "2025-01-01", 5000)
     assert rows_of(portfolio_allocation(spark, office.write(tmp_path))) == [("A", 1, None, None)]
+
+
+@pytest.mark.parametrize("job", [household_link_groups, designation_affinity, designation_recommendations])
+def test_graph_and_basket_work_is_spread_over_all_cores(spark, sample_dir, written_plans, job):
+    job(spark, sample_dir).write.format("noop").mode("overwrite").save()
+    first_with_python = next(plan for plan in written_plans if "InPandas" in plan)
+    tasks = re.search(r"InPandas.*?partitioning\((?:[^)]*, )?(\d+)\), REPARTITION_BY_NUM", first_with_python, re.S | re.I)
+    assert int(tasks[1]) >= spark.sparkContext.defaultParallelism
