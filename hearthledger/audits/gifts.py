@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthledger.functions.expressions import literal, named, total
+from hearthledger.functions.expressions import literal, named, one_of, total
 from hearthledger.functions.text import filled
 from hearthledger.model.credit import CLAIM_KEY, PARTY, join_on_gift, with_household
 from hearthledger.model.eligibility import BROUGHT_MONEY, UNADJUSTED, own_unit
@@ -45,7 +45,7 @@ def ledger_reconciliation(spark: SparkSession, source_dir: str, settings: Settin
 
 def designation_split_audit(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Gifts whose lines do not add up, or whose identical lines merge in the central gift table."""
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source_dir, settings)
     lines = sources["gift_designations"]
     splits = (
         lines.groupBy(*lines.columns)
@@ -112,24 +112,32 @@ def credit_tie_audit(spark: SparkSession, source_dir: str, settings: Settings =
 
 
 def programme_keying_audit(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Lines keyed to a programme that none of their fund's accounts has, per fund and keyed programme.
+    """Giving that its line and its fund's account put under different programmes, per fund and keyed programme.
 
-    Donor categories follow the account while underwriters and programme reports follow the line, so
-    these lines are where the two disagree. Lines without a programme or an account are left out.
+    Donor categories follow the account while underwriters follow the line. ``mismatch`` is 'category'
+    if the two differ between publication, radio and institute, 'underwriting' if only one of them is
+    underwriting, or 'both'. Only eligible lines count, and only where both sides name a programme.
     """
-    sources = Sources(spark, source_dir)
+
+    def category(programme: str) -> str:
+        return f"""CASE WHEN {one_of(programme, settings.publication_programmes)} THEN 'publication'
+                        WHEN {one_of(programme, settings.radio_programmes)} THEN 'radio' ELSE 'institute' END"""
+
+    model, underwriting = GivingModel.open(spark, source_dir, settings), literal(settings.underwriting_programme)
     keyed = (
-        sources["gift_designations"]
-        .where("av_inst_type IS NOT NULL")
-        .groupBy("designation", "av_inst_type")
-        .agg(*named(line_count="count(*)", amount=total("des_pct_amt"), latest_session_no="max(session_no)"))
+        model.eligible_lines.where(filled("designation_type"))
+        .groupBy("designation", "designation_type")
+        .agg(*named(line_count="count(*)", amount=total("designation_amt"), latest_session_no="max(session_no)"))
     )
-    accounts = sources["account_master"]
-    return (
-        keyed.join(accounts, "designation", "left_semi")
-        .join(accounts, ["designation", "av_inst_type"], "left_anti")
-        .withColumnRenamed("av_inst_type", "designation_type")
+    accounts = model.sources["account_master"].where(filled("av_inst_type"))
+    funds = accounts.groupBy("designation").agg(
+        *named(categories=f"collect_set({category('av_inst_type')})", underwriting=f"any(av_inst_type = {underwriting})")
     )
+    other_category = f"NOT array_contains(categories, {category('designation_type')})"
+    other_status = f"underwriting != (designation_type = {underwriting})"
+    mismatch = f"if({other_category}, if({other_status}, 'both', 'category'), if({other_status}, 'underwriting', NULL))"
+    judged = keyed.join(funds, "designation").select(*keyed.columns, *named(mismatch=mismatch))
+    return judged.where("mismatch IS NOT NULL")
 
 
 def posting_delays(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

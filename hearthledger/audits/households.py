@@ -47,7 +47,7 @@ def spouse_link_audit(spark: SparkSession, source_dir: str, settings: Settings =
 
 def shared_address_households(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Separate households at one address: likely missing spouse links that inflate donor counts."""
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source_dir, settings)
     address = ["postal", "street"]
     residents = (
         describe_people(sources["crm_personal_data"], sources["crm_relationships"], settings)

@@ -55,7 +55,7 @@ def source_validation(spark: SparkSession, source_dir: str, settings: Settings =
 
     A source with a missing column or a wrong type is refused outright.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source_dir, settings)
     sources.check(_TABLES_READ)
     inspections = _inspections(sources, settings)
     failures = reduce(DataFrame.unionByName, [inspection.failures() for inspection in inspections])

@@ -32,7 +32,11 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="run a job")
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
-    run.add_argument("--sources", required=True, help="folder of the source extracts")
+    run.add_argument("--sources", default=".", help="folder of the source extracts")
+    run.add_argument(
+        "--source", action="append", default=[], metavar="SOURCE=TABLE", help="read a source from a named or landed table"
+    )
+    run.add_argument("--publish-as", default="", metavar="PREFIX", help="schema or prefix of the tables' names: dw.")
     run.add_argument("--as-of", required=True, type=date.fromisoformat, help="the day the extracts were taken")
     run.add_argument("--warehouse", help="folder of the stored tables")
     run.add_argument("--read-stored", action="store_true", help="build on the stored nightly tables")
@@ -71,6 +75,8 @@ def _run_job(options: argparse.Namespace) -> None:
         as_of=options.as_of,
         warehouse_dir=options.warehouse,
         read_stored=options.read_stored,
+        source_tables=dict(assignment.split("=", 1) for assignment in options.source),
+        catalog_prefix=options.publish_as,
         **{name: tuple(value) if isinstance(value, list) else value for name, value in rules.items()},
     )
     result = all_jobs()[options.job](build_session(), options.sources, settings, **dict(options.set))

@@ -7,6 +7,7 @@ in ``,...(N)`` for the N that were left out.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hearthledger.functions.expressions import named
 
@@ -29,22 +30,18 @@ LISTS = {
 
 def build_code_lists(person_codes: DataFrame) -> DataFrame:
     """One row per person who has a listed code, with the three comma-separated lists."""
-    entries = "sum(copies)"
-    lists = (
-        _leading_codes(person_codes)
-        .groupBy("emplid", "list")
-        .agg(
-            *named(
-                entries=f"if(list = 'constituent_types', least({entries}, {MAX_CONSTITUENT_TYPES}), {entries})",
-                leading="sort_array(flatten(collect_list(if(needed > 0, array_repeat(code, needed), NULL))))",
-            )
-        )
-        .select("*", *named(codes="slice(`leading`, 1, int(least(entries, size(`leading`))))"))
-        .select("emplid", "list", *named(text=_list_text("codes", "entries")))
-    )
-    return lists.groupBy("emplid").agg(
-        *named(**{name: f"max(text) FILTER (WHERE list = '{name}')" for name in LISTS})
-    )
+    copies = "if(needed > 0, array_repeat(code, needed), NULL)"
+    gathered, cut = {}, {}
+    for name in LISTS:
+        of_list = f"FILTER (WHERE list = '{name}')"
+        entries = f"sum(copies) {of_list}"
+        if name == "constituent_types":
+            entries = f"if({entries} > {MAX_CONSTITUENT_TYPES}, {MAX_CONSTITUENT_TYPES}, {entries})"
+        gathered |= {name: f"sort_array(flatten(collect_list({copies}) {of_list}))", f"all_{name}": entries}
+        cut[name] = F.expr(f"slice({name}, 1, int(least(all_{name}, size({name}))))")
+    people = _leading_codes(person_codes).groupBy("emplid").agg(*named(**gathered)).withColumns(cut)
+    texts = {name: f"nvl2(all_{name}, {_list_text(name, f'all_{name}')}, NULL)" for name in LISTS}
+    return people.select("emplid", *named(**texts))
 
 
 def _leading_codes(person_codes: DataFrame) -> DataFrame:

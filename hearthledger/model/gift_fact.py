@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
-from hearthledger.functions.expressions import named, yes_no
+from hearthledger.functions.expressions import literal, named, yes_no
 from hearthledger.functions.fiscal import lifecycle_key
 from hearthledger.model.credit import join_on_gift, rows_of_gifts
+from hearthledger.model.lifecycle import in_history, status_in
 from hearthledger.operators.joins import lookup
 from hearthledger.settings import Settings
 from hearthledger.sources.schemas import GIFT_KEY
+from hearthledger.sources.scratch import stage
 
 GIFT_ID = "concat(session_no, '-', gift_no)"
 
@@ -51,15 +54,32 @@ def posted(gifts: DataFrame, sessions: DataFrame) -> DataFrame:
     return lookup(gifts, posted_sessions(sessions), "session_no", "inner")
 
 
+class WindowSessions:
+    """The sessions that can hold posted gifts of the window, to cut other tables to them before a shuffle.
+
+    Numbers rise with entry, so nearly all lie from the first session posted in the window on, and scans
+    can skip the files before it. The few earlier ones, with post-dated or mistyped gifts, are staged,
+    so that Spark knows their size and sends them to the scans if they are indeed few.
+    """
+
+    def __init__(self, gifts_in_window: DataFrame, sessions: DataFrame, window_start: date | None):
+        since = posted_sessions(sessions).where(f"av_post_dt >= {literal(window_start)}")
+        self._first = literal(since.selectExpr("coalesce(min(session_no), '')").first()[0])
+        self._earlier = stage(gifts_in_window.where(f"session_no < {self._first}").select("session_no").distinct())
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        earlier = rows.where(f"session_no < {self._first}").join(self._earlier, "session_no", "left_semi")
+        return rows.where(f"session_no >= {self._first}").unionByName(earlier)
+
+
 def with_channels(gifts: DataFrame, channel_feed: DataFrame) -> DataFrame:
     """Repeat each gift for every different row that the channel feed has for it.
 
-    Copies are merged before the join, so they never multiply the gift's lines.
+    Copies are merged on the way into the join's own shuffle, so they never multiply the gift's lines.
     """
-    channels = channel_feed.select(
-        *GIFT_KEY, "gift_source", "station_group", *named(primary_station="nullif(primary_station, ' ')")
-    )
-    return join_on_gift(gifts, channels.distinct(), "left")
+    channel = "struct(gift_source, station_group, nullif(primary_station, ' ') AS primary_station)"
+    versions = channel_feed.groupBy(*GIFT_KEY).agg(*named(_channels=f"collect_set({channel})"))
+    return join_on_gift(gifts, versions, "left").selectExpr("*", "inline_outer(_channels)").drop("_channels")
 
 
 def with_first_gift_flag(gifts: DataFrame, first_gifts: DataFrame, settings: Settings) -> DataFrame:
@@ -71,12 +91,26 @@ def with_first_gift_flag(gifts: DataFrame, first_gifts: DataFrame, settings: Set
     return marked.select("*", *named(first_time_gift=yes_no("_first"))).drop("_first")
 
 
+def with_standing(gifts: DataFrame, counted_gifts: DataFrame, years: range, settings: Settings) -> DataFrame:
+    """Add ``first_time_gift``, and the ``lifecycle_status`` of the one of ``years`` that a gift's key names."""
+    first = f"min(struct(isnull(gift_dt), gift_dt, {', '.join(GIFT_KEY)})) FILTER (WHERE household_id IS NOT NULL)"
+    giving_years = f"collect_set(fiscal_year) FILTER (WHERE {in_history(settings)})"
+    households = counted_gifts.groupBy("household_id").agg(*named(_first=first, history_years=giving_years))
+    compared = ["gift_dt", "gift_no", *(["session_no"] if settings.first_gift_matches_session else [])]
+    is_first = " AND ".join(f"{column} = _first.{column}" for column in compared)
+    # A key has only two digits of the year, so a gift dated a century ahead shares it.
+    keyed_year = f"({years.start} + pmod(fiscal_year - {years.start}, 100))"
+    status = f"if({keyed_year} < {years.stop}, {status_in(keyed_year)}, NULL)"
+    standing = named(first_time_gift=yes_no(is_first), lifecycle_status=status)
+    return lookup(gifts, households, "household_id").select(*gifts.columns, *standing)
+
+
 def fact_rows(gifts: DataFrame, lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The distinct lines of ``gifts``, in the table's form.
+    """The distinct lines of ``gifts``, which are distinct themselves, in the table's form.
 
     ``total_gift_amount`` repeats on every line of a gift, so reports add up ``designation_amt``.
     """
     labelled = gifts.select(
         "*", *named(gift_id=GIFT_ID, lifecycle_id=lifecycle_key("fiscal_year"), total_gift_amount="gift_amt")
     )
-    return rows_of_gifts(lines, labelled).select(*columns).distinct()
+    return rows_of_gifts(lines.distinct(), labelled).select(*columns)

@@ -21,6 +21,7 @@ from hearthledger.model import (
     lifecycle,
     people,
 )
+from hearthledger.operators.joins import lookup
 from hearthledger.settings import DEFAULTS, Settings
 from hearthledger.sources.extracts import Sources
 from hearthledger.sources.warehouse import Warehouse
@@ -38,15 +39,17 @@ COUNTED_GIFT_TABLE = "counted_gifts_with_source"
 Derivation = Callable[["GivingModel"], DataFrame]
 
 
+class StaleTableError(ValueError):
+    """A stored table was built for another date or with other rules than the job's."""
+
+
 def _unless_stored(table_name: str) -> Callable[[Derivation], Derivation]:
     """Read the named warehouse table instead of deriving the rows, if the model is allowed to."""
 
     def decorate(derive: Derivation) -> Derivation:
         @wraps(derive)
         def rows(model: GivingModel) -> DataFrame:
-            if table_name in model.readable and (table := model.warehouse.table(table_name)).exists():
-                return table.read()
-            return derive(model)
+            return model.warehouse.table(table_name).read() if model.has_stored(table_name) else derive(model)
 
         return rows
 
@@ -57,26 +60,45 @@ class GivingModel:
     """Every table that jobs build on, as a property that is planned on first use.
 
     A job opens only the sources behind the properties it touches. With ``read_stored`` set, a property
-    comes from the warehouse instead if its table is there and among the ``readable`` ones.
+    comes from the warehouse instead if its table is there and among the ``readable`` ones. It must have
+    been built with the same settings, though with ``any_date`` it may be from another day.
     """
 
-    def __init__(self, sources: Sources, settings: Settings = DEFAULTS, readable: Sequence[str] | None = None):
+    def __init__(
+        self,
+        sources: Sources,
+        settings: Settings = DEFAULTS,
+        readable: Sequence[str] | None = None,
+        any_date: bool = False,
+    ):
         self.spark = sources.spark
         self.sources = sources
         self.settings = settings
         if readable is None:
             readable = (*TABLES, COUNTED_GIFT_TABLE)
         self.readable = readable if settings.read_stored else ()
+        self._binding_rules = {name: value for name, value in settings.rules.items() if name != "as_of" or not any_date}
 
     @classmethod
     def open(
         cls, spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, readable: Sequence[str] | None = None
     ) -> GivingModel:
-        return cls(Sources(spark, source_dir), settings, readable)
+        return cls(Sources(spark, source_dir, settings), settings, readable)
 
     @cached_property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.settings.warehouse_dir)
+        return Warehouse(self.spark, self.settings.warehouse_dir, self.settings.rules)
+
+    def has_stored(self, table_name: str) -> bool:
+        """Whether a table is to be read from the warehouse. One built with other settings is refused."""
+        version = self.warehouse.table(table_name).current() if table_name in self.readable else None
+        if version is None:
+            return False
+        built_with = version.rules or {}
+        for name, value in self._binding_rules.items():
+            if built_with.get(name) != value:
+                raise StaleTableError(f"{table_name} was stored with {name} {built_with.get(name)}, not {value}")
+        return True
 
     # People and households
 
@@ -172,25 +194,23 @@ class GivingModel:
 
     # Gift lines
 
-    @cached_property
-    def _account_lines(self) -> DataFrame:
-        return eligibility.account_lines(
-            self.sources["gift_designations"], self.sources["account_master"], self.settings
-        )
+    def _account_lines(self, designations: DataFrame) -> DataFrame:
+        return eligibility.account_lines(designations, self.sources["account_master"], self.settings)
 
-    def _lines_covering(self, gifts: DataFrame) -> DataFrame:
-        return eligibility.with_empty_lines(self._account_lines, gifts, self.line_totals)
+    def _lines_covering(self, gifts: DataFrame, designations: DataFrame) -> DataFrame:
+        return eligibility.with_empty_lines(self._account_lines(designations), gifts, self.line_totals)
 
     @cached_property
     def eligible_lines(self) -> DataFrame:
         """The lines of the counted gifts; a gift without lines has one of nulls."""
-        return credit.rows_of_gifts(self._lines_covering(self.cash_gifts), self.credited(self.cash_gifts))
+        lines = self._lines_covering(self.cash_gifts, self.sources["gift_designations"])
+        return credit.rows_of_gifts(lines, self.credited(self.cash_gifts))
 
     @cached_property
     def household_lines(self) -> DataFrame:
         """The eligible lines of known households, leaving out gifts without lines."""
         known = self.credited(self.cash_gifts).where(filled("household_id"))
-        return credit.rows_of_gifts(self._account_lines, known)
+        return credit.rows_of_gifts(self._account_lines(self.sources["gift_designations"]), known)
 
     # Giving households
 
@@ -246,13 +266,18 @@ class GivingModel:
     def _gifts_in_window(self) -> DataFrame:
         return self.cash_gifts.where(f"gift_dt >= {literal(self.anchor.window_start)}")
 
+    @cached_property
+    def _window_sessions(self) -> gift_fact.WindowSessions:
+        return gift_fact.WindowSessions(self._gifts_in_window, self.sources["gift_sessions"], self.anchor.window_start)
+
     @cached_property
     def _reported_gifts(self) -> DataFrame:
         posted = gift_fact.posted(self._gifts_in_window, self.sources["gift_sessions"])
-        return self.credited(gift_fact.with_channels(posted, self.sources["tx_data"]))
+        return self.credited(gift_fact.with_channels(posted, self._window_sessions.narrow(self.sources["tx_data"])))
 
     def _fact_rows(self, gifts: DataFrame, columns: Sequence[str]) -> DataFrame:
-        return gift_fact.fact_rows(gifts, self._lines_covering(self._gifts_in_window), columns)
+        designations = self._window_sessions.narrow(self.sources["gift_designations"])
+        return gift_fact.fact_rows(gifts, self._lines_covering(self._gifts_in_window, designations), columns)
 
     @cached_property
     @_unless_stored(GIFT_TABLE)
@@ -266,3 +291,15 @@ class GivingModel:
         recent_firsts = self.first_gifts.where(f"first_gift_dt >= {literal(self.anchor.window_start)}")
         flagged = gift_fact.with_first_gift_flag(self._reported_gifts, recent_firsts, self.settings)
         return self._fact_rows(flagged, gift_fact.FACT_COLUMNS)
+
+    @cached_property
+    def classified_lines(self) -> DataFrame:
+        """The central gift table with the ``lifecycle_status`` of each line's ``lifecycle_id``, if it has one.
+
+        Unless both tables are stored, one aggregate per household serves for first gift and status alike.
+        """
+        if self.has_stored(GIFT_TABLE) and self.has_stored(LIFECYCLE_TABLE):
+            statuses = self.lifecycle_status.select("lifecycle_id", "lifecycle_status")
+            return lookup(self.gift_household_lifecycle, statuses, "lifecycle_id")
+        gifts = gift_fact.with_standing(self._reported_gifts, self.counted_gifts, self.reported_years, self.settings)
+        return self._fact_rows(gifts, [*gift_fact.FACT_COLUMNS, "lifecycle_status"])

@@ -9,8 +9,8 @@ from hearthledger.model.history import daily_totals
 from hearthledger.operators.joins import lookup
 from hearthledger.plans.giving_model import GivingModel
 from hearthledger.settings import DEFAULTS, Settings
-from hearthledger.sources.upsert import by_household, upsert
-from hearthledger.sources.warehouse import StoredTable
+from hearthledger.sources.scratch import stage
+from hearthledger.sources.upsert import by_household, partitions_of, replace_keys
 
 
 def giving_level_history(
@@ -18,29 +18,29 @@ def giving_level_history(
 ) -> DataFrame:
     """Store the periods for which each household held each giving level, and return them all.
 
-    With ``from_session``, only households with a gift entered in that session or later are updated.
+    A full run replaces the table. With ``from_session``, only the households with a gift entered in that
+    session or later are worked out again, along with those whose key has appeared or vanished, as
+    after a marriage. A later gift that raises the level closes the open period and opens the next. A
+    late gift may also move an earlier boundary, which is why a household's periods come from all its
+    gifts. Loading the same gifts again therefore changes nothing.
     """
     model = GivingModel.open(spark, source_dir, settings)
-    gifts = model.received_gifts
-    if from_session is not None:
-        entered = model.credited(model.cash_gifts.where(f"session_no >= {literal(from_session)}"))
-        gifts = lookup(gifts, entered.select("household_id").distinct(), "household_id", "left_semi")
-    return load_level_history(model.warehouse.table("giving_level_history"), gifts, settings).read()
+    table = model.warehouse.table("giving_level_history")
+    gifts = model.received_gifts.where(f"gift_dt >= {literal(settings.levels_since)}")
+    if from_session is None or not table.exists():
+        return table.replace(level_periods(gifts, settings), by_household(spark)).read()
 
-
-def load_level_history(table: StoredTable, gifts: DataFrame, settings: Settings = DEFAULTS) -> StoredTable:
-    """Update the stored periods of the households in ``gifts``, which holds all gifts of each.
-
-    A later gift that raises the level closes the open period and opens the next. A late gift may also
-    move an earlier boundary, which is why a household's periods are worked out from all its gifts.
-    Loading the same gifts again therefore changes nothing.
-    """
-    return upsert(table, level_periods(gifts, settings), ["household_id"], by_household(table.spark))
+    entered = model.credited(model.sources["gift_details"].where(f"session_no >= {literal(from_session)}"))
+    present, stored = gifts.select("household_id"), table.read().select("household_id")
+    moved = present.subtract(stored).union(stored.subtract(present))
+    changed = stage(entered.select("household_id").union(moved).distinct())
+    periods = level_periods(lookup(gifts, changed, "household_id", "left_semi"), settings)
+    return replace_keys(table, partitions_of(table, changed), changed, periods).read()
 
 
 def level_periods(gifts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per household and level held. A level is reached within one fiscal year and never lost."""
-    days = daily_totals(gifts.where(f"gift_dt >= {literal(settings.levels_since)}"))
+    days = daily_totals(gifts)
     year_to_date = "sum(amount) OVER (PARTITION BY household_id, fiscal_year ORDER BY gift_dt)"
     reached = (
         days.select("*", *named(year_to_date=year_to_date))

@@ -71,7 +71,7 @@ def reporting_anchors(
 
     The dates run from ``since``, by default the start of the last complete year, to the as-of date.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source_dir, settings)
     since = since or settings.fiscal.first_day(settings.last_complete_fy)
     return daily_anchors(sources["gift_details"], sources["gift_sessions"], since, settings)
 

@@ -17,10 +17,8 @@ APPEAL_DIMENSIONS = ("gift_source", "motivation_cd", "designation")
 
 def appeal_performance(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Channels, appeals and designations in the light of each giver's lifecycle bucket."""
-    model = GivingModel.open(spark, source_dir, settings)
-    statuses = model.lifecycle_status.select("lifecycle_id", "lifecycle_status")
     pairs = ", ".join(f"'{dimension}', {dimension}" for dimension in APPEAL_DIMENSIONS)
-    lines = lookup(model.gift_household_lifecycle, statuses, "lifecycle_id").selectExpr(
+    lines = GivingModel.open(spark, source_dir, settings).classified_lines.selectExpr(
         f"stack({len(APPEAL_DIMENSIONS)}, {pairs}) AS (dimension, dimension_value)",
         f"{settings.fiscal.year_sql('gift_dt')} AS fiscal_year",
         f"coalesce(lifecycle_status, '{UNCLASSIFIED}') AS lifecycle_status",

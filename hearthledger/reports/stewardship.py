@@ -12,9 +12,8 @@ from hearthledger.model.history import GIFT_ORDER, daily_totals
 from hearthledger.model.people import PARTNER_CODES
 from hearthledger.plans.giving_model import GivingModel
 from hearthledger.settings import DEFAULTS, Settings
-from hearthledger.sources.delimited import CSV_DIALECT
+from hearthledger.sources.delimited import export_list
 from hearthledger.sources.extracts import Sources
-from hearthledger.sources.warehouse import Partitioning
 
 # Service indicators that rule out a renewal letter: do not mail, do not solicit.
 DO_NOT_CONTACT_CODES = ("DNM", "DNS")
@@ -31,7 +30,7 @@ def pledge_fulfilment(spark: SparkSession, source_dir: str, settings: Settings =
     Of a pledge entered more than once, the latest session counts. Undated payments count as paid
     but cannot set the date of fulfilment.
     """
-    ledger = Sources(spark, source_dir)["gift_details"].where(f"{own_unit(settings)} AND {UNADJUSTED}")
+    ledger = Sources(spark, source_dir, settings)["gift_details"].where(f"{own_unit(settings)} AND {UNADJUSTED}")
     pledges = (
         ledger.where("gift_type = 'PL'")
         .groupBy("gift_no")
@@ -119,8 +118,7 @@ def renewal_mailing_list(spark: SparkSession, source_dir: str, settings: Setting
             last_amount="latest.amount",
         ),
     )
-    export = model.warehouse.table("renewal_mailing_list", "csv", {**CSV_DIALECT, "quoteAll": "true"})
-    return export.replace(letters, Partitioning.by("segment")).read()
+    return export_list(letters, model.warehouse, "renewal_mailing_list", folder_by="segment")
 
 
 def addressees(people: DataFrame, person_codes: DataFrame, settings: Settings) -> DataFrame:

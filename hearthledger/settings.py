@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, fields
 from datetime import date
 
 from hearthledger.functions.fiscal import FiscalCalendar
 
+_PLACES = ("warehouse_dir", "read_stored", "source_tables", "catalog_prefix")
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -19,6 +22,12 @@ class Settings:
     warehouse_dir: str | None = None
     # Read the nightly tables from the warehouse, where present, instead of deriving them.
     read_stored: bool = False
+    # Sources to read by table name instead of from the source folder, such as {"tx_data": "src.tx_data"}.
+    # A name is looked up in the session's catalog, and then among the warehouse's stored tables.
+    source_tables: Mapping[str, str] = field(default_factory=dict, hash=False)
+    # What SQL has to put before a warehouse table's name. With a schema, as in "dw.", the names are
+    # lasting views in it; otherwise they end with the session. None publishes no names.
+    catalog_prefix: str | None = ""
 
     # The reporting period. The gift table keeps its oldest year for some days into a new one.
     fiscal_start_month: int = 7
@@ -61,6 +70,11 @@ class Settings:
         if self.read_stored and self.warehouse_dir is None:
             raise ValueError("read_stored needs a warehouse_dir")
 
+    @property
+    def rules(self) -> dict[str, str]:
+        """The settings that decide what a table holds, as opposed to where it lies."""
+        return {rule.name: str(getattr(self, rule.name)) for rule in fields(self) if rule.name not in _PLACES}
+
     @property
     def fiscal(self) -> FiscalCalendar:
         return FiscalCalendar(self.fiscal_start_month)

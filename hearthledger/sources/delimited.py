@@ -1,4 +1,4 @@
-"""Landing a delimited extract of the gift system as a typed table."""
+"""Delimited files: landing an extract of the gift system as a typed table, and exporting lists."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from hearthledger.functions.expressions import literal, named
 from hearthledger.functions.text import matches
+from hearthledger.sources.files import Folder
 from hearthledger.sources.schemas import AMOUNT, DAY, GIFT_KEY, NUMBER, SOURCE_SCHEMAS
 from hearthledger.sources.scratch import staged_briefly
 from hearthledger.sources.warehouse import StoredTable, Warehouse
@@ -33,13 +34,16 @@ _SPELLINGS = {
     NUMBER: "[+-]?[0-9]+",
 }
 
+_EXPORT_MARK = "_export"
+_SPARE_FIELDS = 18
+
 _SCHEMA = SOURCE_SCHEMAS["gift_details"]
 # The fields that can be unreadable, in the order in which they are blamed.
 _CHECKED_FIELDS = ("gift_dt", "gift_amt", "gift_amt_entry", "gift_no", "pledge_gift_no", "session_no")
 
 
 class LoadedExtract(NamedTuple):
-    """The readable rows with their types, and the others with ``bad_field``, ``reason`` and ``raw_text``."""
+    """The readable rows, typed, and the others with ``bad_field``, ``reason``, ``raw_text`` and ``file``."""
 
     gifts: StoredTable
     quarantine: StoredTable
@@ -54,20 +58,59 @@ class LoadedExtract(NamedTuple):
 def load_gift_extract(spark: SparkSession, extract_dir: str, warehouse: Warehouse) -> LoadedExtract:
     """Replace the tables ``gift_details`` and ``gift_details_quarantine`` with a full extract.
 
-    A file with a wrong header fails the load before either table is touched.
+    Records may end in LF or CRLF. A file with a wrong header fails the load before either table is
+    touched. Jobs read the landed table when their settings give ``gift_details`` as its own name.
     """
-    with staged_briefly(_parse(_read_text_fields(spark, extract_dir)), spark) as rows:
+    with staged_briefly(_parse(_read_records(spark, extract_dir)), spark) as records:
+        files = records.groupBy("file").agg(*named(headed="min_by(is_header, record_no)"))
+        if wrong := files.where("NOT headed").first():
+            raise ValueError(f"the header does not conform to the declared columns in {wrong.file}")
+        rows = records.where("NOT is_header").drop("is_header", "record_no")
         quarantine = warehouse.table("gift_details_quarantine").replace(rows.where("bad_field IS NOT NULL"))
         gifts = warehouse.table("gift_details").replace(rows.where("bad_field IS NULL").select(*_SCHEMA.names))
     return LoadedExtract(gifts, quarantine)
 
 
-def _read_text_fields(spark: SparkSession, extract_dir: str) -> DataFrame:
-    """Split the records into text fields. One with too few or too many is also kept in ``_malformed``."""
-    schema = StructType([StructField(name, StringType()) for name in [*_SCHEMA.names, "_malformed"]])
-    reader = spark.read.schema(schema).options(**CSV_DIALECT)
+def export_list(rows: DataFrame, warehouse: Warehouse, name: str, folder_by: str) -> DataFrame:
+    """Make ``rows`` the only content of the warehouse's folder ``name``, and read them back from there.
+
+    Every field is quoted, so that ids keep their leading zeros. The files are written aside and take the
+    folder's place when they are complete. The export before is not deleted but kept as a record of
+    what was sent, in the archive beside the warehouse's tables.
+    """
+    spark, options = rows.sparkSession, {**CSV_DIALECT, "quoteAll": "true"}
+    current = Folder(spark, f"{warehouse.location}/{name}")
+    if current.exists() and not current.holds(_EXPORT_MARK):
+        raise FileExistsError(f"{current.location} is not an earlier export")
+    draft = Folder(spark, f"{warehouse.location}/_drafts/{name}-{uuid4().hex}")
+    rows.write.partitionBy(folder_by).options(**options).csv(draft.location)
+    draft.create_text(_EXPORT_MARK, name)
+    if current.exists():
+        current.move_to(f"{warehouse.location}/_archive/{name}-{uuid4().hex}")
+    draft.move_to(current.location)
+    return spark.read.schema(rows.schema).options(**options).csv(current.location).select(*rows.columns)
+
+
+def _read_records(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """Every record, headers included, with its text fields, its ``raw_text``, and its place in its ``file``."""
+    # Spark hands over a record's own text only if it misfits the schema, so the schema asks for far too
+    # many fields. Should a record have just that many, its text is put together again.
+    fields = [*_SCHEMA.names, *(f"_spare_{number}" for number in range(_SPARE_FIELDS))]
+    schema = StructType([StructField(name, StringType()) for name in [*fields, "_misfit"]])
     # The default null marker is empty text, which would turn "" into null too. This one matches nothing.
-    return reader.csv(extract_dir, nullValue=uuid4().hex, enforceSchema=False, columnNameOfCorruptRecord="_malformed")
+    options = {**CSV_DIALECT, "header": "false", "nullValue": uuid4().hex, "columnNameOfCorruptRecord": "_misfit"}
+    # Unless this is set, the parser takes NUL for it and drops that character from some quoted values.
+    options["charToEscapeQuoteEscaping"] = '"'
+    origin = named(
+        raw_text=f"coalesce(_misfit, to_csv(struct({', '.join(fields)})))",
+        file="_metadata.file_path",
+        record_no="monotonically_increasing_id()",
+    )
+    records = spark.read.schema(schema).options(**options).csv(extract_dir).select("*", *origin).where("raw_text != ''")
+    *leading, last = _SCHEMA.names
+    # Splitting at LF keeps line breaks within quotes as they are, but leaves a CR on an unquoted last field.
+    without_return = rf"""if(endswith(raw_text, '"'), {last}, nullif(regexp_replace({last}, r'\r\z', ''), ''))"""
+    return records.select(*leading, *named(**{last: without_return}), "raw_text", "file", "record_no")
 
 
 def _typed(field: StructField) -> str:
@@ -78,16 +121,17 @@ def _typed(field: StructField) -> str:
 
 
 def _parse(records: DataFrame) -> DataFrame:
-    faults = ["WHEN _malformed IS NOT NULL THEN array('record', 'wrong number of fields')"]
+    separators = """regexp_count(regexp_replace(raw_text, '(?<![^,])"(?:[^"]++|"")*+"', ''), ',')"""
+    faults = [f"WHEN {separators} != {len(_SCHEMA) - 1} THEN array('record', 'wrong number of fields')"]
     for name in _CHECKED_FIELDS:
         reason = f"{name} is not a valid {_SCHEMA[name].dataType.simpleString()}"
         expected = "true" if name in GIFT_KEY else f"{name} IS NOT NULL"
         faults.append(f"WHEN typed.{name} IS NULL AND {expected} THEN array('{name}', {literal(reason)})")
     typed = ", ".join(f"{_typed(field)} AS {field.name}" for field in _SCHEMA)
-    dialect = ", ".join(f"{literal(option)}, {literal(value)}" for option, value in CSV_DIALECT.items())
-    as_written = f"coalesce(_malformed, to_csv(struct({', '.join(_SCHEMA.names)}), map({dialect})))"
+    names_match = " AND ".join(f"lower({name}) <=> '{name}'" for name in _SCHEMA.names)
+    outcome = named(bad_field="fault[0]", reason="fault[1]", raw_text="nvl2(fault, raw_text, NULL)")
     return (
         records.select("*", *named(typed=f"struct({typed})"))
         .select("*", *named(fault=f"CASE {' '.join(faults)} END"))
-        .select("typed.*", *named(bad_field="fault[0]", reason="fault[1]", raw_text=f"nvl2(fault, {as_written}, NULL)"))
+        .select("typed.*", *outcome, "file", "record_no", *named(is_header=f"{names_match} AND fault[0] != 'record'"))
     )

@@ -1,14 +1,18 @@
-"""Access to a folder of source extracts, as tables or as streams."""
+"""Access to the source extracts, in a folder or by name, as tables or as streams."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Mapping
+from copy import copy
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthledger.settings import DEFAULTS, Settings
 from hearthledger.sources.files import Folder
 from hearthledger.sources.schemas import SOURCE_SCHEMAS
+from hearthledger.sources.warehouse import Warehouse
 
 
 class SourceSchemaError(ValueError):
@@ -16,37 +20,48 @@ class SourceSchemaError(ValueError):
 
 
 class Sources:
-    """The tables ``<folder>/<name>.parquet``, each a single file or a folder of files."""
+    """The tables ``<folder>/<name>.parquet``, each a file or a folder, unless the settings name another."""
 
-    def __init__(self, spark: SparkSession, folder: str, tables: Mapping[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
+        if unknown := settings.source_tables.keys() - SOURCE_SCHEMAS.keys():
+            raise SourceSchemaError(f"there is no source {', '.join(sorted(unknown))}")
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self._tables = dict(tables or {})
+        self._names, self._warehouse_dir = settings.source_tables, settings.warehouse_dir
+        self._tables: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
         """Read a table with its declared schema. Its files are listed once, on first use."""
-        if name not in self._tables:
+        if name not in self._tables and name in self._names:
+            self.check([name])
+            self._tables[name] = self._as_found(name).select(*SOURCE_SCHEMAS[name].names)
+        elif name not in self._tables:
             self._tables[name] = self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(self.path(name))
         return self._tables[name]
 
     def replacing(self, **tables: DataFrame) -> Sources:
-        """The same sources with some tables taken from elsewhere, such as a catalog or a micro-batch."""
-        return Sources(self.spark, self.folder, {**self._tables, **tables})
+        """The same sources with some tables taken from elsewhere, such as a micro-batch."""
+        replaced = copy(self)
+        replaced._tables = {**self._tables, **tables}
+        return replaced
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a table's files as they arrive, with its declared schema."""
-        if not Folder(self.spark, self.path(name)).exists():
-            raise SourceSchemaError(f"{name} is missing")
         # By default Spark skips a file that is dated over a week before the newest one it has seen.
-        reader = self.spark.readStream.schema(SOURCE_SCHEMAS[name]).option("maxFileAge", "36500d")
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if name in self._names:
+            self.check([name])
+            return reader.table(self._names[name]).select(*SOURCE_SCHEMAS[name].names)
+        if not Folder(self.spark, self.path(name)).exists():
+            raise SourceSchemaError(f"{name} is missing")
         # A plain path has to be a folder, while a pattern may match a single file as well.
         folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.folder)
-        return reader.parquet(f"{folder}/{{{name}.parquet}}")
+        return reader.schema(SOURCE_SCHEMAS[name]).parquet(f"{folder}/{{{name}.parquet}}")
 
     def check(self, names: Iterable[str] = SOURCE_SCHEMAS) -> None:
         """Raise one error that lists every departure from the declared schemas.
@@ -57,11 +72,20 @@ class Sources:
         if faults:
             raise SourceSchemaError("; ".join(faults))
 
+    def _as_found(self, name: str) -> DataFrame | None:
+        """A source with the columns that it really has; none if it does not exist."""
+        if name not in self._names:
+            return self.spark.read.parquet(self.path(name)) if Folder(self.spark, self.path(name)).exists() else None
+        if self.spark.catalog.tableExists(self._names[name]):
+            return self.spark.table(self._names[name])
+        stored = self._warehouse_dir and Warehouse(self.spark, self._warehouse_dir).table(self._names[name])
+        return stored.read() if stored and stored.exists() else None
+
     def _schema_faults(self, name: str) -> Iterable[str]:
-        if not Folder(self.spark, self.path(name)).exists():
-            yield f"{name} is missing"
+        if (table := self._as_found(name)) is None:
+            yield f"{self._names.get(name, name)} is missing"
             return
-        found = {field.name: field.dataType for field in self.spark.read.parquet(self.path(name)).schema}
+        found = {field.name: field.dataType for field in table.schema}
         for field in SOURCE_SCHEMAS[name]:
             if field.name not in found:
                 yield f"{name}.{field.name} is missing"
@@ -70,7 +94,12 @@ class Sources:
                 yield f"{name}.{field.name} is {actual}, not {declared}"
 
     def fingerprint(self) -> int:
-        """A number that changes when a source file is added, removed or rewritten. No data is read."""
+        """A number that changes when a source file is added, removed or rewritten. No data is read.
+
+        What stands behind a table name may change unseen, so with named sources the number is always new.
+        """
+        if self._names:
+            return uuid4().int
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         files = reader.load([self.path(name) for name in SOURCE_SCHEMAS])
         return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]

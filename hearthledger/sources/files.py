@@ -29,6 +29,17 @@ class Folder:
         names = (status.getPath().getName() for status in self._file_system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
+    def move_to(self, location: str) -> None:
+        """Give the folder a new location, which must be free."""
+        target = self._path_class(location)
+        self._file_system.mkdirs(target.getParent())
+        if self._file_system.exists(target) or not self._file_system.rename(self._path, target):
+            raise FileExistsError(location)
+
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._path_class(self._path, name))
         try:

@@ -34,13 +34,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _partitions_of(table: StoredTable, rows: DataFrame) -> list[PartitionValue]:
+def partitions_of(table: StoredTable, rows: DataFrame) -> list[PartitionValue]:
     return [row[0] for row in rows.selectExpr(table.current().partitioning.expression).distinct().collect()]
 
 
 def stored_rows(table: StoredTable, keys: DataFrame) -> DataFrame:
     """The rows that match ``keys`` in all its columns, which must determine a row's partition."""
-    return lookup(table.read(_partitions_of(table, keys)), keys, keys.columns, "left_semi")
+    return lookup(table.read(partitions_of(table, keys)), keys, keys.columns, "left_semi")
 
 
 def replace_keys(
@@ -76,7 +76,7 @@ def upsert(
     if not table.exists():
         return table.replace(rows, partitioning, label)
     with cached(rows):
-        partitions = _partitions_of(table, rows)
+        partitions = partitions_of(table, rows)
         changed = rows.select(*keys)
         if combine is not None:
             rows = combine(lookup(table.read(partitions), changed, keys, "left_semi").unionByName(rows))

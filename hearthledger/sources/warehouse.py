@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 from uuid import uuid4
@@ -24,6 +24,8 @@ from hearthledger.sources.scratch import new_location
 
 PartitionValue = int | str
 
+COMPACTION_FACTOR = 2
+
 
 class Partitioning(NamedTuple):
     """One folder ``name=value`` per value of a SQL expression that gives numbers or plain words.
@@ -43,13 +45,14 @@ class Partitioning(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. ``label`` is the writer's note of what the state includes."""
+    """One published state of a table. ``label`` notes what it includes, and ``rules`` its settings."""
 
     number: int
     label: str | int | None
     schema: dict
     partitioning: Partitioning | None
     folders: list[str]
+    rules: Mapping[str, str] | None = None
 
     def folders_of(self, partitions: Iterable[PartitionValue]) -> list[str]:
         wanted = {str(value) for value in partitions}
@@ -63,17 +66,10 @@ def _version_file(number: int) -> str:
 class StoredTable:
     """A table at ``location`` with one writer at a time and any number of readers."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        file_format: str = "parquet",
-        options: Mapping[str, str] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, location: str, rules: Mapping[str, str] | None = None):
         self.spark = spark
         self.location = location
-        self._format = file_format
-        self._options = dict(options or {})
+        self._rules = rules
         self._data = f"{location}/data"
         self._versions = Folder(spark, f"{location}/versions")
 
@@ -100,11 +96,19 @@ class StoredTable:
     def read(self, partitions: Iterable[PartitionValue] | None = None) -> DataFrame:
         """The current rows, of all partitions or of some. Later writes do not change the result."""
         version = self._required()
-        schema = StructType.fromJson(version.schema)
-        folders = version.folders if partitions is None else version.folders_of(partitions)
-        reader = self.spark.read.format(self._format).options(**self._options).schema(schema)
-        rows = reader.option("basePath", self._data).load([f"{self._data}/{folder}" for folder in folders])
-        return rows.select(*schema.names)
+        return self._read(version, version.folders if partitions is None else version.folders_of(partitions))
+
+    def name_in_catalog(self, name: str) -> None:
+        """Let SQL read the current rows as ``name``: a lasting view if it has a schema, else a temporary one."""
+        rows, folders = self.read(), self._required().folders
+        if "." not in name:
+            rows.createOrReplaceTempView(name)
+            return
+        if folders:
+            query = f"SELECT {', '.join(rows.columns)} FROM parquet.`{self._data}/{{{','.join(folders)}}}`"
+        else:
+            query = f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {column}' for column, kind in rows.dtypes)} LIMIT 0"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
     def replace(
         self, rows: DataFrame, partitioning: Partitioning | None = None, label: str | int | None = None
@@ -136,6 +140,26 @@ class StoredTable:
         folders = previous.folders + self._write(rows, previous.partitioning)
         return self._publish(previous, rows, previous.partitioning, folders, label)
 
+    def confirm_rules(self) -> None:
+        """Record that the current rows also hold under this object's rules."""
+        version = self._required()
+        if version.rules != self._rules:
+            self._publish(version, self.read(), version.partitioning, version.folders, version.label)
+
+    def compact(self, combine: Callable[[DataFrame], DataFrame]) -> StoredTable:
+        """Rewrite the latest appends as one, through ``combine``, once they far outweigh the earliest of them.
+
+        So a table has logarithmically many folders, and a row is rewritten logarithmically often.
+        """
+        version = self._required()
+        sizes = [Folder(self.spark, folder).size() for folder in self.folders()]
+        for first, size in enumerate(sizes):
+            if sum(sizes[first + 1 :]) > COMPACTION_FACTOR * size:
+                rows = combine(self._read(version, version.folders[first:]))
+                folders = version.folders[:first] + self._write(rows, version.partitioning)
+                return self._publish(version, rows, version.partitioning, folders, version.label)
+        return self
+
     def superseded_folders(self) -> list[str]:
         """Data folders that the current version does not use. Ask only while no job is writing."""
         current = set(self._required().folders)
@@ -169,16 +193,21 @@ class StoredTable:
             raise ValueError(f"{self.location} holds {stored}, not {matching.schema.simpleString()}")
         return version
 
+    def _read(self, version: Version, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        reader = self.spark.read.schema(schema).option("basePath", self._data)
+        return reader.parquet(*(f"{self._data}/{folder}" for folder in folders)).select(*schema.names)
+
     def _write(self, rows: DataFrame, partitioning: Partitioning | None) -> list[str]:
         write = f"write=w{uuid4().hex}"
         target = f"{self._data}/{write}"
         if partitioning is None:
-            rows.write.format(self._format).options(**self._options).save(target)
+            rows.write.parquet(target)
             return [write]
         placed = rows.withColumn(partitioning.name, F.expr(partitioning.expression))
         if partitioning.gather:
             placed = placed.hint("rebalance", partitioning.name)
-        placed.write.partitionBy(partitioning.name).format(self._format).options(**self._options).save(target)
+        placed.write.partitionBy(partitioning.name).parquet(target)
         return [f"{write}/{partition}" for partition in Folder(self.spark, target).names()]
 
     def _publish(
@@ -190,19 +219,21 @@ class StoredTable:
         label: str | int | None,
     ) -> StoredTable:
         number = previous.number + 1 if previous else 1
-        version = Version(number, label, rows.schema.jsonValue(), partitioning, folders)
+        version = Version(number, label, rows.schema.jsonValue(), partitioning, folders, self._rules)
         self._versions.create_text(_version_file(number), json.dumps(asdict(version)))
         return self
 
 
 class Warehouse:
-    """A folder of stored tables. Without a location, a new folder in the shared scratch area."""
+    """A folder of stored tables. Without a location, a new folder in the shared scratch area.
 
-    def __init__(self, spark: SparkSession, location: str | None = None):
+    :param rules: the settings to record with every version that is written through this object.
+    """
+
+    def __init__(self, spark: SparkSession, location: str | None = None, rules: Mapping[str, str] | None = None):
         self.spark = spark
         self.location = new_location(spark, "warehouse") if location is None else str(location).rstrip("/")
+        self._rules = rules
 
-    def table(
-        self, name: str, file_format: str = "parquet", options: Mapping[str, str] | None = None
-    ) -> StoredTable:
-        return StoredTable(self.spark, f"{self.location}/{name}", file_format, options)
+    def table(self, name: str) -> StoredTable:
+        return StoredTable(self.spark, f"{self.location}/{name}", self._rules)

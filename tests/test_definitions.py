@@ -1,11 +1,14 @@
-"""Every job whose result SQL can state, against that statement."""
+"""Every job's plans, and its result against its SQL statement where it has one."""
+
+import re
 
 import pytest
 
 from hearthledger.definitions import defined_names
 from hearthledger.jobs import all_jobs
 from hearthledger.plans.giving_model import TABLES
-from tests.compare import assert_matches_definition
+from hearthledger.sources.scratch import stage
+from tests.compare import assert_matches_definition, plan_of
 
 DEFINED_JOBS = [name for name in all_jobs() if name in defined_names()]
 
@@ -20,27 +23,35 @@ CHECKED_OTHERWISE = {
     "lapse_risk_model",
     "next_year_value_model",
     "portfolio_allocation",
+    "replacement_impact",
     "revenue_forecast",
     "update_gift_table",
     "upgrade_propensity_model",
+    "warehouse_catalog",
 }
 
-# Plan nodes that pair every row with every other, or that call Python once per row.
-UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+# Plan nodes that pair every row with every other, call Python once per row, or hand it all rows as one group.
+UNSCALABLE_NODES = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|GroupsIn(?:Pandas|Arrow) \[\]")
+
+
+def test_plan_check_sees_work_before_a_stage(spark, written_plans):
+    numbers = spark.range(2)
+    stage(numbers.crossJoin(numbers.toDF("other")))
+    stage(numbers.groupBy().applyInPandas(lambda rows: rows, numbers.schema))
+    assert [bool(UNSCALABLE_NODES.search(plan)) for plan in written_plans] == [True, True]
 
 
 def test_no_job_goes_unchecked():
     assert all_jobs().keys() - set(DEFINED_JOBS) == CHECKED_OTHERWISE
 
 
-@pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_job_on_messy_sources(spark, messy_dir, name, capsys):
+@pytest.mark.parametrize("name", all_jobs())
+def test_job_on_messy_sources(spark, messy_dir, name, written_plans):
     result = all_jobs()[name](spark, messy_dir)
-    result.explain()
-    plan = capsys.readouterr().out
-    assert [node for node in UNSCALABLE_NODES if node in plan] == []
-    rows_compared = assert_matches_definition(result, name, messy_dir)
-    assert rows_compared > 0
+    assert UNSCALABLE_NODES.findall("\n".join([*written_plans, plan_of(result)])) == []
+    if name in DEFINED_JOBS:
+        rows_compared = assert_matches_definition(result, name, messy_dir)
+        assert rows_compared > 0
 
 
 @pytest.mark.parametrize("name", all_jobs())
@@ -48,6 +59,8 @@ def test_job_on_empty_sources(spark, empty_dir, name):
     result = all_jobs()[name](spark, empty_dir)
     if name in DEFINED_JOBS:
         assert_matches_definition(result, name, empty_dir)
+    elif name == "warehouse_catalog":
+        assert [row[4:] for row in result.collect()] == [(0, 0, 0)] * 55
     else:
         assert result.collect() == []
 

@@ -10,11 +10,12 @@ from hearthledger.audits.restatement import restated_statuses
 from hearthledger.jobs import all_jobs
 from hearthledger.plans.backfill import lifecycle_backfill
 from hearthledger.plans.fact_merge import update_gift_table
-from hearthledger.plans.giving_model import COUNTED_GIFT_TABLE, GIFT_TABLE, PERSON_TABLE, TABLES
+from hearthledger.plans.giving_model import COUNTED_GIFT_TABLE, GIFT_TABLE, PERSON_TABLE, TABLES, StaleTableError
 from hearthledger.plans.level_history import giving_level_history
 from hearthledger.plans.nightly import nightly_refresh
 from hearthledger.sources.extracts import SourceSchemaError
 from hearthledger.sources.warehouse import StoredTable
+from hearthledger.streaming.households import stream_level_alerts
 from tests.compare import assert_matches_definition, by_key, rows_of
 
 
@@ -71,6 +72,17 @@ def test_report_needs_only_the_stored_tables(spark, messy_dir, resumed, tmp_path
     assert_matches_definition(result, name, messy_dir)
 
 
+@pytest.mark.parametrize("other", [{"as_of": date(2023, 6, 1)}, {"reported_years": 3}])
+def test_table_from_other_settings_is_refused(spark, messy_dir, resumed, other):
+    with pytest.raises(StaleTableError, match=next(iter(other))):
+        all_jobs()["lifecycle_movement"](spark, messy_dir, replace(resumed[0], read_stored=True, **other))
+
+
+def test_stream_may_use_the_keys_of_an_earlier_night(spark, messy_dir, resumed):
+    next_day = replace(resumed[0], read_stored=True, as_of=date(2025, 11, 16))
+    assert_matches_definition(stream_level_alerts(spark, messy_dir, next_day), "stream_level_alerts", messy_dir)
+
+
 def test_refresh_starts_over_after_a_finished_run_or_changed_sources(spark, office, tmp_path, stored):
     office.person("A")
     with pytest.raises(Stopped):
@@ -153,6 +165,21 @@ def test_later_gifts_close_the_open_level(spark, office, tmp_path, stored):
         ]
 
 
+@pytest.mark.parametrize("from_session", [None, "99999"])
+def test_level_history_forgets_households_that_are_no_more(spark, office, tmp_path, stored, from_session):
+    for emplid, amount in {"A": 600, "B": 600, "C": 10_000, "D": 5}.items():
+        office.person(emplid)
+        office.gift(emplid, "2024-07-01", amount)
+    giving_level_history(spark, office.write(tmp_path / "first"), stored)
+    office.marry("A", "B")
+    office.rows["gift_details"][2]["adjustment_flg"] = "Y"
+
+    assert rows_of(giving_level_history(spark, office.write(tmp_path / "later"), stored, from_session)) == [
+        ("A-B", "Mid-level", date(2024, 7, 1), None, True),
+        ("D", "General", date(2024, 7, 1), None, True),
+    ]
+
+
 def test_late_gifts_restate_closed_years(spark, office, tmp_path):
     office.gift("A", "2025-01-01")
     earlier = GivingModel.open(spark, office.write(tmp_path / "june")).lifecycle_status

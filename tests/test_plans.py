@@ -6,6 +6,8 @@ import pytest
 
 from hearthledger import GivingModel
 from hearthledger.model.credit import with_household
+from hearthledger.model.gift_fact import WindowSessions
+from hearthledger.reports.channels import appeal_performance
 
 
 @pytest.fixture
@@ -54,7 +56,29 @@ def test_lifecycle_passes_over_the_gifts_once_for_all_years(spark, sample_dir, e
 def test_gift_table_ranks_recognition_once_and_scans_only_its_window(spark, sample_dir, executed_plan):
     plan = executed_plan(GivingModel.open(spark, sample_dir).gift_household_lifecycle)
     assert len(scans_of(plan, "gift_recognition")) == 1
-    assert len(scans_of(plan, "gift_designations")) == 2
+    assert sum("motivation_cd" not in scan for scan in scans_of(plan, "gift_designations")) == 1
     [all_columns] = [scan for scan in scans_of(plan, "gift_details") if "tender_type" in scan]
     assert "GreaterThanOrEqual(gift_dt,2021-07-01)" in all_columns
     assert "Broadcast" not in plan
+
+
+def test_lines_and_channels_are_cut_to_the_window_without_a_shuffle(spark, sample_dir, executed_plan, session_options):
+    session_options({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    model = GivingModel.open(spark, sample_dir)
+    gifts, lines = model.cash_gifts.where("gift_dt >= '2021-07-01'"), model.sources["gift_designations"]
+    narrowed = WindowSessions(gifts, model.sources["gift_sessions"], model.anchor.window_start).narrow(lines)
+    plan = executed_plan(narrowed)
+    assert "hashpartitioning" not in plan and "GreaterThanOrEqual(session_no," in plan
+    assert narrowed.count() < 1.2 * lines.join(gifts, "session_no", "left_semi").count() < 0.6 * lines.count()
+
+
+@pytest.mark.parametrize(("with_report", "most_shuffles"), [(False, 20), (True, 23)])
+def test_gift_table_needs_few_and_narrow_shuffles(
+    spark, sample_dir, executed_plan, session_options, with_report, most_shuffles
+):
+    session_options({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    table = GivingModel.open(spark, sample_dir).gift_household_lifecycle
+    plan = executed_plan(appeal_performance(spark, sample_dir) if with_report else table)
+    shuffle_keys = re.findall(r"- Exchange hashpartitioning\((.*)\)", plan)
+    assert len(shuffle_keys) <= most_shuffles and len(scans_of(plan, "gift_details")) <= 3
+    assert max(len(set(re.findall(r"#\d+", keys))) for keys in shuffle_keys) <= 9

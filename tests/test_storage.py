@@ -1,5 +1,6 @@
 """Stored tables, scratch space, source checks and the delimited extract."""
 
+import csv
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -12,7 +13,7 @@ from pyspark.errors import SparkRuntimeException
 from hearthledger import Sources, Warehouse
 from hearthledger.audits.sources import FAILURE_TABLE, source_validation
 from hearthledger.reports.stewardship import renewal_mailing_list
-from hearthledger.sources.delimited import CSV_DIALECT, load_gift_extract
+from hearthledger.sources.delimited import CSV_DIALECT, export_list, load_gift_extract
 from hearthledger.sources.extracts import SourceSchemaError
 from hearthledger.sources.schemas import SOURCE_SCHEMAS
 from hearthledger.sources.scratch import shared_root, stage, staged_briefly
@@ -104,14 +105,19 @@ def test_failing_source_rows_are_stored_with_their_check(spark, office, tmp_path
     assert rows_of(failures) == [("gift_date_missing", "2"), ("gift_without_line", "2")]
 
 
-def test_extract_round_trip_keeps_text_exactly(spark, office, tmp_path, warehouse):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_extract_round_trip_keeps_text_exactly(spark, office, tmp_path, warehouse, line_end):
     # Made-up values that delimited files tend to damage.
     texts = [None, "", " ", " a ", '"', '""', 'a"b,c', "a\nb", "a\r\nb", "\r", "\n"]
     texts += ["\\", '\\"', "#x", "\\N", "é😀", "a\0b"]
     for text in texts:
         office.gift("A", "1900-01-01", "-0.01", gift_type=text, tender_type=text, session_no=text or "007")
     gifts = Sources(spark, office.write(tmp_path))["gift_details"]
-    gifts.write.options(**CSV_DIALECT).csv(str(tmp_path / "extract"))
+    if line_end == CSV_DIALECT["lineSep"]:
+        gifts.write.options(**CSV_DIALECT).csv(str(tmp_path / "extract"))
+    else:
+        with open(tmp_path / "extract", "w", encoding="utf-8", newline="") as file:
+            csv.writer(file, quoting=csv.QUOTE_STRINGS).writerows([gifts.columns, *rows_of(gifts)])
 
     for _ in range(2):
         loaded = load_gift_extract(spark, str(tmp_path / "extract"), warehouse)
@@ -119,7 +125,8 @@ def test_extract_round_trip_keeps_text_exactly(spark, office, tmp_path, warehous
         assert loaded.quarantine.read().isEmpty()
 
 
-def test_unreadable_rows_are_quarantined(spark, tmp_path, warehouse):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_unreadable_rows_are_quarantined(spark, tmp_path, warehouse, line_end):
     # Made-up records, all but the first deliberately damaged.
     records = {
         "01,1,2024-02-29,5,,N,ORG,ORG,G,,CC": None,
@@ -128,16 +135,17 @@ def test_unreadable_rows_are_quarantined(spark, tmp_path, warehouse):
         "01,4,2024-01-01,1.005,1.00,N,ORG,ORG,G,,CC": "gift_amt",
         '01,5,2024-01-01,1.00,"1,000",N,ORG,ORG,G,,CC': "gift_amt_entry",
         "01,,2024-01-01,1.00,1.00,N,ORG,ORG,G,,CC": "gift_no",
+        '"01","6","0000-00-00",1.00,1.00,N,ORG,ORG,"a ""b"",\nc",,"CC"': "gift_dt",
         "01,7,2024-01-01": "record",
         "01,8,2024-01-01,1.00,1.00,N,ORG,ORG,G,,CC,extra": "record",
     }
-    (tmp_path / "gifts.csv").write_text("\n".join([HEADER, *records]) + "\n")
+    (tmp_path / "gifts.csv").write_bytes(line_end.join([HEADER, *records, "", ""]).encode())
 
     loaded = load_gift_extract(spark, str(tmp_path / "gifts.csv"), warehouse)
     damaged = {text: bad_field for text, bad_field in records.items() if bad_field}
     assert by_key(loaded.quarantine.read(), "raw_text", "bad_field") == damaged
     assert rows_of(loaded.gifts.read())[0][:5] == ("01", 1, date(2024, 2, 29), Decimal(5), None)
-    assert by_key(loaded.outcomes().groupBy("outcome").count(), "outcome", "count") == {"loaded": 1, "quarantined": 7}
+    assert by_key(loaded.outcomes().groupBy("outcome").count(), "outcome", "count") == {"loaded": 1, "quarantined": 8}
 
 
 def test_extract_with_a_wrong_header_is_refused(spark, tmp_path, warehouse):
@@ -150,8 +158,8 @@ def test_extract_with_a_wrong_header_is_refused(spark, tmp_path, warehouse):
 
 def test_mailing_export_has_a_folder_per_segment_and_is_replaced(spark, office, tmp_path, stored, warehouse):
     def exported() -> dict[str, list[str]]:
-        folders = map(Path, warehouse.table("renewal_mailing_list").folders())
-        return {folder.name: file.read_text().splitlines() for folder in folders for file in folder.glob("*.csv")}
+        export = Path(warehouse.location, "renewal_mailing_list")
+        return {str(file.parent.relative_to(export)): file.read_text().splitlines() for file in export.rglob("*.csv")}
 
     for emplid, day in {"007": "2025-06-30", "008": "2024-06-30"}.items():
         office.person(emplid, postal="00501")
@@ -166,3 +174,18 @@ def test_mailing_export_has_a_folder_per_segment_and_is_replaced(spark, office,
     office.add("crm_person_codes", emplid="008", code_set="SERVICE", code=" dnm")
     renewal_mailing_list(spark, office.write(tmp_path / "second"), stored)
     assert list(exported()) == ["segment=last_year"]
+
+
+def test_export_leaves_a_folder_of_other_files_alone(spark, warehouse):
+    Path(warehouse.location, "letters").mkdir(parents=True)
+    with pytest.raises(FileExistsError, match="not an earlier export"):
+        export_list(spark.range(1).selectExpr("id", "1 AS segment"), warehouse, "letters", "segment")
+
+
+def test_compaction_keeps_few_folders_and_leaves_a_large_one_alone(spark, warehouse):
+    table = warehouse.table("numbers").replace(spark.range(50_000))
+    [large] = table.folders()
+    for number in range(12):
+        table.append(spark.range(1), number).compact(lambda rows: rows.coalesce(1))
+    assert table.folders()[0] == large and len(table.folders()) <= 5
+    assert (table.read().count(), table.label()) == (50_012, 11)
