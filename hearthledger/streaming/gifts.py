@@ -7,32 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthledger.functions.expressions import named, sort_key, total
 from hearthledger.functions.text import blank_to_null
 from hearthledger.model.credit import PARTY, PRECEDENCE_KEY, with_household
+from hearthledger.model.eligibility import cash_gifts
 from hearthledger.model.gift_fact import posted_sessions
 from hearthledger.operators.joins import lookup
-from hearthledger.plans.giving_model import GivingModel
 from hearthledger.settings import DEFAULTS, Settings
 from hearthledger.sources.extracts import Sources
 from hearthledger.sources.schemas import GIFT_KEY
-from hearthledger.sources.scratch import staged_briefly
 from hearthledger.sources.upsert import by_gift_number, stored_rows, upsert
-from hearthledger.sources.warehouse import Partitioning, Warehouse
-from hearthledger.streaming.runner import fold_batch, model_of_batch, run_into
+from hearthledger.sources.warehouse import Warehouse
+from hearthledger.streaming.runner import FoldedTable, lacks_batch, model_of_people, run_into
 
 CHANNEL_COLUMNS = ("gift_source", "station_group", "primary_station")
 
-_CREDIT_COLUMNS = (
-    "session_no",
-    "gift_no",
-    "gift_dt",
-    "gift_amt",
-    "sa_id_type",
-    "donor_id",
-    "household_id",
-    "recognition_rows",
-)
-
 _DAY_KEY = ["gift_dt", "tender_type"]
-_BY_DECADE = Partitioning("decade", "coalesce(year(gift_dt) DIV 10 * 10, 0)", gather=True)
+_DAY_TOTALS = {"gifts": "sum(gifts)", "amount": total("amount"), "largest_gift": "max(largest_gift)"}
 
 
 def stream_daily_giving(
@@ -44,32 +32,23 @@ def stream_daily_giving(
 ) -> DataFrame:
     """Keep daily giving totals by tender type current as gifts are entered, late ones included.
 
-    A gift counts as posted if its session was when the gift arrived.
+    Most gifts arrive before their session is posted. So totals are stored per session too, and what
+    counts as posted is settled against the sessions as they stand when the totals are read.
     """
-    table = Warehouse(spark, settings.warehouse_dir).table("daily_giving")
+    table = FoldedTable(Warehouse(spark, settings.warehouse_dir).table("daily_giving_by_session"), _combine_sessions)
 
     def apply(gifts: DataFrame, batch_no: int) -> None:
-        model = model_of_batch(gifts, source_dir, settings, joined=["gift_sessions"])
-        rows = lookup(model.cash_gifts, posted_sessions(model.sources["gift_sessions"]), "session_no").select(
-            *_DAY_KEY,
-            *named(gifts="1", amount="gift_amt_entry", largest_gift="gift_amt_entry"),
-            *named(posted_amount="nvl2(av_post_dt, gift_amt_entry, 0)"),
-        )
-        fold_batch(table, batch_no, rows, _DAY_KEY, _BY_DECADE, _combine_days)
+        measures = named(gifts="1", amount="gift_amt_entry", largest_gift="gift_amt_entry")
+        table.fold(batch_no, cash_gifts(gifts, settings).select("session_no", *_DAY_KEY, *measures))
 
-    arrivals = Sources(spark, source_dir).stream("gift_details", files_per_batch)
-    return run_into(table, arrivals, apply, interval).read()
+    sources = Sources(spark, source_dir, settings)
+    by_session = table.run(sources.stream("gift_details", files_per_batch), apply, interval)
+    settled = lookup(by_session, posted_sessions(sources["gift_sessions"]), "session_no")
+    return settled.groupBy(*_DAY_KEY).agg(*named(**_DAY_TOTALS, posted_amount=total("amount", "isnotnull(av_post_dt)")))
 
 
-def _combine_days(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_DAY_KEY).agg(
-        *named(
-            gifts="sum(gifts)",
-            amount=total("amount"),
-            largest_gift="max(largest_gift)",
-            posted_amount=total("posted_amount"),
-        )
-    )
+def _combine_sessions(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("session_no", *_DAY_KEY).agg(*named(**_DAY_TOTALS))
 
 
 def stream_gift_credits(
@@ -82,41 +61,28 @@ def stream_gift_credits(
     """Credit gifts to households while gifts and their recognition rows arrive separately.
 
     Either side may come first by any delay. A join of the two streams would have to keep every row of
-    both for ever. They feed one aggregate instead, whose state per gift is fixed in size: the gift
-    once it is known, and the best recognition row so far. Gifts that have both are stored.
+    both for ever. They are folded into one stored row per gift instead: the gift once it is known, and
+    the best recognition row so far. The executors keep no state. Gifts that have both are returned.
     """
-    sources = Sources(spark, source_dir)
-    table = Warehouse(spark, settings.warehouse_dir).table("gift_credits")
-    gifts = sources.stream("gift_details", files_per_batch).select(
-        *GIFT_KEY, "gift_dt", "gift_amt", *named(is_gift="true")
-    )
-    recognition = sources.stream("gift_recognition", files_per_batch).select(
-        *GIFT_KEY, *named(credit=f"struct({PRECEDENCE_KEY} AS precedence, emplid, sa_id_type, {PARTY} AS donor_id)")
-    )
-    credits = (
-        gifts.unionByName(recognition, allowMissingColumns=True)
-        .groupBy(*GIFT_KEY)
-        .agg(
-            *named(
-                gift_arrived="bool_or(is_gift)",
-                gift_dt="max(gift_dt)",
-                gift_amt="max(gift_amt)",
-                best="min(credit)",
-                recognition_rows="count(credit)",
-            )
-        )
-        .where("gift_arrived AND recognition_rows > 0")
-        .select(*GIFT_KEY, "gift_dt", "gift_amt", "best.emplid", "best.sa_id_type", "best.donor_id", "recognition_rows")
-    )
-
-    def apply(changed: DataFrame, batch_no: int) -> None:
-        people = GivingModel.open(spark, source_dir, settings).people
-        # A stateful stream's own session has adaptive execution off, and the lookup needs it for hot keys.
-        with staged_briefly(changed, spark) as rows:
-            credited = with_household(rows, people).select(*_CREDIT_COLUMNS)
-            upsert(table, credited, GIFT_KEY, by_gift_number(spark), label=batch_no)
-
-    return run_into(table, credits, apply, interval).read()
+    sources = Sources(spark, source_dir, settings)
+    table = FoldedTable(Warehouse(spark, settings.warehouse_dir).table("gift_claims"), _combine_claims)
+    gifts = sources.stream("gift_details", files_per_batch).select(*GIFT_KEY, *named(gift="struct(gift_dt, gift_amt)"))
+    recognition = sources.stream("gift_recognition", files_per_batch).select("*", *named(donor_id=PARTY))
+    credit = f"struct({PRECEDENCE_KEY} AS precedence, sa_id_type, donor_id, household_id)"
+
+    def apply(rows: DataFrame, batch_no: int) -> None:
+        with model_of_people(rows, Sources(spark, source_dir, settings), settings) as model:
+            claims = named(credit=f"if(gift IS NULL, {credit}, NULL)", recognition_rows="int(gift IS NULL)")
+            table.fold(batch_no, with_household(rows, model.people).select(*GIFT_KEY, "gift", *claims))
+
+    stored = table.run(gifts.unionByName(recognition, allowMissingColumns=True), apply, interval)
+    credited = stored.where("gift IS NOT NULL AND recognition_rows > 0")
+    return credited.select("session_no", "gift_no", "gift.*", "credit.*", "recognition_rows").drop("precedence")
+
+
+def _combine_claims(rows: DataFrame) -> DataFrame:
+    claims = named(gift="max(gift)", credit="min(credit)", recognition_rows="sum(recognition_rows)")
+    return rows.groupBy(*GIFT_KEY).agg(*claims)
 
 
 def stream_channel_feed(
@@ -133,7 +99,7 @@ def stream_channel_feed(
     """
     warehouse = Warehouse(spark, settings.warehouse_dir)
     versions, channels = warehouse.table("gift_channel_versions"), warehouse.table("gift_channels")
-    feed = Sources(spark, source_dir).stream("tx_data", files_per_batch)
+    feed = Sources(spark, source_dir, settings).stream("tx_data", files_per_batch)
     cleaned = {column: blank_to_null(column) for column in CHANNEL_COLUMNS}
     version_key = [*GIFT_KEY, *CHANNEL_COLUMNS]
 
@@ -141,7 +107,8 @@ def stream_channel_feed(
         return rows.groupBy(*version_key).agg(*named(deliveries="sum(deliveries)"))
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        fold_batch(versions, batch_no, batch, version_key, by_gift_number(spark), count_deliveries)
+        if lacks_batch(versions, batch_no):
+            upsert(versions, count_deliveries(batch), version_key, by_gift_number(spark), count_deliveries, batch_no)
         delivered = stored_rows(versions, batch.select(*GIFT_KEY).distinct()) if batch_no else versions.read()
         upsert(channels, _standing_versions(delivered), GIFT_KEY, by_gift_number(spark), label=batch_no)
 

@@ -11,12 +11,12 @@ from hearthledger.functions.expressions import literal, money, named, total
 from hearthledger.functions.levels import each_threshold
 from hearthledger.functions.text import filled
 from hearthledger.model.history import earliest_of
-from hearthledger.model.lifecycle import in_history, status_in
+from hearthledger.model.lifecycle import status_in
 from hearthledger.settings import DEFAULTS, Settings
 from hearthledger.sources.extracts import Sources
-from hearthledger.sources.upsert import by_household, cached, stored_rows
-from hearthledger.sources.warehouse import StoredTable, Warehouse
-from hearthledger.streaming.runner import fold_batch, lacks_batch, model_of_batch, run_into
+from hearthledger.sources.scratch import staged_briefly
+from hearthledger.sources.warehouse import Warehouse
+from hearthledger.streaming.runner import FoldedTable, lacks_batch, model_of_batch, model_of_people, run_into
 
 _HOUSEHOLD_YEAR = ["household_id", "fiscal_year"]
 
@@ -29,14 +29,13 @@ def stream_first_gifts(
     interval: str | None = None,
 ) -> DataFrame:
     """Spot new households as gifts arrive, and correct a first gift when an earlier one comes late."""
-    table = Warehouse(spark, settings.warehouse_dir).table("first_gifts")
+    table = FoldedTable(Warehouse(spark, settings.warehouse_dir).table("first_gifts"), earliest_of)
 
     def apply(gifts: DataFrame, batch_no: int) -> None:
-        candidates = model_of_batch(gifts, source_dir, settings).first_gifts
-        fold_batch(table, batch_no, candidates, ["household_id"], by_household(spark), earliest_of)
+        with model_of_batch(gifts, source_dir, settings) as model:
+            table.fold(batch_no, model.first_gifts)
 
-    arrivals = Sources(spark, source_dir).stream("gift_details", files_per_batch)
-    return run_into(table, arrivals, apply, interval).read()
+    return table.run(Sources(spark, source_dir, settings).stream("gift_details", files_per_batch), apply, interval)
 
 
 def stream_lifecycle_status(
@@ -49,36 +48,36 @@ def stream_lifecycle_status(
 ) -> DataFrame:
     """Keep each household's bucket current as gifts arrive, and show who has renewed.
 
-    The stored row holds the household's giving years, from which the bucket of ``target_fy``, by
-    default the running year, is read. The same table therefore serves on after the year has turned.
+    The stored row holds the days on which the household gave, future ones included. The as-of date and
+    ``target_fy``, by default the running year, apply only when it is read. So a post-dated gift counts
+    once its day has come, and the same table serves on after the year has turned.
     """
-    table = Warehouse(spark, settings.warehouse_dir).table("giving_years")
+    table = FoldedTable(Warehouse(spark, settings.warehouse_dir).table("giving_days"), _combine_days)
     target_fy = target_fy or settings.current_fy
 
     def apply(gifts: DataFrame, batch_no: int) -> None:
-        counted = model_of_batch(gifts, source_dir, settings).counted_gifts
-        history = counted.where(f"household_id IS NOT NULL AND {in_history(settings)}")
-        rows = history.select("household_id", *named(history_years="array(fiscal_year)", last_gift_dt="gift_dt"))
-        fold_batch(table, batch_no, rows, ["household_id"], by_household(spark), _combine_histories)
-
-    arrivals = Sources(spark, source_dir).stream("gift_details", files_per_batch)
-    histories = run_into(table, arrivals, apply, interval).read()
+        with model_of_batch(gifts, source_dir, settings) as model:
+            dated = model.counted_gifts.where("classified AND household_id IS NOT NULL AND gift_dt IS NOT NULL")
+            table.fold(batch_no, dated.select("household_id", *named(gift_days="array(gift_dt)")))
+
+    stored = table.run(Sources(spark, source_dir, settings).stream("gift_details", files_per_batch), apply, interval)
+    past = stored.select("household_id", *named(days=f"filter(gift_days, day -> day <= {literal(settings.as_of)})"))
+    years = f"transform(days, day -> {settings.fiscal.year_sql('day')})"
+    histories = past.where("size(days) > 0").select("*", *named(history_years=years))
     return histories.select(
         "household_id",
         *named(
             first_gift_fy="array_min(history_years)",
-            last_gift_dt="last_gift_dt",
+            last_gift_dt="array_max(days)",
             lifecycle_status=status_in(str(target_fy)),
             gave_this_year=f"array_contains(history_years, {target_fy})",
         ),
     )
 
 
-def _combine_histories(rows: DataFrame) -> DataFrame:
-    years = rows.selectExpr("household_id", "last_gift_dt", "explode(history_years) AS fiscal_year")
-    return years.groupBy("household_id").agg(
-        *named(history_years="sort_array(collect_set(fiscal_year))", last_gift_dt="max(last_gift_dt)")
-    )
+def _combine_days(rows: DataFrame) -> DataFrame:
+    days = rows.selectExpr("household_id", "explode(gift_days) AS gift_dt")
+    return days.groupBy("household_id").agg(*named(gift_days="sort_array(collect_set(gift_dt))"))
 
 
 def stream_level_alerts(
@@ -94,19 +93,24 @@ def stream_level_alerts(
     Alerts are appended before the totals move on; a stop between the two repeats neither.
     """
     warehouse = Warehouse(spark, settings.warehouse_dir)
-    totals, alerts = warehouse.table("level_alert_totals"), warehouse.table("level_alerts")
+    totals, alerts = FoldedTable(warehouse.table("level_alert_totals"), _add_amounts), warehouse.table("level_alerts")
     counts = f"positive_amt > 0 AND gift_dt >= {literal(settings.levels_since)} AND {filled('household_id')}"
 
     def apply(gifts: DataFrame, batch_no: int) -> None:
-        model = model_of_batch(gifts, source_dir, settings)
-        amounts = model.counted_gifts.where(counts).select(*_HOUSEHOLD_YEAR, *named(amount=money("positive_amt")))
-        with cached(_add_amounts(amounts)) as added:
-            if lacks_batch(alerts, batch_no):
-                crossed = _crossings(added, totals, settings)
-                alerts.append(crossed.join(model.holdings, "household_id", "left"), batch_no)
-            fold_batch(totals, batch_no, added, _HOUSEHOLD_YEAR, by_household(spark), _add_amounts)
-
-    arrivals = Sources(spark, source_dir).stream("gift_details", files_per_batch)
+        with model_of_batch(gifts, source_dir, settings) as model:
+            amounts = model.counted_gifts.where(counts).select(*_HOUSEHOLD_YEAR, *named(amount=money("positive_amt")))
+            with staged_briefly(_add_amounts(amounts), spark) as added:
+                if lacks_batch(alerts, batch_no):
+                    raise_alerts(_crossings(added, totals, settings), batch_no)
+                totals.fold(batch_no, added)
+
+    def raise_alerts(crossed: DataFrame, batch_no: int) -> None:
+        sources = Sources(spark, source_dir, settings)
+        with model_of_people(sources["crm_staff_assignments"], sources, settings) as assigned:
+            alerts.append(crossed.join(assigned.holdings, "household_id", "left"), batch_no)
+        alerts.compact(lambda rows: rows.hint("rebalance"))
+
+    arrivals = Sources(spark, source_dir, settings).stream("gift_details", files_per_batch)
     return run_into(alerts, arrivals, apply, interval).read()
 
 
@@ -114,9 +118,10 @@ def _add_amounts(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*_HOUSEHOLD_YEAR).agg(*named(amount=total("amount")))
 
 
-def _crossings(added: DataFrame, totals: StoredTable, settings: Settings) -> DataFrame:
+def _crossings(added: DataFrame, totals: FoldedTable, settings: Settings) -> DataFrame:
     """The levels that the ``added`` amounts lift the stored totals to."""
-    stored = stored_rows(totals, added.select(*_HOUSEHOLD_YEAR)) if totals.exists() else added.limit(0)
+    changes = totals.changes.read() if totals.changes.exists() else added.limit(0)
+    stored = _add_amounts(changes.join(added, _HOUSEHOLD_YEAR, "left_semi"))
     return (
         added.join(stored.withColumnRenamed("amount", "earlier"), _HOUSEHOLD_YEAR, "left")
         .selectExpr(*_HOUSEHOLD_YEAR, "amount", "coalesce(earlier, 0) AS earlier", each_threshold(settings))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -10,8 +12,11 @@ from hearthledger.functions.expressions import literal
 from hearthledger.plans.giving_model import ASSIGNMENT_TABLE, PERSON_TABLE, GivingModel
 from hearthledger.settings import Settings
 from hearthledger.sources.extracts import Sources
-from hearthledger.sources.upsert import upsert
-from hearthledger.sources.warehouse import Partitioning, StoredTable
+from hearthledger.sources.scratch import staged_briefly
+from hearthledger.sources.warehouse import StoredTable
+
+_PEOPLE_SOURCES = ("crm_personal_data", "crm_relationships")
+_GIFT_SOURCES = ("gift_recognition", "gift_designations")
 
 
 def run_into(
@@ -45,36 +50,57 @@ def lacks_batch(table: StoredTable, batch_no: int) -> bool:
     return applied != batch_no
 
 
-def fold_batch(
-    table: StoredTable,
-    batch_no: int,
-    rows: DataFrame,
-    keys: Sequence[str],
-    partitioning: Partitioning,
-    combine: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Add a micro-batch to a table of one row per key, unless the table has it already.
+class FoldedTable(NamedTuple):
+    """A stream's only state: a table of one row per key, stored as the changes that make it up.
+
+    A micro-batch appends one row for each of its own keys, whatever the size of the table. Reading
+    combines a key's rows, and so does compaction now and then. ``combine`` reduces rows to one per
+    key, in any order, and must accept its own output.
+    """
+
+    changes: StoredTable
+    combine: Callable[[DataFrame], DataFrame]
+
+    def fold(self, batch_no: int, rows: DataFrame) -> None:
+        """Take in a micro-batch, unless the table has it already."""
+        if lacks_batch(self.changes, batch_no):
+            self.changes.append(self.combine(rows), batch_no).compact(self.combine)
+
+    def read(self) -> DataFrame:
+        rows = self.changes.read()
+        return rows if len(self.changes.folders()) == 1 else self.combine(rows)
+
+    def run(self, stream: DataFrame, apply: Callable[[DataFrame, int], None], interval: str | None) -> DataFrame:
+        """Feed the table from ``stream`` through ``apply``, and read it when the stream has ended."""
+        run_into(self.changes, stream, apply, interval)
+        return self.read()
+
+
+@contextmanager
+def model_of_people(named: DataFrame, sources: Sources, settings: Settings) -> Iterator[GivingModel]:
+    """The model that derives household keys only for the people whom the rows ``named`` name.
 
-    ``combine`` reduces rows to one per key and must accept its own output. The table is thereby the
-    stream's only state: no second copy of every key has to live on the executors.
+    Their ids are staged, so Spark knows how few they are and sends them to the scans of the people.
     """
-    if lacks_batch(table, batch_no):
-        upsert(table, combine(rows), keys, partitioning, combine, label=batch_no)
+    with staged_briefly(named.select("emplid").distinct(), sources.spark) as ids:
+        people = {name: sources[name].join(ids, "emplid", "left_semi") for name in _PEOPLE_SOURCES}
+        model = GivingModel(sources.replacing(**people), settings, [PERSON_TABLE, ASSIGNMENT_TABLE], any_date=True)
+        if model.has_stored(PERSON_TABLE):
+            model.people = model.people.join(ids, "emplid", "left_semi")
+        yield model
 
 
-def model_of_batch(
-    gifts: DataFrame,
-    source_dir: str,
-    settings: Settings,
-    joined: Sequence[str] = ("gift_recognition", "gift_designations"),
-) -> GivingModel:
-    """The model over one micro-batch of gifts and the present state of all other tables.
+@contextmanager
+def model_of_batch(gifts: DataFrame, source_dir: str, settings: Settings) -> Iterator[GivingModel]:
+    """The model over one micro-batch of gifts and what the other tables now hold about them.
 
-    The ``joined`` tables are stored in order of entry, so narrowing them to the batch's range of
-    sessions lets their scans skip nearly all of history.
+    Recognition rows and lines are stored in order of entry, so the batch's range of sessions lets their
+    scans skip nearly all of history, and only the rows of its own sessions are shuffled.
     """
-    sources = Sources(gifts.sparkSession, source_dir)
-    first, last = gifts.selectExpr("min(session_no)", "max(session_no)").first()
-    in_range = f"session_no BETWEEN {literal(first)} AND {literal(last)}"
-    narrowed = {name: sources[name].where(in_range) for name in joined}
-    return GivingModel(sources.replacing(gift_details=gifts, **narrowed), settings, [PERSON_TABLE, ASSIGNMENT_TABLE])
+    sources = Sources(gifts.sparkSession, source_dir, settings)
+    with staged_briefly(gifts.select("session_no").distinct(), sources.spark) as sessions:
+        first, last = sessions.selectExpr("min(session_no)", "max(session_no)").first()
+        in_range = f"session_no BETWEEN {literal(first)} AND {literal(last)}"
+        own = {name: sources[name].where(in_range).join(sessions, "session_no", "left_semi") for name in _GIFT_SOURCES}
+        with model_of_people(own["gift_recognition"], sources.replacing(gift_details=gifts, **own), settings) as model:
+            yield model

@@ -3,6 +3,9 @@
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+from datetime import date
+from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
@@ -13,9 +16,10 @@ from hearthledger import Warehouse
 from hearthledger.jobs import all_jobs
 from hearthledger.sources.extracts import SourceSchemaError
 from hearthledger.sources.warehouse import StoredTable
-from hearthledger.streaming.gifts import stream_channel_feed
+from hearthledger.streaming.gifts import stream_channel_feed, stream_daily_giving
+from hearthledger.streaming.households import stream_lifecycle_status
 from hearthledger.streaming.runner import lacks_batch
-from tests.compare import assert_matches_definition
+from tests.compare import assert_matches_definition, by_key, rows_of
 from tests.extracts import source_table
 from tests.messy import messy_office
 
@@ -103,3 +107,40 @@ def test_table_ahead_of_its_stream_is_refused(spark, stored):
     assert (lacks_batch(table, 5), lacks_batch(table, 6)) == (False, True)
     with pytest.raises(RuntimeError, match="holds batch 5"):
         lacks_batch(table, 0)
+
+
+def test_post_dated_gifts_count_once_their_day_has_come(spark, office, tmp_path, stored):
+    for giver, day in [("A", "2025-01-01"), ("A", "2025-11-10"), ("B", "2025-11-12")]:
+        office.gift(giver, day)
+    sources = office.write(tmp_path / "sources")
+    early = stream_lifecycle_status(spark, sources, replace(stored, as_of=date(2025, 11, 1)))
+    assert rows_of(early) == [("A", 2025, date(2025, 1, 1), "New Last Year", False)]
+    assert rows_of(stream_lifecycle_status(spark, sources, stored)) == [
+        ("A", 2025, date(2025, 11, 10), "New Last Year", True),
+        ("B", 2026, date(2025, 11, 12), "New Donor", True),
+    ]
+
+
+def test_gift_counts_as_posted_once_its_session_is(spark, office, tmp_path, stored):
+    office.gift("A", "2025-11-01", sess_status="O")
+    for status, posted in [("O", 0), ("P", 100)]:
+        office.rows["gift_sessions"][0]["sess_status"] = status
+        totals = stream_daily_giving(spark, office.write(tmp_path / "sources"), stored)
+        assert by_key(totals, "gift_dt", "amount", "posted_amount") == {date(2025, 11, 1): (100, posted)}
+
+
+@pytest.mark.parametrize("name", ["first_gifts", "lifecycle_status", "level_alerts", "gift_credits", "daily_giving"])
+def test_small_batch_writes_few_rows_into_a_large_table(spark, sample_dir, tmp_path, stored, name):
+    def rows_written() -> int:
+        all_jobs()[f"stream_{name}"](spark, str(tmp_path), stored)
+        return sum(pq.read_metadata(file).num_rows for file in Path(stored.warehouse_dir).rglob("*.parquet"))
+
+    gifts, arrivals = pq.read_table(f"{sample_dir}/gift_details.parquet"), tmp_path / "gift_details.parquet"
+    arrivals.mkdir()
+    for file in Path(sample_dir).iterdir():
+        if file.name != arrivals.name:
+            (tmp_path / file.name).symlink_to(file)
+    pq.write_table(gifts[:-50], arrivals / "history.parquet")
+    history = rows_written()
+    pq.write_table(gifts[-50:], arrivals / "today.parquet")
+    assert history > 1_000 and 0 < rows_written() - history <= 2 * 50
