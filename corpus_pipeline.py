@@ -21,31 +21,47 @@ from hearthledger.sources.scratch import stage
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents and drop those that the classifier rejects."""
+    """Learn from the labelled documents and drop those that the classifier rejects.
+
+    A null text is judged like an empty one, and repeated rows share their fate. Without any label
+    every text scores one half, and none is accepted.
+    """
     docs = on_all_cores(docs)
     return keep_good(docs, fit_quality_model(with_labels(docs, training_labels(spark, sf_dir), "inner")))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the smallest id."""
+    """Of each group of exact and near copies, keep the document with the smallest id.
+
+    Null and blank texts form one group, null ids rank last, and of repeated rows one stays.
+    """
     return drop_near_duplicates(on_all_cores(docs), shingle_words=3, radius=3)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every long passage that occurs twice, and measure ``n_chars`` again where there is one."""
-    cut = remove_repeats(on_all_cores(docs))
+    """Cut out every passage of 400 bytes or over 50 words that occurs twice, and measure ``n_chars`` again.
+
+    A document goes only if nothing is left of it. Null and empty texts stay.
+    """
+    cut = remove_repeats(on_all_cores(docs), min_bytes=400, min_words=51)
     if "n_chars" not in docs.columns:
         return cut
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, word for word or lightly edited."""
+    """Drop the documents that hold a benchmark item, word for word or lightly edited.
+
+    Each row is judged by its own text, whatever its id. Null and empty texts stay.
+    """
     return drop_contaminated(on_all_cores(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids``, ``n_tokens`` and ``lossless``: whether the ids decode to the text again."""
+    """Add ``token_ids``, ``n_tokens`` and ``lossless``: whether the ids decode to the text again.
+
+    Every row stays, and a null text has no tokens. Columns of these names or ``decoded`` give way.
+    """
     decoded = decode_tokens(encode_texts(on_all_cores(docs)))
     checks = {"n_tokens": F.expr("bigint(size(token_ids))"), "lossless": F.expr("decoded = coalesce(text, '')")}
     return decoded.withColumns(checks).drop("decoded")

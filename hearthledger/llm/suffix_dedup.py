@@ -15,8 +15,10 @@ recognised by 128 bits of their SHA-256 and searched once, however many copies t
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
@@ -37,10 +39,13 @@ _SPANS = "array<struct<start: bigint, stop: bigint>>"
 _STRETCHES = "array<struct<bucket: bigint, start: bigint, lead: int, size: int>>"
 _CONTEXTS = "bucket bigint, text_key binary, start bigint, context binary, lead int, width int"
 _CONTEXT_COLUMNS = ["bucket", "text_key", "start", "context", "lead", "width"]
+_SHORT_WORD_BYTES = 4
 _WINDOWS_AT_ONCE = 32_768
 _STRETCHES_AT_ONCE = 8_192
 _POSITION_BITS = np.uint64((1 << 24) - 1)
 
+_Stager = Callable[[DataFrame], DataFrame]
+
 
 def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_bytes``, the ``removed`` byte ranges and the ``kept`` bytes.
@@ -59,15 +64,20 @@ def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_limit: int =
     return measured.select("doc_id", "n_bytes", "cut.*")
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, min_words: float = math.inf) -> DataFrame:
     """``docs`` with the ranges of ``cut_repeats`` taken out of ``text``, and other columns unchanged.
 
     A character that loses a byte goes entirely, and so does a document that loses everything. Texts
     without repeats, null and empty ones included, stay as they are.
+
+    :param min_words: a range of so many words goes even if it has fewer bytes. To find those, the
+        search runs at four bytes per word, and ranges that reach neither length are left in place.
     """
+    window = min(min_bytes, _SHORT_WORD_BYTES * min_words)
     rows = docs.select(*named(text_key=TEXT_KEY, row="struct(*)"))
-    marked = lookup(rows, repeated_spans(docs, min_bytes), "text_key")
-    rest = per_document(_cut_text, "string", "if(isnull(spans), NULL, binary(row.text))", "spans")
+    marked = lookup(rows, repeated_spans(docs, window), "text_key")
+    cut_text = partial(_cut_text, min_bytes=min_bytes, min_words=min_words)
+    rest = per_document(cut_text, "string", "if(isnull(spans), NULL, binary(row.text))", "spans")
     left = marked.select("row", rest.alias("rest")).where("rest IS DISTINCT FROM ''")
     left = left.select("row", *named(rest="coalesce(rest, row.text)"))
     return left.select(left["row"].withField("text", left["rest"]).alias("row")).select("row.*")
@@ -77,10 +87,19 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_limit: in
     """Per ``text_key`` with repeats, ``spans`` that together cover them; they may overlap."""
     if not 8 <= min_bytes <= 100_000 or not 1 <= bucket_limit <= 1_000_000:
         raise ValueError("min_bytes must lie between 8 and 100,000, and bucket_limit between 1 and a million")
-    long_docs = docs.where(f"octet_length(text) >= {min_bytes}")
-    texts = long_docs.select(*named(text_key=TEXT_KEY, data=TEXT_BYTES))
-    stretches = per_document(partial(_stretches, window=min_bytes), _STRETCHES, "data").alias("stretches")
-    scanned = stage(
+    texts = docs.where(f"octet_length(text) >= {min_bytes}").select(*named(text_key=TEXT_KEY, data=TEXT_BYTES))
+    with ExitStack() as scratch:
+
+        def hold(rows: DataFrame) -> DataFrame:
+            return scratch.enter_context(staged_briefly(rows, docs.sparkSession))
+
+        spans = reduce(DataFrame.unionByName, _find_spans(texts, min_bytes, bucket_limit, hold))
+        return stage(spans.groupBy("text_key").agg(*named(spans="collect_list(struct(start, stop))")))
+
+
+def _find_spans(texts: DataFrame, window: int, bucket_limit: int, hold: _Stager) -> list[DataFrame]:
+    stretches = per_document(partial(_stretches, window=window), _STRETCHES, "data").alias("stretches")
+    scanned = hold(
         texts.select("text_key", stretches, *named(n_bytes="length(data)"))
         .groupBy("text_key", "n_bytes")
         .agg(*named(copies="count(*)", stretches="first(stretches)"))
@@ -91,20 +110,17 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_limit: in
 
     shared = _in_shared_buckets(anchored.where("bucket IS NOT NULL"), bucket_limit)
     wanted = shared.groupBy("text_key").agg(*named(wanted="collect_list(struct(bucket, start, lead, size, crowded))"))
-    sources = texts.dropDuplicates(["text_key"]).join(stage(wanted), "text_key")
-    cut_out = map_records(sources, partial(_cut_out, window=min_bytes), f"{_CONTEXTS}, crowded boolean")
-    with staged_briefly(cut_out, docs.sparkSession) as contexts:
-        sortable, identical = _split_crowded_buckets(contexts, min_bytes, bucket_limit)
-        buckets = sortable.repartition("bucket").sortWithinPartitions("bucket")
-        sort = partial(_sort_buckets, window=min_bytes)
-        found = map_records(buckets, sort, "text_key binary, start bigint, stop bigint")
-        spans = reduce(DataFrame.unionByName, [found, copied, periodic, *identical])
-        return stage(spans.groupBy("text_key").agg(*named(spans="collect_list(struct(start, stop))")))
+    sources = texts.dropDuplicates(["text_key"]).join(hold(wanted), "text_key")
+    contexts = hold(map_records(sources, partial(_cut_out, window=window), f"{_CONTEXTS}, crowded boolean"))
+    sortable, identical = _split_crowded_buckets(contexts, window, bucket_limit, hold)
+    buckets = sortable.repartition("bucket").sortWithinPartitions("bucket")
+    found = map_records(buckets, partial(_sort_buckets, window=window), "text_key binary, start bigint, stop bigint")
+    return [found, copied, periodic, *identical]
 
 
 def _anchor_width(window: int) -> int:
     """A power of two: long enough to be rare, and short enough to serve many windows."""
-    return max(width for width in (8, 16, 32, 64) if width == 8 or 4 * width <= window)
+    return max(width for width in (8, 16, 32, 64) if width == 8 or 3 * width <= window)
 
 
 def _anchors(block: bytes, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -157,7 +173,9 @@ def _cut_out(texts: Iterator[tuple], window: int) -> Iterator[tuple]:
             yield bucket, text_key, start, data[start : start + size], lead, width, crowded
 
 
-def _split_crowded_buckets(contexts: DataFrame, window: int, bucket_limit: int) -> tuple[DataFrame, list[DataFrame]]:
+def _split_crowded_buckets(
+    contexts: DataFrame, window: int, bucket_limit: int, hold: _Stager
+) -> tuple[DataFrame, list[DataFrame]]:
     """The stretches in buckets of bounded size, and the spans found on the way.
 
     Identical stretches repeat as a whole, and one of them goes on. Then every anchor grows by half of
@@ -168,10 +186,10 @@ def _split_crowded_buckets(contexts: DataFrame, window: int, bucket_limit: int)
     while not (crowded := contexts.where("crowded")).isEmpty():
         crowded = crowded.select("*", *named(digest="unhex(left(sha2(context, 256), 32))"))
         one = f"min(struct({', '.join(_CONTEXT_COLUMNS)}))"
-        kinds = stage(crowded.groupBy("digest").agg(*named(copies="count(*)", one=one)))
+        kinds = hold(crowded.groupBy("digest").agg(*named(copies="count(*)", one=one)))
         spans = crowded.selectExpr("digest", "text_key", "start", "start + length(context) AS stop")
-        identical.append(lookup(spans, kinds.where("copies > 1").select("digest"), "digest", "left_semi").drop("digest"))
-        contexts = stage(_in_shared_buckets(_with_longer_anchors(kinds.select("one.*"), window), bucket_limit))
+        identical.append(lookup(spans, kinds.where("copies > 1"), "digest", "left_semi").drop("digest"))
+        contexts = hold(_in_shared_buckets(_with_longer_anchors(kinds.select("one.*"), window), bucket_limit))
         sortable.append(contexts.where("NOT crowded"))
     return reduce(DataFrame.unionByName, sortable).select(*_CONTEXT_COLUMNS), identical
 
@@ -235,5 +253,11 @@ def _cut_bytes(data: bytes, spans: list[dict[str, int]] | None) -> tuple[list[tu
     return removed, b"".join(_between(data, removed))
 
 
-def _cut_text(data: bytes | None, spans: list[dict[str, int]] | None) -> str | None:
-    return spans and "".join(piece.decode(errors="ignore") for piece in _between(data, _merged(spans)))
+def _cut_text(data: bytes | None, spans: list[dict[str, int]] | None, min_bytes: int, min_words: float) -> str | None:
+    """What is left of a text; none if it loses nothing."""
+    removed = [
+        (start, stop)
+        for start, stop in _merged(spans)
+        if stop - start >= min_bytes or len(data[start:stop].split()) >= min_words
+    ]
+    return "".join(piece.decode(errors="ignore") for piece in _between(data, removed)) if removed else None

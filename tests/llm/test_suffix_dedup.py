@@ -73,6 +73,12 @@ def test_texts_stay_valid_and_other_columns_unchanged(spark):
     assert unordered(result) == unordered((*row, "own rest", "own row") for row in expected)
 
 
+def test_a_passage_of_enough_short_words_goes_too(spark):
+    wordy, brief = (" ".join(f"{letter}{n:02}" for n in range(words)) for letter, words in [("w", 52), ("brief", 45)])
+    rows = [(1, f"a{wordy}"), (2, f"b{wordy}"), (3, f"c{brief}"), (4, f"d{brief}")]
+    assert unordered(remove_repeats(table(spark, rows), min_words=51)) == [(1, "a"), (2, "b"), *rows[2:]]
+
+
 def test_job_matches_brute_force(spark, data_dir):
     rows = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("doc_id", "text").collect()
     expected = [
