@@ -77,7 +77,8 @@ def _turns(log: DataFrame) -> DataFrame:
     speaker = "CASE role WHEN 'system' THEN 1 WHEN 'user' THEN 2 WHEN 'assistant' THEN 3 ELSE 4 END"
     digest = "unhex(left(sha2(concat(length(role), ':', role, text), 256), 32))"
     place = f"struct(isnull(turn) AS unnumbered, turn, {speaker} AS speaker, {digest} AS digest)"
-    return filled.select(*named(conversation="struct(isnull(conv_id) AS unnamed, conv_id)", place=place), "role", "text")
+    conversation = "struct(isnull(conv_id) AS unnamed, conv_id)"
+    return filled.select(*named(conversation=conversation, place=place), "role", "text")
 
 
 def _with_prefix_hashes(turns: DataFrame) -> DataFrame:

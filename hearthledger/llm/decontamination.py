@@ -30,7 +30,7 @@ MIN_ITEM_WORDS = 4
 BLOCK_BYTES = 4_000_000
 
 # Kana and Han, which are written without spaces.
-_UNSPACED = "぀-ヿ㐀-鿿"
+_UNSPACED = "\u3040-\u30ff\u3400-\u9fff"
 _WORD = re.compile(f"[^\\W_{_UNSPACED}]+|[{_UNSPACED}]")
 _ROW_KEY = ["doc_id", "text_key"]
 

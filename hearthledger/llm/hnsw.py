@@ -84,7 +84,8 @@ class Graph:
             elif len(rows):
                 yield rows, nodes
                 pairs, columns = np.nonzero(~seen[rows[:, None], bottom[nodes]])
-                rows, nodes = np.divmod(np.unique(rows[pairs] * len(bottom) + bottom[nodes[pairs], columns]), len(bottom))
+                reached = np.unique(rows[pairs] * len(bottom) + bottom[nodes[pairs], columns])
+                rows, nodes = np.divmod(reached, len(bottom))
                 seen[rows, nodes] = True
                 close = pair_products(queries, rows, self.vectors, nodes) >= floor
                 frontier.append((rows[close], nodes[close]))
@@ -126,7 +127,8 @@ class Graph:
         nearest = np.zeros((len(batch), 1), np.int32)
         for layer in self._layers[::-1]:
             joining = batch[batch < len(layer)]
-            nearest, _ = self._search(layer, self.vectors[batch], nearest, BUILD_BEAM if len(joining) else _DESCENT_BEAM)
+            beam = BUILD_BEAM if len(joining) else _DESCENT_BEAM
+            nearest, _ = self._search(layer, self.vectors[batch], nearest, beam)
             if len(joining):
                 # The graph cannot lead to the nodes of the same batch yet, so they are compared directly.
                 among = self.vectors[joining] @ self.vectors[joining].T

@@ -85,7 +85,8 @@ def shard_manifest(spark: SparkSession, corpus_dir: str, shards: int = SHARDS) -
     """Every document's size, checksum, shard and slot.
 
     The ``law`` is ``rows``: the shards' counts are at most one apart. A shard therefore depends on the
-    other rows too, and ``grown_shard``, which only a key alone could foretell, is null.
+    other rows too, and ``grown_shard``, which only a key alone could foretell, is null. Documents are
+    placed by id, so even a very large group of equal texts is spread over all shards.
     """
     measures = named(size=f"length({TEXT_BYTES}) + {RECORD_OVERHEAD_BYTES}L", text_crc32=f"crc32({TEXT_BYTES})")
     placed = assign_shards(read_table(spark, corpus_dir, "documents").select("doc_id", *measures), shards)

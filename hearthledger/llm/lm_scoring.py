@@ -101,7 +101,8 @@ class _ChunkWriter:
             "words": np.fromiter(map(xxh3_64_intdigest, self._numbers), np.uint64),
             "tokens": np.concatenate(self._texts),
         }
-        heading = {"doc_ids": pa.array([self._doc_ids], pa.list_(id_type)), "in_target": [in_target], "size": [self.size]}
+        doc_ids = pa.array([self._doc_ids], pa.list_(id_type))
+        heading = {"doc_ids": doc_ids, "in_target": [in_target], "size": [self.size]}
         return pa.record_batch({**heading, **{name: [pack(values)] for name, values in arrays.items()}})
 
 
@@ -176,7 +177,9 @@ def _losses(
     return pa.table({**heading, **losses})
 
 
-def _with_corpus_totals(chunks: DataFrame, counts_of: Callable, shards: int, finish: Callable, schema: str) -> DataFrame:
+def _with_corpus_totals(
+    chunks: DataFrame, counts_of: Callable, shards: int, finish: Callable, schema: str
+) -> DataFrame:
     """Total the n-grams that ``counts_of`` finds in each chunk, and stage what ``finish`` makes of them.
 
     ``finish`` gets a chunk and a function from those same n-grams to their target and background totals.

@@ -117,7 +117,8 @@ def ngram_features(text: bytes, bits: int) -> np.ndarray:
     shapes = shapes[1:][shapes[1:] != shapes[:-1]]
     echoes = (words[1:] == words[:-1]).view(np.uint8)
     grams = [words, scramble(words[:-1]) + words[1:]]
-    for view, (symbols, length) in enumerate([(shapes, 2), (shapes, 4), (echoes, 2), (echoes, 4), (echoes, 8)], start=1):
+    views = [(shapes, 2), (shapes, 4), (echoes, 2), (echoes, 4), (echoes, 8)]
+    for view, (symbols, length) in enumerate(views, start=1):
         runs = np.ndarray(max(len(symbols) - length + 1, 0), f"<u{length}", symbols, strides=(1,))
         grams.append(scramble(_distinct(runs.astype(f"u{max(length, 4)}")).astype(np.uint64)) + np.uint64(view))
     return _distinct((scramble(np.concatenate(grams)) >> np.uint64(64 - bits)).astype(np.int32))

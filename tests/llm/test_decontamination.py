@@ -38,7 +38,8 @@ def test_leaks_match_brute_force(spark, block_bytes):
         for _ in range(dice.randrange(len(words) // 3 + 2)):
             place = dice.randrange(len(words))
             words[place : place + dice.randrange(2)] = dice.choices("abxy", k=dice.randrange(2))
-        docs.append(dice.choices("abcdef", k=dice.choice([0, 15])) + words + dice.choices("abcdef", k=dice.choice([0, 15])))
+        before, after = (dice.choices("abcdef", k=dice.choice([0, 15])) for _ in range(2))
+        docs.append(before + words + after)
     distances = [(d, i, *by_edit_table(item, doc)) for d, doc in enumerate(docs) for i, item in enumerate(items)]
 
     corpus = table(spark, list(enumerate(map(" ".join, docs))))
@@ -52,7 +53,8 @@ def odd(spark):
     clean = [(1, None), (2, ""), (3, "Which of the seven dwarfs"), (None, "the gate"), (7, "clean"), (7, "clean")]
     reworded = "So: WHICH of the seven green\nlanterns, hangs above northern gate"
     at_a_block_edge = "word " * (2**20 // 5 - 4) + f"{QUESTION} {prose(Random(3), 100)}"
-    leaking = [(3, reworded), (None, QUESTION), (5, QUESTION), (5, QUESTION), (6, at_a_block_edge), (8, "问七盏红灯挂在北门上吗")]
+    leaking = [(3, reworded), (None, QUESTION), (5, QUESTION), (5, QUESTION), (6, at_a_block_edge)]
+    leaking.append((8, "问七盏红灯挂在北门上吗"))
     docs = with_clashing(table(spark, clean + leaking), "text_key", "row", "leaks", "item_id")
     return docs, with_clashing(table(spark, items, ITEMS), "doc_id"), clean, leaking
 

@@ -56,8 +56,8 @@ def test_the_beam_widens_until_the_audit_passes(vectors):
 
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
-    alone = [*((100 + n, vector, 1) for n, vector in enumerate(unusable * 2)), (20, [1.0, 0.0], None)]
-    alone += [(21, [1.0, 0.0], None), (22, [1.0, 0.0], 2), (23, [1.0, 0.0, 0.0], 1), (24, [-1.0, 0.0], 1), (25, [2.0], 1)]
+    alone = [*((100 + n, vector, 1) for n, vector in enumerate(unusable * 2)), (20, [1.0, 0.0], None), (25, [2.0], 1)]
+    alone += [(21, [1.0, 0.0], None), (22, [1.0, 0.0], 2), (23, [1.0, 0.0, 0.0], 1), (24, [-1.0, 0.0], 1)]
     linked = [(3, [1.0, 0.0], 1), (3, [1.0, 0.0], 1), (2, [3e38, 1e37], 1), (None, [1e-40, 0.0], 1)]
     rows = with_clashing(table(spark, alone + linked, EMBEDDINGS), "node", "vector_key", "n_links", "kept")
     expected = [*((row[0], 0, row[0], True) for row in alone), *((row[0], 3, 2, row[0] == 2) for row in linked)]

@@ -28,8 +28,9 @@ def losses_by_brute_force(rows, prior):
             words = Counter(word for other in others for word in other)
             pairs = Counter(pair for other in others for pair in pairwise([other[-1], *other]))
             everything = words.total() + scale * (in_target.total() // 2 + 2)
+            weight = scale * prior
             chances = [
-                (pairs[before, word] + scale * prior * (words[word] + scale) / everything) / (words[before] + scale * prior)
+                (pairs[before, word] + weight * (words[word] + scale) / everything) / (words[before] + weight)
                 for before, word in pairwise([text[-1], *text])
             ]
             losses.append(-sum(map(math.log2, chances)) / len(text))

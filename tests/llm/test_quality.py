@@ -38,7 +38,8 @@ def test_coordinate_descent_reaches_the_least_hinge_loss():
     def objective(weights):
         return (weights**2).sum(axis=-1) / 2 + 0.1 * np.maximum(1 - signs * (weights @ points.T), 0).sum(axis=-1)
 
-    fitted = dual_coordinate_descent([(np.arange(2), *example) for example in zip(points, signs.tolist())], 2, 0.1, 1e-6)
+    dense = [(np.arange(2), point, sign) for point, sign in zip(points, signs.tolist())]
+    fitted = dual_coordinate_descent(dense, 2, cost=0.1, tolerance=1e-6)
     grid = np.stack(np.meshgrid(*[np.linspace(-2, 2, 401)] * 2), axis=-1)
     assert objective(fitted) <= objective(grid).min() + 1e-3
 

@@ -6,7 +6,13 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from hearthledger.llm.jobs import near_duplicate_documents
-from hearthledger.llm.simhash import cell_masks, connecting_links, drop_near_duplicates, fingerprint, near_duplicate_groups
+from hearthledger.llm.simhash import (
+    cell_masks,
+    connecting_links,
+    drop_near_duplicates,
+    fingerprint,
+    near_duplicate_groups,
+)
 from tests.llm.corpus import prose, smallest_reachable, table, unordered, with_clashing
 
 
