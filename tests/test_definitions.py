@@ -25,6 +25,7 @@ CHECKED_OTHERWISE = {
     "portfolio_allocation",
     "replacement_impact",
     "revenue_forecast",
+    "reversed_gifts",
     "update_gift_table",
     "upgrade_propensity_model",
     "warehouse_catalog",
