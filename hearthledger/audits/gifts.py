@@ -130,9 +130,8 @@ def programme_keying_audit(spark: SparkSession, source_dir: str, settings: Setti
         .agg(*named(line_count="count(*)", amount=total("designation_amt"), latest_session_no="max(session_no)"))
     )
     accounts = model.sources["account_master"].where(filled("av_inst_type"))
-    funds = accounts.groupBy("designation").agg(
-        *named(categories=f"collect_set({category('av_inst_type')})", underwriting=f"any(av_inst_type = {underwriting})")
-    )
+    categories = named(categories=f"collect_set({category('av_inst_type')})")
+    funds = accounts.groupBy("designation").agg(*categories, *named(underwriting=f"any(av_inst_type = {underwriting})"))
     other_category = f"NOT array_contains(categories, {category('designation_type')})"
     other_status = f"underwriting != (designation_type = {underwriting})"
     mismatch = f"if({other_category}, if({other_status}, 'both', 'category'), if({other_status}, 'underwriting', NULL))"

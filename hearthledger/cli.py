@@ -34,7 +34,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--sources", default=".", help="folder of the source extracts")
     run.add_argument(
-        "--source", action="append", default=[], metavar="SOURCE=TABLE", help="read a source from a named or landed table"
+        "--source", action="append", default=[], metavar="SOURCE=TABLE", help="take a source from a named table"
     )
     run.add_argument("--publish-as", default="", metavar="PREFIX", help="schema or prefix of the tables' names: dw.")
     run.add_argument("--as-of", required=True, type=date.fromisoformat, help="the day the extracts were taken")

@@ -54,14 +54,15 @@ def earliest_of(candidates: DataFrame) -> DataFrame:
     return first_per_group(candidates, ["household_id"], order)
 
 
-def in_sequence(gifts: DataFrame, gifts_per_task: int = GIFTS_PER_TASK) -> DataFrame:
+def in_sequence(gifts: DataFrame, gifts_per_task: int = GIFTS_PER_TASK, stored: bool = False) -> DataFrame:
     """Add ``gift_seq``, ``lifetime_amount``, ``days_since_previous`` and ``previous_source``.
 
     An ordinary household takes one window. One with very many gifts, such as a fund that does not
-    name its donors, is cut into ranges that are worked on side by side.
+    name its donors, is cut into ranges that are worked on side by side. The gifts are read several
+    times, so they are staged first unless they come from a ``stored`` table.
     """
     columns = ["session_no", "gift_no", "donor_id", "household_id", "gift_dt", "fiscal_year", "amount", "gift_source"]
-    gifts = stage(gifts.select(*columns))
+    gifts = gifts.select(*columns) if stored else stage(gifts.select(*columns))
     large = gifts.groupBy("household_id").agg(*named(_gifts="count(*)")).where(f"_gifts > {gifts_per_task}")
     blocked = gifts.select("*", *named(_range="int(NULL)"))
     if not large.isEmpty():

@@ -50,7 +50,8 @@ def _offers(experience: DataFrame, cutoffs: DataFrame, block_size: int) -> DataF
     """
     local = experience.where("territory IS NOT NULL").join(cutoffs, "staff_id")
     anyone = cutoffs.select("*", *named(territory="NULL", experience="0L"))
-    better = "PARTITION BY territory ORDER BY experience DESC, staff_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    preference = "PARTITION BY territory ORDER BY experience DESC, staff_id"
+    better = f"{preference} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     listed = local.unionByName(anyone).select("*", *named(opens=f"coalesce(max(cutoff) OVER ({better}), 0) + 1"))
     return listed.where("opens <= cutoff").selectExpr(
         "territory",

@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthledger.functions.expressions import literal, named
+from hearthledger.functions.expressions import named
 from hearthledger.plans.giving_model import TABLES
 from hearthledger.plans.nightly import nightly_refresh
 from hearthledger.settings import DEFAULTS, Settings
@@ -44,10 +44,10 @@ def _describe(table_name: str, table: DataFrame) -> DataFrame:
     numbered = [(number, *column) for number, column in enumerate(table.dtypes, start=1)]
     cells = ", ".join(f"{number}, string({name})" for number, name, _ in numbered)
     values = table.selectExpr(f"stack({len(numbered)}, {cells}) AS (column_no, value)").groupBy("column_no", "value")
-    counts = {"row_count": "sum(n)", "null_count": "sum(n) FILTER (WHERE value IS NULL)", "distinct_count": "count(value)"}
+    counts = {"row_count": "sum(n)", "null_count": "sum(nvl2(value, 0, n))", "distinct_count": "count(value)"}
     counted = values.agg(*named(n="count(*)")).groupBy("column_no").agg(*named(**counts))
 
-    declared = ", ".join(f"({', '.join(map(literal, (table_name, name, number, kind)))})" for number, name, kind in numbered)
+    declared = ", ".join(f"('{table_name}', '{name}', {number}, '{kind}')" for number, name, kind in numbered)
     columns = table.sparkSession.sql(f"VALUES {declared} AS (table_name, column_name, column_no, data_type)")
     zero_if_empty = named(**{name: f"coalesce({name}, 0)" for name in counts})
     return columns.join(counted, "column_no", "left").select(*columns.columns, *zero_if_empty)

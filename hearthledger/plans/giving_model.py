@@ -188,6 +188,11 @@ class GivingModel:
         """The received gifts with their ``gift_source``."""
         return history.received_gifts(self.counted_gifts_with_source, self.settings)
 
+    @cached_property
+    def sequenced_gifts(self) -> DataFrame:
+        """The sourced gifts with their place in their household's history. This runs a job."""
+        return history.in_sequence(self.sourced_gifts, stored=self.has_stored(COUNTED_GIFT_TABLE))
+
     @cached_property
     def first_gifts(self) -> DataFrame:
         return history.first_gifts(self.counted_gifts)

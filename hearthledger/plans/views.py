@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthledger.functions.expressions import named
 from hearthledger.functions.levels import giving_level
 from hearthledger.model.anchors import daily_anchors
-from hearthledger.model.history import in_sequence, yearly_totals
+from hearthledger.model.history import yearly_totals
 from hearthledger.model.households import PROGRAMME_AMOUNTS
 from hearthledger.model.lifecycle import giving_flags
 from hearthledger.model.people import HOUSEHOLD_ATTRIBUTES
@@ -89,7 +89,7 @@ def household_first_gift(spark: SparkSession, source_dir: str, settings: Setting
 
 def household_gifts(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every household's gifts in sequence, with the gap to the one before and the total so far."""
-    return in_sequence(GivingModel.open(spark, source_dir, settings).sourced_gifts).drop("previous_source")
+    return GivingModel.open(spark, source_dir, settings).sequenced_gifts.drop("previous_source")
 
 
 def household_fiscal_totals(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthledger.functions.expressions import named, ratio, total
 from hearthledger.functions.text import filled
-from hearthledger.model.history import in_sequence
 from hearthledger.model.lifecycle import UNCLASSIFIED
 from hearthledger.operators.joins import lookup
 from hearthledger.plans.giving_model import GivingModel
 from hearthledger.settings import DEFAULTS, Settings
+from hearthledger.sources.scratch import stage
 
 APPEAL_DIMENSIONS = ("gift_source", "motivation_cd", "designation")
 
@@ -70,13 +70,13 @@ def channel_journeys(spark: SparkSession, source_dir: str, settings: Settings =
     A first gift is a move from no channel. Spark's exact median keeps one counter per distinct gap in
     days, so its size is bounded by the calendar however common a move is.
     """
-    gifts = in_sequence(GivingModel.open(spark, source_dir, settings).sourced_gifts)
-    moves = gifts.groupBy(*named(from_source="previous_source", to_source="gift_source")).agg(
-        *named(
-            moves="count(*)",
-            households="count(DISTINCT household_id)",
-            amount=total("amount"),
-            median_days="median(days_since_previous)",
-        )
+    gifts = GivingModel.open(spark, source_dir, settings).sequenced_gifts
+    measures = named(
+        moves="count(*)",
+        households="count(DISTINCT household_id)",
+        amount=total("amount"),
+        median_days="median(days_since_previous)",
     )
-    return moves.select("*", *named(share=ratio("moves", "sum(moves) OVER (PARTITION BY from_source)")))
+    moves = stage(gifts.groupBy(*named(from_source="previous_source", to_source="gift_source")).agg(*measures))
+    departures = moves.groupBy("from_source").agg(*named(departures="sum(moves)"))
+    return lookup(moves, departures, "from_source").select(*moves.columns, *named(share=ratio("moves", "departures")))

@@ -33,14 +33,15 @@ def name_sources(spark, folder: str, prefix: str) -> dict[str, str]:
 def test_names_show_the_rows_of_the_latest_run(spark, empty_dir, messy_dir, stored, schema):
     for number, folder in enumerate([empty_dir, messy_dir]):
         names = name_sources(spark, folder, f"{schema}.delivery{number}_")
-        described = warehouse_catalog(spark, "no folder", replace(stored, source_tables=names, catalog_prefix=f"{schema}."))
+        settings = replace(stored, source_tables=names, catalog_prefix=f"{schema}.")
+        described = warehouse_catalog(spark, "no folder", settings)
         for name in TABLES:
             assert_matches_definition(spark.newSession().table(f"{schema}.{name}"), name, folder)
 
     expected = []
     for name in TABLES:
-        columns = zip(*plain_sql(messy_dir, f"FROM {name}").fetchall())
-        for number, ((column, kind), values) in enumerate(zip(spark.table(f"{schema}.{name}").dtypes, columns), start=1):
+        columns = zip(spark.table(f"{schema}.{name}").dtypes, zip(*plain_sql(messy_dir, f"FROM {name}").fetchall()))
+        for number, ((column, kind), values) in enumerate(columns, start=1):
             expected.append((name, column, number, kind, len(values), values.count(None), len(set(values) - {None})))
     assert rows_of(described) == sorted(expected)
 

@@ -177,6 +177,6 @@ def test_candidates_stay_open_without_representatives(spark, office, tmp_path):
 @pytest.mark.parametrize("job", [household_link_groups, designation_affinity, designation_recommendations])
 def test_graph_and_basket_work_is_spread_over_all_cores(spark, sample_dir, written_plans, job):
     job(spark, sample_dir).write.format("noop").mode("overwrite").save()
-    first_with_python = next(plan for plan in written_plans if "InPandas" in plan)
-    tasks = re.search(r"InPandas.*?partitioning\((?:[^)]*, )?(\d+)\), REPARTITION_BY_NUM", first_with_python, re.S | re.I)
+    python_plan = next(plan for plan in written_plans if "InPandas" in plan)
+    tasks = re.search(r"InPandas.*?partitioning\((?:[^)]*, )?(\d+)\), REPARTITION_BY_NUM", python_plan, re.S | re.I)
     assert int(tasks[1]) >= spark.sparkContext.defaultParallelism
