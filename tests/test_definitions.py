@@ -1,14 +1,12 @@
 """Every job's plans, and its result against its SQL statement where it has one."""
 
-import re
-
 import pytest
 
 from hearthledger.definitions import defined_names
 from hearthledger.jobs import all_jobs
 from hearthledger.plans.giving_model import TABLES
 from hearthledger.sources.scratch import stage
-from tests.compare import assert_matches_definition, plan_of
+from tests.compare import UNSCALABLE_NODES, assert_matches_definition, plan_of
 
 DEFINED_JOBS = [name for name in all_jobs() if name in defined_names()]
 
@@ -31,9 +29,6 @@ CHECKED_OTHERWISE = {
     "warehouse_catalog",
 }
 
-# Plan nodes that pair every row with every other, call Python once per row, or hand it all rows as one group.
-UNSCALABLE_NODES = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|GroupsIn(?:Pandas|Arrow) \[\]")
-
 
 def test_plan_check_sees_work_before_a_stage(spark, written_plans):
     numbers = spark.range(2)
