@@ -88,6 +88,7 @@ def fit_quality_model(
     neither the order nor the partitioning of the rows.
 
     :param cost: the weight of the hinge loss against that of the regulariser.
+    :param ngrams_per_lot: about so many n-grams of examples are the most that one task fits at a time.
     """
     features = per_document(partial(_packed_features, bits=feature_bits), "struct<size: int, gaps: binary>", TEXT_BYTES)
     votes = (
