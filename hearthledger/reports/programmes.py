@@ -76,7 +76,7 @@ def partner_enrolment_flow(spark: SparkSession, source_dir: str, settings: Setti
         return f"12 * (year({day}) - {origin.year}) + month({day}) - {origin.month}"
 
     # Month -1 stands for all earlier ones, so that those enrolled before the first do not join in it.
-    bounds = named(joins=f"greatest({month_of('start_dt')}, -1)", leaves=f"least({month_of('end_dt')}, {months})")
+    bounds = named(joins=f"greatest({month_of('start_dt')}, -1)", leaves=f"least({month_of('end_dt + 1')}, {months})")
     codes = model.sources["crm_person_codes"].where("code_set = 'INVOLVEMENT'")
     terms = codes.where(one_of("code", PARTNER_CODES.values())).select("emplid", "code", *bounds)
     members = model.people.where("household_id IS NOT NULL").select("emplid", "household_id")

@@ -38,7 +38,7 @@ def test_a_household_stays_enrolled_while_its_members_take_turns(spark, office,
     office.person("A")
     office.person("B")
     office.marry("A", "B")
-    for emplid, start, end in [("A", None, "1996-02-10"), ("B", "1996-02-29", "1996-03-30"), ("B", "1996-04-30", None)]:
+    for emplid, start, end in [("A", None, "1996-01-31"), ("B", "1996-02-29", "1996-03-30"), ("B", "1996-04-30", None)]:
         office.add("crm_person_codes", emplid=emplid, code_set="INVOLVEMENT", code="MPP", start_dt=start, end_dt=end)
     for day in ("1996-02-01", "1996-02-20", "1996-03-01"):
         office.gift("A", day)
