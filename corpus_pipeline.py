@@ -23,8 +23,7 @@ from hearthledger.sources.scratch import stage
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the labelled documents and drop those that the classifier rejects.
 
-    A null text is judged like an empty one, and repeated rows share their fate. Without any label
-    every text scores one half, and none is accepted.
+    A null text is judged like an empty one, and repeated rows share their fate. Without labels, all stay.
     """
     docs = on_all_cores(docs)
     return keep_good(docs, fit_quality_model(with_labels(docs, training_labels(spark, sf_dir), "inner")))

@@ -45,13 +45,14 @@ _SHAPES = bytes.maketrans(
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Per feature its log-count ratio and weight, and the line from margins to log odds."""
+    """Per feature its log-count ratio and weight, the line from margins to log odds, and the examples fitted."""
 
     ratios: np.ndarray
     weights: np.ndarray
     bias: float
     slope: float = 0.0
     intercept: float = 0.0
+    examples: int = 0
 
     def margin(self, features: np.ndarray) -> float:
         return float(self.weights[features] @ _scaled(self.ratios, features)) + self.bias
@@ -70,8 +71,11 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, model: QualityModel, accept_from: float = ACCEPT_FROM) -> DataFrame:
-    """The rows of ``docs`` that score at least ``accept_from``, with all their columns unchanged."""
-    return docs.where(_score(model) >= accept_from)
+    """The rows of ``docs`` that score at least ``accept_from``, with all their columns unchanged.
+
+    A model that was fitted to no example rejects nothing.
+    """
+    return docs.where(_score(model) >= accept_from) if model.examples else docs
 
 
 def _score(model: QualityModel) -> Column:
@@ -103,7 +107,7 @@ def fit_quality_model(
         bad, good, ngrams = fitted.selectExpr("count_if(label = 0)", "count_if(label = 1)", "sum(size + 1)").first()
         ratios = _log_count_ratios(_document_counts(fitted, 1 << feature_bits), bad, good)
         model = _averaged_fit(fitted, ratios, cost, math.ceil((ngrams or 1) / ngrams_per_lot))
-        return _calibrated(model, set_aside)
+        return _calibrated(replace(model, examples=bad + good), set_aside)
 
 
 def ngram_features(text: bytes, bits: int) -> np.ndarray:

@@ -43,8 +43,9 @@ def assign_shards(
     spark = rows.sparkSession
     ring = _ring(spark, shards, virtual_nodes)
     hashed = rows.select(F.xxhash64(key).alias("position"), *named(row="struct(*)"))
-    # Only identical rows are told apart by the last number, so it does not matter which gets which.
-    hashed = hashed.select("*", *named(content="xxhash64(string(row))", copy="monotonically_increasing_id()"))
+    hashed = hashed.select("*", *named(content="xxhash64(string(row))"))
+    # The number tells identical rows apart. After the sort, a retried task gives out the same numbers.
+    hashed = hashed.sortWithinPartitions("content").select("*", *named(copy="monotonically_increasing_id()"))
     order = ["position", "content", "copy"]
     on_ring = in_ranges(_with_arcs(hashed, ring, shards * virtual_nodes), ["arc", *order])
 

@@ -30,7 +30,7 @@ TILE_SIZE = 2_048
 CELL_SIZE = 16_384
 
 _SEED = 42
-_MOST_MASK_BITS = 32
+_MOST_AGREEING_BLOCKS = 4
 # So many rows of a tile are compared at a time that the differences stay in the processor's cache.
 _STRIP_ROWS = 32
 # Tells rows apart and orders them by id, null ids last.
@@ -83,8 +83,8 @@ def _shingles(text: bytes, length: int) -> Iterator[Iterable[bytes]]:
 def _grouped(
     docs: DataFrame, shingle_words: int, radius: int, tile_size: int, cell_size: int
 ) -> tuple[DataFrame, DataFrame]:
-    if shingle_words < 1 or not 0 <= radius <= 16:
-        raise ValueError("shingle_words must be positive and radius between 0 and 16")
+    if shingle_words < 1 or not 0 <= radius <= 64:
+        raise ValueError("shingle_words must be positive and radius between 0 and 64")
     node = per_document(partial(fingerprint, shingle_words=shingle_words), "bigint", TEXT_BYTES).alias("node")
     prints = stage(docs.select(node, *named(member=_MEMBER)))
     nodes = stage(prints.groupBy("node").agg(*named(member="min(member)")))
@@ -95,13 +95,16 @@ def cell_masks(fingerprints: int, radius: int, cell_size: int) -> list[int]:
     """Masks that cut so many fingerprints into cells of about ``cell_size``, and part no close pair.
 
     Of ``radius + k`` disjoint blocks of bits, a close pair agrees in at least ``k``. Each choice of ``k``
-    blocks is a mask, with ``k`` as small as the 64 bits allow.
+    blocks is a mask. More blocks give smaller cells but more masks, so ``k`` is chosen by the comparisons
+    that a fingerprint would cost. For few fingerprints or a wide radius it is zero: one cell for all.
     """
-    bits = min(math.ceil(math.log2(max(fingerprints / cell_size, 1))), _MOST_MASK_BITS)
-    agreeing = next(k for k in count(1) if math.ceil(bits / k) * (radius + k) < 64)
-    width = math.ceil(bits / agreeing)
+    bits = math.ceil(math.log2(max(fingerprints / cell_size, 1)))
+    widths = [0, *(min(math.ceil(bits / k), 63 // (radius + k)) for k in range(1, _MOST_AGREEING_BLOCKS + 1))]
+    costs = [math.comb(radius + k, k) * (cell_size + (fingerprints >> k * width)) for k, width in enumerate(widths)]
+    agreeing = costs.index(min(costs))
+    width = widths[agreeing]
     blocks = [((1 << width) - 1) << (width * block) for block in range(radius + agreeing)]
-    return sorted({sum(chosen) for chosen in combinations(blocks, agreeing)})
+    return [sum(chosen) for chosen in combinations(blocks, agreeing)]
 
 
 def connecting_links(nodes: DataFrame, radius: int, tile_size: int, cell_size: int) -> DataFrame:

@@ -74,6 +74,7 @@ def test_the_end_of_a_long_text_counts(model):
 def test_without_examples_or_with_one_class(spark):
     untaught = fit_quality_model(table(spark, [], LABELLED))
     assert untaught.probability(b"anything") == 0.5 and score_quality(table(spark, []), untaught).isEmpty()
+    assert keep_good(table(spark, [(1, "anything")]), untaught).count() == 1
     assert fit_quality_model(table(spark, examples(6, 40), LABELLED).where("label = 1")).probability(b"ka lo") > 0.7
 
 
