@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthledger.llm.bpe import decode_tokens, encode_texts
+from hearthledger.llm.bpe import encode_and_verify
 from hearthledger.llm.decontamination import drop_contaminated
 from hearthledger.llm.quality import fit_quality_model, keep_good
 from hearthledger.llm.simhash import drop_near_duplicates
@@ -59,11 +59,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and ``lossless``: whether the ids decode to the text again.
 
-    Every row stays, and a null text has no tokens. Columns of these names or ``decoded`` give way.
+    Every row stays, and a null text has no tokens. Columns of these names give way.
     """
-    decoded = decode_tokens(encode_texts(on_all_cores(docs)))
-    checks = {"n_tokens": F.expr("bigint(size(token_ids))"), "lossless": F.expr("decoded = coalesce(text, '')")}
-    return decoded.withColumns(checks).drop("decoded")
+    return encode_and_verify(on_all_cores(docs)).withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 
 STAGES = [

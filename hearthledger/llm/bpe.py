@@ -51,6 +51,23 @@ def encode_texts(docs: DataFrame, tokenizer_file: str | None = None, packed: boo
     return docs.withColumn("token_ids", token_ids)
 
 
+def encode_and_verify(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """Like ``encode_texts``, and add ``lossless``: whether the ids decode to the very bytes of the text.
+
+    Both directions share one Python worker, and the decoded text never leaves it.
+    """
+    vocabulary = load_vocabulary(tokenizer_file)
+    encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
+
+    def there_and_back(text: bytes) -> tuple[np.ndarray, bool]:
+        tokens = encoder.encode(text)
+        return np.frombuffer(tokens, "<i4"), decoder.decode(tokens).encode() == text
+
+    both = per_document(there_and_back, "struct<ids: array<int>, lossless: boolean>", TEXT_BYTES)
+    encoded = docs.withColumn("token_ids", both)
+    return encoded.withColumns({"token_ids": encoded["token_ids.ids"], "lossless": encoded["token_ids.lossless"]})
+
+
 def count_tokens(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Add ``n_tokens``, the length that ``encode_texts`` would give, without sending the ids back."""
     encode = Encoder(load_vocabulary(tokenizer_file)).encode

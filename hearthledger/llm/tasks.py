@@ -8,7 +8,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
@@ -18,11 +18,22 @@ TEXT_BYTES = "coalesce(binary(text), X'')"
 # 128 bits that stand for a text in shuffles.
 TEXT_KEY = f"unhex(left(sha2({TEXT_BYTES}, 256), 32))"
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROWS_AT_ONCE = 256
 _BLOCK_BYTES = 1 << 20
 _SPACE = re.compile(rb"\s")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send Python a few megabytes at a time, unless the session has its own limit.
+
+    Both sides keep buffers of several times a batch, and idle workers hold on to theirs. With Spark's
+    default of 64 MB, that outgrows the memory that an executor has beside its heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+
+
 def _values(column: pa.Array) -> list:
     if pa.types.is_list(column.type) and pa.types.is_primitive(column.type.value_type):
         return [item.values.to_numpy(zero_copy_only=False) if item.is_valid else None for item in column]
@@ -44,6 +55,7 @@ def records(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 
 def per_document(function: Callable, result_type: str, *arguments: str) -> Column:
     """A column of ``function`` over the SQL expressions ``arguments``, exchanged in Arrow batches."""
+    use_small_batches(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -59,6 +71,7 @@ def per_document(function: Callable, result_type: str, *arguments: str) -> Colum
 
 def map_records(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
     """Stream each partition through ``function``, which takes its rows and yields any number of small rows."""
+    use_small_batches(rows.sparkSession)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

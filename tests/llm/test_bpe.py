@@ -8,7 +8,15 @@ from random import Random
 import numpy as np
 import pytest
 
-from hearthledger.llm.bpe import Decoder, Encoder, decode_tokens, encode_texts, load_vocabulary, sufficient_lookahead
+from hearthledger.llm.bpe import (
+    Decoder,
+    Encoder,
+    decode_tokens,
+    encode_and_verify,
+    encode_texts,
+    load_vocabulary,
+    sufficient_lookahead,
+)
 from hearthledger.llm.jobs import token_digests
 from tests.llm.corpus import prose, table, unordered, with_clashing
 
@@ -105,6 +113,12 @@ def test_empty_tables_null_ids_and_invalid_bytes(spark):
     assert decode_tokens(encode_texts(spark.sql("SELECT string(X'61FF') AS text"))).first().decoded == "a�"
 
 
+def test_only_invalid_bytes_fail_verification(spark):
+    texts = spark.sql("VALUES (1, 'a'), (2, NULL), (3, string(X'61FF')) AS (doc_id, text)")
+    assert unordered(encode_and_verify(texts).select("doc_id", "lossless")) == [(1, True), (2, True), (3, False)]
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "4m"
+
+
 def test_job_digests(spark, data_dir, library_tokenizer):
     expected = []
     for row in spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").collect():
