@@ -36,18 +36,26 @@ WITH turns AS (
         sha256(length(role) || ':' || role || text)
     ) AS turns
     FROM turns GROUP BY conv_id
-)
-SELECT min(conv_id) AS conv_id, len(turns) AS n_turns, count(*) AS n_copies,
-    array_to_string([
+), maximal AS (
+    SELECT min(conv_id) AS conv_id, count(*) AS n_copies, turns, [
         '<|im_start|>' || replace(turn[1] || chr(10) || turn[2], '<|im_', '< |im_') || '<|im_end|>' || chr(10)
         FOR turn IN turns
-    ], '') AS text
-FROM logged AS shorter
-WHERE NOT EXISTS (
-    SELECT 1 FROM logged AS longer
-    WHERE len(longer.turns) > len(shorter.turns) AND longer.turns[:len(shorter.turns)] = shorter.turns
+    ] AS lines
+    FROM logged AS shorter
+    WHERE NOT EXISTS (
+        SELECT 1 FROM logged AS longer
+        WHERE len(longer.turns) > len(shorter.turns) AND longer.turns[:len(shorter.turns)] = shorter.turns
+    )
+    GROUP BY turns
 )
-GROUP BY turns
+SELECT conv_id, 0::BIGINT AS part, len(turns) AS n_turns, n_copies, array_to_string(lines, '') AS text, [
+    {
+        'start': length(array_to_string(lines[:n], '')) - length(lines[n]) + length('<|im_start|>assistant') + 1,
+        'stop': length(array_to_string(lines[:n], '')) - 1
+    }
+    FOR n IN generate_series(1, len(turns)) IF turns[n][1] = 'assistant'
+] AS assistant_spans
+FROM maximal
 """
 
 
@@ -61,7 +69,8 @@ def render_conversations(log: DataFrame, turns_per_part: int = TURNS_PER_PART) -
     Of equal conversations the lowest id stays; turn numbers only give the order. A repeated row counts
     once. Different rows with one number all stay: system, user, assistant, others, then by digest. Null
     numbers come last, a null role is ``unknown``, a null text is empty, and the rows without an id are
-    one conversation. Marks in the log are defused. Extra columns are ignored.
+    one conversation. Marks in the log are defused. No text is shortened, an empty log gives an empty
+    result, and extra columns are ignored.
     """
     if turns_per_part < 1:
         raise ValueError("turns_per_part must be positive")

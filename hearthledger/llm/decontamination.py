@@ -46,7 +46,8 @@ def find_leaks(
 
     ``edits`` is the fewest words to insert, delete or replace, and ``end_word`` the number of words up
     to the end of the first such occurrence. Null and empty texts hold nothing. Null ids are ids like
-    any other, and items that share an id count as wordings of one item.
+    any other, and items that share an id count as wordings of one item. Long texts and items are
+    searched in full, an empty table on either side gives no rows, and extra columns are ignored.
 
     :param words_per_edit: an item's budget is one edit for every so many of its words.
     :param min_item_words: shorter items, null and empty ones included, are no evidence of a leak.

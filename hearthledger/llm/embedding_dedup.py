@@ -47,7 +47,7 @@ def near_duplicate_vectors(
     ``threshold``. ``n_links`` counts the rows linked directly, and a component is named by the smallest
     id that links reach, whose row is kept. Null labels and vectors that are null, empty or zero or hold
     a null or non-finite number link with nothing. Repeated rows link with each other. A null id names
-    a component only if it has no other. Extra columns are ignored.
+    a component only if it has no other. An empty table gives an empty result. Extra columns are ignored.
 
     :param recall: what each audit must reach. A pair is sought from both ends, so fewer are missed.
     """

@@ -28,7 +28,7 @@ from xxhash import xxh3_64_intdigest
 
 from hearthledger.functions.expressions import named
 from hearthledger.llm.packing import pack, unpack
-from hearthledger.llm.tasks import TEXT_BYTES, cut_at_spaces, records, scramble
+from hearthledger.llm.tasks import TEXT_BYTES, cut_at_spaces, records, scramble, use_small_batches
 from hearthledger.sources.scratch import stage, staged_briefly
 
 TOKENS_PER_CHUNK = 750_000
@@ -53,13 +53,15 @@ def cross_entropy_difference(
 
     The end of a text is a token too, so null and empty texts have one and a finite score. Repeated
     rows are counted and scored as often as they occur, and ids are only carried along. Without any
-    target, all words are unknown. Extra columns are ignored.
+    target, all words are unknown. Long texts count in full, an empty table gives an empty result, and
+    extra columns are ignored.
 
     :param min_count: how often the target must have a word for it to be in the vocabulary.
     :param prior: the weight of the unigrams after a word, in occurrences of that word in the target.
     """
     if min_count < 1 or prior <= 0 or tokens_per_chunk < 1:
         raise ValueError("min_count, prior and tokens_per_chunk must be positive")
+    use_small_batches(docs.sparkSession)
     id_type = dict(docs.dtypes)["doc_id"]
     texts = docs.select("doc_id", *named(in_target=f"coalesce({in_target}, false)", data=TEXT_BYTES))
     tokenised = texts.mapInArrow(

@@ -65,7 +65,8 @@ class QualityModel:
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the chance from 0 to 1 that the whole ``text`` is good, in place of any such column.
 
-    Nothing but the text enters the score. A null text scores like an empty one. Every row stays.
+    Nothing but the text enters the score. A null text scores like an empty one, and a long one counts
+    in full. Every row stays, repeated rows score alike, and an empty table stays empty.
     """
     return docs.withColumn("score", _score(model))
 

@@ -34,6 +34,7 @@ def assign_shards(
     These replace columns of the same names. Every row is placed once. Null is a key like any other.
     Rows with the same key, repeated rows included, take their turns in the order of a hash of their
     content, and overflow like other rows, so even one key that holds most rows is spread evenly.
+    A row counts as one whatever it holds, and an empty table stays empty.
 
     :param slack: the share by which a shard may exceed the mean number of rows. Without slack, counts
         are at most one apart; with more, fewer keys leave their first shard.

@@ -44,7 +44,9 @@ def near_duplicate_groups(
 
     Fingerprints link if at most ``radius`` bits differ, and a group is named by the smallest id that
     links reach. Null, empty and blank texts have fingerprint zero and link like any other. Repeated
-    rows each get a result. A null id names a group only if it has no other. Extra columns are ignored.
+    rows each get a result. A null id names a group only if it has no other. A bit that exactly half of
+    the shingles set is zero. Long texts count in full, an empty table gives an empty result, and extra
+    columns are ignored.
     """
     prints, leaders = _grouped(docs, shingle_words, radius, tile_size, cell_size)
     grouped = lookup(prints.select("member.doc_id", "node"), leaders.select("node", "leader"), "node")

@@ -53,7 +53,8 @@ def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_limit: int =
     A byte goes if a string of ``min_bytes`` that covers it also starts anywhere else, in any document
     or the same one. All occurrences go, and strings are judged on the input. The ranges are maximal,
     ordered and end before ``stop``. A null text is empty. Repeated rows are copies of each other. Ids
-    are only carried along, so they may be null or repeated. Extra columns are ignored.
+    are only carried along, so they may be null or repeated. Long texts are searched in full, an empty
+    table gives an empty result, and extra columns are ignored.
 
     :param bucket_limit: the most stretches that are sorted together. It never changes the result.
     """

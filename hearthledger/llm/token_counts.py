@@ -27,7 +27,7 @@ def length_histogram(docs: DataFrame, tokenizer_file: str | None = None) -> Data
     documents are cut and ``tokens_kept`` tokens remain. ``next_length`` is null on the last row.
 
     Null and empty texts have length zero, and repeated rows count as often as they occur. Only
-    ``text`` is read. An empty table has an empty histogram.
+    ``text`` is read, in full. Equal lengths share a row. An empty table has an empty histogram.
     """
     lengths = count_tokens(docs.select("text"), tokenizer_file)
     counts = stage(lengths.groupBy("n_tokens").agg(*named(n_docs="count(*)")))

@@ -14,7 +14,8 @@ LOG = "conv_id bigint, turn bigint, role string, text string"
 
 def assert_matches_sql(rendered, log):
     expected = duckdb.connect().register("conversations", log.toArrow()).sql(MAXIMAL_CONVERSATIONS_SQL)
-    assert unordered(rendered.select(*expected.columns)) == unordered(expected.fetchall())
+    assert rendered.columns == expected.columns
+    assert unordered(row.values() for row in rendered.toArrow().to_pylist()) == unordered(expected.fetchall())
 
 
 def test_snapshots_collapse_into_the_conversations_that_continue_them(spark):

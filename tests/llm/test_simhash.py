@@ -41,7 +41,9 @@ def test_no_close_pair_differs_under_every_mask(fingerprints):
         assert any(not mask & sum(bits) for mask in masks)
 
 
-@pytest.mark.parametrize(("radius", "tile_size", "cell_size"), [(3, 2048, 16_384), (3, 8, 40), (5, 16, 10), (24, 64, 10)])
+@pytest.mark.parametrize(
+    ("radius", "tile_size", "cell_size"), [(3, 2048, 16_384), (3, 8, 40), (5, 16, 10), (24, 64, 10)]
+)
 def test_tiles_connect_what_all_pairs_do(spark, radius, tile_size, cell_size):
     dice, values = Random(2), [0, 2**64 - 1]
     while len(values) < 600:
