@@ -14,7 +14,7 @@ from hearthledger.definitions import definition, self_contained
 from hearthledger.sources.schemas import SOURCE_SCHEMAS
 
 # Plan nodes that pair every row with every other, call Python once per row, or hand it all rows as one group.
-UNSCALABLE_NODES = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|GroupsIn(?:Pandas|Arrow) [^\[]")
+UNSCALABLE_NODES = re.compile(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|GroupsIn(?:Pandas|Arrow) [^\[]")
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:

@@ -29,6 +29,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
             **quick_start,
         }
