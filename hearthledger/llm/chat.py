@@ -4,8 +4,8 @@ A service that logs the whole history at every request stores each conversation
 every turn gets a rolling hash of all turns up to it. A conversation whose last hash is an earlier hash
 of another is a snapshot of that one, and an anti-join removes it before any text is rendered.
 
-Only digests are sorted and hashed. Running sums are taken over ranges of even size and long
-conversations are rendered in parts, so no task ever holds a whole conversation, however large.
+Only digests are sorted and hashed, and the texts are shuffled once. Running sums are taken over ranges of
+even size and long conversations are rendered in parts, so no task ever holds all of a very large one.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 _MARK, _DEFUSED_MARK = "<|im_", "< |im_"
 
 _TURN_KEY = ["conversation", "place"]
+# A conversation as plain text, under which gathering and joining share one shuffle.
+_FLAT_KEY = "to_json(conversation)"
 
 # What ``render_conversations`` returns for conversations of one part, in DuckDB's dialect.
 MAXIMAL_CONVERSATIONS_SQL = """
@@ -76,8 +78,21 @@ def render_conversations(log: DataFrame, turns_per_part: int = TURNS_PER_PART) -
         raise ValueError("turns_per_part must be positive")
     turns = _turns(log)
     prefixes = stage(_with_prefix_hashes(turns.select(*_TURN_KEY).distinct()))
-    kept = lookup(prefixes.drop("prefix_hash"), _maximal(prefixes), "conversation", "inner")
-    return _rendered(turns.dropDuplicates(_TURN_KEY).join(kept, _TURN_KEY), turns_per_part)
+    kept_parts = _maximal(prefixes).selectExpr(
+        "conversation.conv_id",
+        f"{_FLAT_KEY} AS flat_key",
+        f"explode(sequence(0, (n_turns - 1) DIV {turns_per_part})) AS part",
+        "n_turns",
+        "n_copies",
+    )
+    # Few turns lie beyond a first part. Staged, they have a known size, and Spark can send them to the texts.
+    beyond = prefixes.select(*_TURN_KEY, *named(part=f"(position - 1) DIV {turns_per_part}")).where("part > 0")
+    gathered = (
+        lookup(turns, stage(beyond), _TURN_KEY)
+        .groupBy(*named(flat_key=_FLAT_KEY, part="coalesce(part, 0)"))
+        .agg(*named(turns="sort_array(collect_set(struct(place, role, text)))"))
+    )
+    return _rendered(gathered.join(stage(kept_parts), ["flat_key", "part"]))
 
 
 def _turns(log: DataFrame) -> DataFrame:
@@ -107,32 +122,30 @@ def _with_prefix_hashes(turns: DataFrame) -> DataFrame:
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
-    """One ``conversation`` for each whole hash that is no proper prefix, with its ``n_copies``."""
-    wholes = prefixes.where("position = n_turns").groupBy("prefix_hash")
+    """One ``conversation`` for each whole hash that is no proper prefix, with ``n_turns`` and ``n_copies``."""
+    wholes = prefixes.where("position = n_turns").groupBy("prefix_hash", "n_turns")
     distinct = wholes.agg(*named(conversation="min(conversation)", n_copies="count(*)"))
     continued = prefixes.where("position < n_turns").select("prefix_hash").distinct()
     return distinct.join(continued, "prefix_hash", "left_anti").drop("prefix_hash")
 
 
-def _rendered(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    def defused(column: str) -> str:
-        return f"replace({column}, {literal(_MARK)}, {literal(_DEFUSED_MARK)})"
-
-    part = ["conv_id", "part", "n_turns", "n_copies"]
-    pieces = turns.select(
-        "conversation.conv_id",
-        "n_turns",
-        "n_copies",
-        "position",
-        *named(
-            part=f"(position - 1) DIV {turns_per_part}",
-            trained="role = 'assistant'",
-            header=f"concat({literal(TURN_START)}, {defused('role')}, '\\n')",
-            body=f"concat({defused('text')}, {literal(TURN_END)})",
-        ),
-    )
-    so_far = f"(PARTITION BY {', '.join(part)} ORDER BY position ROWS UNBOUNDED PRECEDING)"
-    measured = pieces.select("*", *named(stop=f"sum(length(header) + length(body) + 1) OVER {so_far} - 1"))
-    lines = "sort_array(collect_list(struct(position, concat(header, body, '\\n') AS line)))"
-    spans = "sort_array(collect_list(struct(stop - length(body) AS start, stop)) FILTER (WHERE trained))"
-    return measured.groupBy(*part).agg(*named(text=f"array_join({lines}.line, '')", assistant_spans=spans))
+def _rendered(parts: DataFrame) -> DataFrame:
+    def defused(value: str) -> str:
+        return f"replace({value}, {literal(_MARK)}, {literal(_DEFUSED_MARK)})"
+
+    lines = f"""transform(turns, turn -> struct(
+        turn.role = 'assistant' AS trained,
+        concat({literal(TURN_START)}, {defused("turn.role")}, '\\n') AS header,
+        concat({defused("turn.text")}, {literal(TURN_END)}) AS body))"""
+    start = "so_far.length + length(line.header)"
+    stop = f"{start} + length(line.body)"
+    spans = f"""aggregate(
+        lines,
+        struct(0L AS length, CAST(array() AS ARRAY<STRUCT<start: BIGINT, stop: BIGINT>>) AS spans),
+        (so_far, line) -> struct(
+            {stop} + 1 AS length,
+            if(line.trained, so_far.spans || array(struct({start} AS start, {stop} AS stop)), so_far.spans) AS spans),
+        so_far -> so_far.spans)"""
+    text = "array_join(transform(lines, line -> concat(line.header, line.body, '\\n')), '')"
+    worded = parts.select("*", *named(lines=lines))
+    return worded.select("conv_id", "part", "n_turns", "n_copies", *named(text=text, assistant_spans=spans))
