@@ -56,8 +56,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """Exactly one row of each group, the one with the smallest id, with all its columns unchanged."""
     _, leaders = _grouped(docs, shingle_words, radius, TILE_SIZE, CELL_SIZE)
-    rows = docs.select(*named(leader=_MEMBER, row="struct(*)")).dropDuplicates(["leader"])
-    return rows.join(leaders.select("leader").distinct(), "leader").select("row.*")
+    # One flat key lets the removal of repeated rows and the join share a single shuffle of the texts.
+    row_key = named(row_key="concat(leader.text_key, binary(coalesce(string(leader.doc_id), '')))")
+    rows = docs.select(*named(leader=_MEMBER, row="struct(*)")).select(*row_key, "row").dropDuplicates(["row_key"])
+    return rows.join(leaders.select(*row_key).distinct(), "row_key").select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:

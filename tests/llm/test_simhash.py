@@ -13,6 +13,7 @@ from hearthledger.llm.simhash import (
     fingerprint,
     near_duplicate_groups,
 )
+from tests.compare import plan_of
 from tests.llm.corpus import prose, smallest_reachable, table, unordered, with_clashing
 
 
@@ -75,6 +76,13 @@ def test_exactly_one_row_of_each_group_stays(spark, odd_rows):
     assert unordered(kept) == unordered((*odd_rows[place], "own leader", "own row") for place in (1, 4, 6, 8, 9))
 
 
+def test_texts_are_shuffled_once(spark, sample_dir, session_options):
+    session_options({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(drop_near_duplicates(spark.read.parquet(f"{sample_dir}/documents.parquet")))
+    above_the_texts = plan[: plan.index("FileScan")]
+    assert above_the_texts.count("Exchange") == 1
+
+
 def test_job_matches_brute_force(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet").collect()
     prints = {row.doc_id: plain_fingerprint(row.text) for row in docs}
