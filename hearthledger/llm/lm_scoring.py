@@ -20,6 +20,7 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import count, groupby, pairwise
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -72,17 +73,26 @@ def cross_entropy_difference(
     with staged_briefly(numbered, docs.sparkSession) as chunks:
         sizes = tuple(size or 0 for size in chunks.selectExpr("sum(if(in_target, size, 0))", "sum(size)").first())
         shards = max(math.ceil(sizes[1] / tokens_per_chunk), docs.sparkSession.sparkContext.defaultParallelism)
-        counted_schema = f"{', '.join(map(' '.join, chunks.dtypes))}, totals binary, unknown bigint"
+        counted_schema = f"{', '.join(map(' '.join, chunks.dtypes))}, totals binary, unknown bigint, kinds double"
         keep_totals = partial(_keep_word_totals, min_count=min_count)
         counted = _with_corpus_totals(chunks, _word_counts, shards, keep_totals, counted_schema)
 
-    unknown = tuple(counted.selectExpr("sum(if(in_target, unknown, 0))", "sum(unknown)").first())
-    losses = partial(_losses, min_count=min_count, prior=prior, sizes=sizes, unknown=unknown)
+    *unknown, known_words = counted.selectExpr("sum(int(in_target) * unknown)", "sum(unknown)", "sum(kinds)").first()
+    models = _Models(sizes, tuple(unknown), vocabulary=round(known_words or 0) + 1)
+    losses = partial(_losses, min_count=min_count, prior=prior, models=models)
     schema = f"doc_id {id_type}, in_target boolean, {_LOSSES}"
     scored = _with_corpus_totals(counted, partial(_pair_counts, min_count=min_count), shards, losses, schema)
     return scored.select("*", *named(score="target_loss - background_loss"))
 
 
+class _Models(NamedTuple):
+    """All tokens and unknown ones, of target and background, and the size of the vocabulary that they share."""
+
+    sizes: tuple[int, int]
+    unknown: tuple[int, int]
+    vocabulary: int
+
+
 class _ChunkWriter:
     """Documents of one kind as numbers into the chunk's own list of words."""
 
@@ -132,8 +142,11 @@ def _keep_word_totals(chunk: pa.Table, totals_of: Callable, min_count: int) -> p
     words, counts = _word_counts(chunk)
     totals = totals_of(words).astype(np.int64)
     totals[:, totals[0] < min_count] = 0
-    unknown = counts[totals[0] == 0].sum()
-    return chunk.append_column("totals", [[pack(totals.ravel())]]).append_column("unknown", [[unknown]])
+    known = totals[0] > 0
+    # A chunk's shares of the occurrences of known words add up, over all chunks, to the number of those words.
+    kinds = (counts[known] / totals[1, known]).sum()
+    added = {"totals": [pack(totals.ravel())], "unknown": [counts[~known].sum()], "kinds": [kinds]}
+    return pa.table({**dict(zip(chunk.column_names, chunk.columns)), **added})
 
 
 def _pairs(chunk: pa.Table, min_count: int) -> np.ndarray:
@@ -152,26 +165,24 @@ def _times_in_document(documents: np.ndarray, numbers: np.ndarray) -> np.ndarray
     return counts.astype(np.int32)[kinds]
 
 
-def _losses(
-    chunk: pa.Table, totals_of: Callable, min_count: int, prior: float, sizes: tuple[int, int], unknown: tuple[int, int]
-) -> pa.Table:
+def _losses(chunk: pa.Table, totals_of: Callable, min_count: int, prior: float, models: _Models) -> pa.Table:
     """The mean loss of each document of a chunk under both models, without its own counts."""
     lengths, in_target = _array(chunk, "lengths"), chunk["in_target"][0].as_py()
     documents = np.repeat(np.arange(len(lengths)), lengths)
     distinct_pairs, pairs = np.unique(_pairs(chunk, min_count), return_inverse=True)
     pair_totals = totals_of(distinct_pairs)
-    word_totals = np.column_stack([_array(chunk, "totals").reshape(2, -1), unknown])
+    word_totals = np.column_stack([_array(chunk, "totals").reshape(2, -1), models.unknown])
     words = _array(chunk, "tokens")
     words[word_totals[0, words] < min_count] = word_totals.shape[1] - 1
     own_pairs, own_words = _times_in_document(documents, pairs), _times_in_document(documents, words)
 
-    # Add-one smoothing over as many words as the vocabulary can have, with the unknown word and the end.
-    word_kinds = sizes[0] // min_count + 2
+    target_size = np.maximum(models.sizes[0] - in_target * lengths, 1)
     losses = {}
     for model, (name, own) in enumerate({"target_loss": int(in_target), "background_loss": 1}.items()):
-        scale = sizes[model] / sizes[0] if sizes[0] else 1
+        size = models.sizes[model] - own * lengths
+        scale = np.repeat(np.maximum(size, 1) / target_size, lengths)
         word_counts = word_totals[model, words] - own * own_words
-        unigram = (word_counts + scale) / np.repeat(sizes[model] - own * lengths + scale * word_kinds, lengths)
+        unigram = (word_counts + scale) / (np.repeat(size, lengths) + scale * models.vocabulary)
         pair_counts = np.maximum(pair_totals[model, pairs] - own * own_pairs, 0)
         chance = (pair_counts + scale * prior * unigram) / (np.roll(word_counts, 1) + scale * prior)
         losses[name] = np.bincount(documents, -np.log2(chance)) / lengths

@@ -23,11 +23,11 @@ def losses_by_brute_force(rows, prior):
     for number, text in enumerate(texts):
         losses = []
         for members in (target, range(len(texts))):
-            scale = sum(len(texts[member]) for member in members) / in_target.total()
             others = [texts[member] for member in members if member != number]
             words = Counter(word for other in others for word in other)
             pairs = Counter(pair for other in others for pair in pairwise([other[-1], *other]))
-            everything = words.total() + scale * (in_target.total() // 2 + 2)
+            scale = words.total() / sum(len(texts[member]) for member in target if member != number)
+            everything = words.total() + scale * (sum(count >= 2 for count in in_target.values()) + 1)
             weight = scale * prior
             chances = [
                 (pairs[before, word] + weight * (words[word] + scale) / everything) / (words[before] + weight)
