@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthledger.sources.files import TemporaryFolder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# By default Parquet first measures a row group after 100 rows, which is too late where one row holds megabytes.
+_MEASURE_EARLY = {"parquet.page.size.row.check.min": "1"}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -66,7 +68,7 @@ def _pass_through(folder: TemporaryFolder, rows: DataFrame, spark: SparkSession)
     earlier = options.get(_RELEASE_SHUFFLES)
     options.set(_RELEASE_SHUFFLES, "true")
     try:
-        rows.write.mode("append").parquet(folder.location)
+        rows.write.options(**_MEASURE_EARLY).mode("append").parquet(folder.location)
     finally:
         options.set(_RELEASE_SHUFFLES, earlier)
     return spark.read.schema(rows.schema).parquet(folder.location)

@@ -72,6 +72,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stage(spark.range(3)).inputFiles())
 
 
+def test_large_staged_rows_do_not_overfill_a_row_group(spark):
+    session = spark.newSession()
+    session.conf.set("parquet.block.size", str(2**20))
+    noise = "array_join(transform(sequence(1, 4000), n -> sha2(concat(id, ':', n), 256)), '') AS noise"
+    (file,) = stage(session.range(40, numPartitions=1).selectExpr(noise)).inputFiles()
+    layout = pq.read_metadata(file)
+    assert layout.num_rows == 40 and layout.num_row_groups >= 5
+
+
 def test_briefly_staged_rows_are_removed_afterwards(spark):
     with staged_briefly(spark.range(3), spark) as rows:
         folder = Path(rows.inputFiles()[0].removeprefix("file://")).parent
