@@ -5,23 +5,30 @@ size, so a large label just has more shards. Each graph is built once and stored
 queries every shard of its label. Before a search its beam is widened until an audit against brute force
 reaches the wanted recall. Every pair found is verified in double precision, and links are reduced to
 counts and a spanning forest before they leave the task.
+
+Vectors keep their own precision on disk and are shuffled once to form the shards. Different shards meet
+in waves, so the space that is needed at any time follows the number of shards, not that of their pairs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from functools import partial
+from contextlib import ExitStack
+from functools import partial, reduce
+from itertools import batched
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hearthledger.functions.expressions import named
 from hearthledger.llm.groups import Forest, group_leaders
 from hearthledger.llm.hnsw import BATCH, Graph, pair_products
-from hearthledger.llm.tasks import map_records
+from hearthledger.llm.packing import pack, unpack
+from hearthledger.llm.tasks import map_records, per_document
+from hearthledger.operators.graphs import connected_components
 from hearthledger.operators.joins import lookup
-from hearthledger.sources.scratch import stage
+from hearthledger.sources.scratch import stage, staged_briefly
 
 SHARD_SIZE = 8_192
 FIRST_BEAM = 16
@@ -32,7 +39,10 @@ _FULL_SHARD_DIMENSIONS = 256
 # The search runs in single precision, and may not lose a pair to that.
 _PRECISION_MARGIN = 1e-4
 _SPACE = ["label", "dimensions"]
-_INDEX = "nodes array<bigint>, copies array<bigint>, vectors binary, links binary"
+_INDEX = ["nodes", "copies", "vectors", "links"]
+_FOUND = "node bigint, neighbour bigint, links bigint"
+# After so many waves, what they found is condensed to at most two rows per vector.
+_WAVES_AT_ONCE = 16
 _USABLE = """label IS NOT NULL
     AND forall(embedding, x -> coalesce(abs(x) < double('inf'), false))
     AND exists(embedding, x -> x != 0)"""
@@ -54,57 +64,92 @@ def near_duplicate_vectors(
     if not 0 < threshold <= 1 or not 0 < recall <= 1 or shard_size < 1:
         raise ValueError("threshold and recall must lie above 0 and up to 1, and shard_size must be positive")
     vector_key = f"if({_USABLE}, unhex(left(sha2(to_json(struct(label, embedding)), 256), 32)), NULL)"
-    rows = embeddings.select("vec_id", "label", "embedding", *named(vector_key=vector_key))
-    merged = named(label="first(label)", embedding="first(embedding)", copies="count(*)", member="min(vec_id)")
-    distinct = rows.where("vector_key IS NOT NULL").groupBy("vector_key").agg(*merged)
-    nodes = stage(distinct.select("*", *named(dimensions="size(embedding)", node="monotonically_increasing_id()")))
-
-    search = partial(_search_shard_pairs, threshold=threshold, recall=recall)
-    schema = "node bigint, neighbour bigint, links bigint"
-    found = stage(map_records(_shard_pairs(_indexes(nodes, shard_size)), search, schema))
-    link_counts = found.where("links IS NOT NULL").groupBy("node").agg(*named(links="sum(links)"))
-    leaders = group_leaders(nodes.select("node", "member"), found.where("links IS NULL").drop("links"))
-    outcomes = nodes.join(leaders, "node").join(link_counts, "node", "left")
+    rows = embeddings.select("vec_id", "label", "embedding")
+    rows = rows.select("*", *named(dimensions="size(embedding)", vector_key=vector_key))
+    usable = rows.where(_USABLE)
+    keys = stage(rows.drop("embedding"))
+    merged = named(copies="count(*)", member="min(vec_id)")
+    distinct = keys.where("vector_key IS NOT NULL").groupBy("vector_key", *_SPACE).agg(*merged)
+    nodes = stage(distinct.select("*", *named(node="monotonically_increasing_id()")))
+
+    with staged_briefly(_indexes(usable, nodes, shard_size), embeddings.sparkSession) as indexes:
+        found = _search_all(indexes, threshold, recall)
+    leaders = group_leaders(nodes.select("node", "member"), _edges(found))
+    outcomes = nodes.join(leaders, "node").join(_link_counts(found), "node", "left")
     outcomes = outcomes.select("vector_key", "leader", *named(n_links="copies - 1 + coalesce(links, 0)"))
 
-    linked = lookup(rows.select("vec_id", "vector_key"), outcomes, "vector_key")
+    linked = lookup(keys.select("vec_id", "vector_key"), outcomes.where("n_links > 0"), "vector_key")
     result = linked.select("vec_id", *named(n_links="coalesce(n_links, 0)", component_id="coalesce(leader, vec_id)"))
     return result.select("*", *named(kept="vec_id <=> component_id"))
 
 
-def _indexes(nodes: DataFrame, shard_size: int) -> DataFrame:
-    """One stored row per shard, with its graph and the number of ``shards`` of its label."""
+def _indexes(rows: DataFrame, nodes: DataFrame, shard_size: int) -> DataFrame:
+    """One row per shard, with its graph and the number of ``shards`` of its label.
+
+    The vectors are gathered as a set, so the copies that a task reads merge before they are shuffled.
+    """
     load = f"count(*) * greatest(dimensions / {_FULL_SHARD_DIMENSIONS}, 1)"
-    spaces = nodes.groupBy(*_SPACE).agg(*named(space="min(node)", shards=f"ceil({load} / {shard_size})"))
-    dealt = lookup(nodes, spaces, _SPACE).select(
-        *["space", "shards", "vector_key", "node", "copies"],
-        *named(shard="pmod(xxhash64(vector_key), shards)", embedding="CAST(embedding AS ARRAY<DOUBLE>)"),
-    )
-    schema = f"space bigint, shard bigint, shards bigint, {_INDEX}"
-    return stage(dealt.groupBy("space", "shard").applyInArrow(_build_index, schema))
-
-
-def _build_index(members: pa.Table) -> pa.Table:
-    members = members.sort_by("vector_key")
-    vectors = members["embedding"].combine_chunks().flatten().to_numpy().reshape(len(members), -1)
+    spaces = stage(nodes.groupBy(*_SPACE).agg(*named(space="min(node)", shards=f"ceil({load} / {shard_size})")))
+
+    def by_shard(vectors: DataFrame, name: str, fields: str) -> DataFrame:
+        gathered = named(**{name: f"sort_array(collect_set(struct(vector_key, {fields})))"})
+        shard = named(shard="pmod(xxhash64(vector_key), shards)")
+        return lookup(vectors, spaces, _SPACE, "inner").groupBy("space", "shards", *shard).agg(*gathered)
+
+    number = "float" if dict(rows.dtypes)["embedding"] == "array<float>" else "double"
+    points = by_shard(rows, "points", f"CAST(embedding AS ARRAY<{number}>) AS embedding")
+    shards = points.join(by_shard(nodes, "members", "node, copies").hint("merge"), ["space", "shards", "shard"])
+    contents = named(nodes="members.node", copies="members.copies", vectors="flatten(points.embedding)")
+    links = per_document(_build_links, "binary", "vectors", "size(nodes)").alias("links")
+    return shards.select("space", "shards", "shard", *contents).select("*", links)
+
+
+def _build_links(vectors: np.ndarray, count: int) -> bytes:
+    return pack(Graph(_unit(_as_doubles(vectors, count))).links.ravel() + 1)
+
+
+def _as_doubles(numbers: np.ndarray, count: int) -> np.ndarray:
+    vectors = numbers.astype(float).reshape(count, -1)
     # Scaling by a power of two is exact, and keeps squares from overflowing or vanishing.
-    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-    index = {
-        "nodes": [members["node"].to_numpy()],
-        "copies": [members["copies"].to_numpy()],
-        "vectors": [vectors.tobytes()],
-        "links": [Graph(_unit(vectors)).links.tobytes()],
-    }
-    return pa.table({**{name: members[name][:1] for name in ("space", "shard", "shards")}, **index})
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
+def _search_all(indexes: DataFrame, threshold: float, recall: float) -> DataFrame:
+    """What every shard finds in itself, where it is stored, and then in all other shards of its label."""
+    search = partial(_search_shard_pairs, threshold=threshold, recall=recall)
+    found = stage(map_records(indexes.select(*_INDEX), search, _FOUND))
+    for waves in batched(shard_waves(indexes), _WAVES_AT_ONCE):
+        with ExitStack() as scratch:
+            searches = (staged_briefly(map_records(pairs, search, _FOUND), indexes.sparkSession) for pairs in waves)
+            found = reduce(DataFrame.unionByName, map(scratch.enter_context, searches), found)
+            stars = connected_components(_edges(found)).toDF("node", "neighbour").where("node != neighbour")
+            found = stage(stars.unionByName(_link_counts(found), allowMissingColumns=True))
+    return found
+
 
+def _link_counts(found: DataFrame) -> DataFrame:
+    return found.where("links IS NOT NULL").groupBy("node").agg(*named(links="sum(links)"))
 
-def _shard_pairs(indexes: DataFrame) -> DataFrame:
-    """Each shard beside itself and beside every later shard of its label."""
-    shards = indexes.select("space", "shard", "shards", *named(index="struct(nodes, copies, vectors, links)"))
-    reaching = shards.selectExpr("*", "explode(sequence(shard, shards - 1)) AS other_shard")
-    others = shards.selectExpr("space", "shard AS other_shard", "index AS other_index")
-    pairs = reaching.join(others.hint("merge"), ["space", "other_shard"]).repartition("space", "shard", "other_shard")
-    return pairs.selectExpr("index", "if(shard = other_shard, NULL, other_index) AS other_index")
+
+def _edges(found: DataFrame) -> DataFrame:
+    return found.where("links IS NULL").select("node", "neighbour")
+
+
+def shard_waves(indexes: DataFrame) -> Iterator[DataFrame]:
+    """Every two shards of a label side by side, once, in waves of about one pair per shard or per core.
+
+    The shards of a label form a ring, and in a wave each meets those at certain distances ahead of it.
+    """
+    most, paired = indexes.where("shards > 1").selectExpr("coalesce(max(shards), 0)", "count(*)").first()
+    distances_at_once = math.ceil(indexes.sparkSession.sparkContext.defaultParallelism / max(paired, 1))
+    for distances in batched(range(1, most // 2 + 1), distances_at_once):
+        reach = f"explode(sequence({distances[0]}L, least({distances[-1]}, shards DIV 2))) AS distance"
+        shards = indexes.where(f"shards >= {2 * distances[0]}").selectExpr("*", reach)
+        # Two opposite shards are each ahead of the other.
+        behind = shards.where("2 * distance < shards OR shard < distance")
+        others = {f"other_{name}": name for name in _INDEX}
+        ahead = shards.select("space", "distance", *named(shard="pmod(shard - distance, shards)", **others))
+        yield behind.join(ahead.hint("merge"), ["space", "shard", "distance"]).select(*_INDEX, *others)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -112,11 +157,10 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 class _Shard:
-    def __init__(self, nodes: list[int], copies: list[int], vectors: bytes, links: bytes):
-        self.nodes, self.copies = np.array(nodes), np.array(copies)
-        self.vectors = np.frombuffer(vectors).reshape(len(nodes), -1)
+    def __init__(self, nodes: np.ndarray, copies: np.ndarray, vectors: np.ndarray, links: bytes):
+        self.nodes, self.copies, self.vectors = nodes, copies, _as_doubles(vectors, len(nodes))
         self.squares = np.einsum("ij,ij->i", self.vectors, self.vectors)
-        self.graph = Graph(_unit(self.vectors), np.frombuffer(links, np.int32))
+        self.graph = Graph(_unit(self.vectors), (unpack(links) - 1).astype(np.int32))
 
 
 def audited_beam(graph: Graph, queries: np.ndarray, threshold: float, recall: float) -> int:
@@ -164,10 +208,10 @@ def _mark_links(asking: _Shard, asked: _Shard, linked: np.ndarray, threshold: fl
 
 
 def _search_shard_pairs(pairs: Iterator[tuple], threshold: float, recall: float) -> Iterator[tuple]:
-    """Per pair of shards, rows with a node's number of ``links`` and rows with an edge to a ``neighbour``."""
-    for index, other_index in pairs:
-        one = _Shard(**index)
-        other = _Shard(**other_index) if other_index else one
+    """Per shard or pair of shards, rows with a node's number of ``links`` and rows with an edge to a ``neighbour``."""
+    for pair in pairs:
+        shards = [_Shard(*index) for index in batched(pair, len(_INDEX))]
+        one, other = shards[0], shards[-1]
         linked = np.zeros((len(one.nodes), len(other.nodes)), bool)
         _mark_links(one, other, linked, threshold, recall)
         if other is not one:

@@ -1,9 +1,10 @@
 import math
+from itertools import combinations
 
 import numpy as np
 import pytest
 
-from hearthledger.llm.embedding_dedup import FIRST_BEAM, audited_beam, near_duplicate_vectors
+from hearthledger.llm.embedding_dedup import FIRST_BEAM, audited_beam, near_duplicate_vectors, shard_waves
 from hearthledger.llm.hnsw import Graph
 from hearthledger.llm.jobs import near_duplicate_embeddings
 from tests.llm.corpus import smallest_reachable, table, unordered, with_clashing
@@ -42,6 +43,28 @@ def test_links_are_true_and_nearly_all_are_found(spark, vectors, shard_size):
     assert all(row.kept == (row.vec_id == row.component_id) for row in result)
 
 
+def test_waves_pair_every_two_shards_once_and_stay_small(spark):
+    sizes = {0: 1, 1: 2, 2: 5, 3: 8}
+    rows = [(space, count, shard, [10 * space + shard]) for space, count in sizes.items() for shard in range(count)]
+    indexes = table(spark, rows, "space bigint, shards bigint, shard bigint, nodes array<bigint>")
+    indexes = indexes.selectExpr("*", "0 AS copies", "0 AS vectors", "0 AS links")
+    waves = [wave.collect() for wave in shard_waves(indexes)]
+    met = [tuple(sorted(pair.nodes + pair.other_nodes)) for wave in waves for pair in wave]
+    rings = [range(10 * space, 10 * space + count) for space, count in sizes.items()]
+    assert sorted(met) == [pair for ring in rings for pair in combinations(ring, 2)]
+    assert max(map(len, waves)) < len(rows) + spark.sparkContext.defaultParallelism
+
+
+def test_a_chain_and_a_hot_vector_survive_the_condensing_of_waves(spark, monkeypatch):
+    monkeypatch.setattr("hearthledger.llm.embedding_dedup._WAVES_AT_ONCE", 2)
+    chain = [[math.cos(0.15 * step), math.sin(0.15 * step)] for step in range(24)]
+    rows = [(vec_id, vector, 1) for vec_id, vector in enumerate(chain + chain[-1:] * 100)]
+    doubles = table(spark, rows, "vec_id bigint, embedding array<double>, label int").repartition(5)
+    links = [1, *[2] * 21, 102, *[101] * 101]
+    expected = [(vec_id, count, 0, vec_id == 0) for vec_id, count in enumerate(links)]
+    assert unordered(near_duplicate_vectors(doubles, shard_size=3)) == unordered(expected)
+
+
 def test_the_beam_widens_until_the_audit_passes(vectors):
     graph = Graph(unit(np.random.default_rng(2).permutation(vectors)))
     sound = audited_beam(graph, graph.vectors, 0.98, 0.98)
