@@ -31,6 +31,8 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
+            # The status tracker must show a task as soon as it starts.
+            "spark.ui.liveUpdate.period": "0",
             **quick_start,
         }
     )
