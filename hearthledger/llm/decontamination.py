@@ -61,13 +61,14 @@ def find_leaks(
     doc_type, item_type = dict(docs.dtypes)["doc_id"], dict(benchmark.dtypes)["item_id"]
     schema = f"doc_id {doc_type}, text_key binary, item_id {item_type}, edits int, end_word bigint"
 
-    passes = []
-    for block in range(block_count):
+    def search_for(block: int) -> DataFrame:
+        """A pass is staged before the next block is fetched, so only one block is ever held."""
         rows = items.where(f"pmod(xxhash64(item_id, text), {block_count}) = {block}").collect()
         worded = [(row.item_id, words_of(bytes(row.text))) for row in rows]
         sought = [(item_id, words) for item_id, words in worded if len(words) >= min_item_words]
-        passes.append(map_records(texts, partial(_search, items=sought, words_per_edit=words_per_edit), schema))
-    found = reduce(DataFrame.unionByName, passes)
+        return stage(map_records(texts, partial(_search, items=sought, words_per_edit=words_per_edit), schema))
+
+    found = reduce(DataFrame.unionByName, map(search_for, range(block_count)))
     best = found.groupBy(*_ROW_KEY, "item_id").agg(*named(best="min(struct(edits, end_word))"))
     return best.select(*_ROW_KEY, "item_id", "best.*")
 
