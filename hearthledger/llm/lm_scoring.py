@@ -8,7 +8,8 @@ of the models that score it, since they would otherwise know its rare word pairs
 Neither the vocabulary nor the models are limited in size, broadcast or collected. The corpus is
 tokenised once into chunks. A chunk sends each of its distinct n-grams, with its count, to the shard
 that owns it, and gets back the totals of the corpus. So a frequent n-gram costs one entry per chunk.
-N-grams are identified by 64-bit hashes.
+N-grams are identified by 64-bit hashes, and travel in one list per sender and shard. Where there are
+so many shards that those lists would be almost empty, relays on the way merge the lists of many chunks.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from functools import partial
 from itertools import count, groupby, pairwise
 from operator import itemgetter
@@ -33,18 +35,24 @@ from hearthledger.llm.tasks import TEXT_BYTES, cut_at_spaces, records, scramble,
 from hearthledger.sources.scratch import stage, staged_briefly
 
 TOKENS_PER_CHUNK = 750_000
+FAN_OUT = 32_768
 
 # Runs of letters and digits, and single symbols. The empty word ends every document.
 _TOKEN = re.compile(rb"[0-9a-z\x80-\xff]+|\S")
 _END = b""
 _UNKNOWN = np.uint64(1)
-_QUESTIONS = "shard bigint, chunk bigint, in_target boolean, ngrams array<bigint>, counts array<int>"
+_QUESTIONS = "shard bigint, chunk bigint, in_target boolean, ngrams array<bigint>, counts array<float>"
 _ANSWERS = "shard bigint, chunk bigint, target array<float>, background array<float>"
 _LOSSES = "n_tokens bigint, target_loss double, background_loss double"
 
 
 def cross_entropy_difference(
-    docs: DataFrame, in_target: str, min_count: int = 2, prior: float = 500.0, tokens_per_chunk: int = TOKENS_PER_CHUNK
+    docs: DataFrame,
+    in_target: str,
+    min_count: int = 2,
+    prior: float = 500.0,
+    tokens_per_chunk: int = TOKENS_PER_CHUNK,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Score every row of ``docs`` against those for which the SQL condition ``in_target`` is true.
 
@@ -59,9 +67,10 @@ def cross_entropy_difference(
 
     :param min_count: how often the target must have a word for it to be in the vocabulary.
     :param prior: the weight of the unigrams after a word, in occurrences of that word in the target.
+    :param fan_out: the most shards that one chunk or relay writes to. It changes the cost, not the counts.
     """
-    if min_count < 1 or prior <= 0 or tokens_per_chunk < 1:
-        raise ValueError("min_count, prior and tokens_per_chunk must be positive")
+    if min_count < 1 or prior <= 0 or tokens_per_chunk < 1 or fan_out < 2:
+        raise ValueError("min_count, prior and tokens_per_chunk must be positive, and fan_out at least 2")
     use_small_batches(docs.sparkSession)
     id_type = dict(docs.dtypes)["doc_id"]
     texts = docs.select("doc_id", *named(in_target=f"coalesce({in_target}, false)", data=TEXT_BYTES))
@@ -73,18 +82,26 @@ def cross_entropy_difference(
     with staged_briefly(numbered, docs.sparkSession) as chunks:
         sizes = tuple(size or 0 for size in chunks.selectExpr("sum(if(in_target, size, 0))", "sum(size)").first())
         shards = max(math.ceil(sizes[1] / tokens_per_chunk), docs.sparkSession.sparkContext.defaultParallelism)
+        route = shards_per_hop(shards, fan_out)
         counted_schema = f"{', '.join(map(' '.join, chunks.dtypes))}, totals binary, unknown bigint, kinds double"
         keep_totals = partial(_keep_word_totals, min_count=min_count)
-        counted = _with_corpus_totals(chunks, _word_counts, shards, keep_totals, counted_schema)
+        counted = _with_corpus_totals(chunks, _word_counts, route, keep_totals, counted_schema)
 
     *unknown, known_words = counted.selectExpr("sum(int(in_target) * unknown)", "sum(unknown)", "sum(kinds)").first()
     models = _Models(sizes, tuple(unknown), vocabulary=round(known_words or 0) + 1)
     losses = partial(_losses, min_count=min_count, prior=prior, models=models)
     schema = f"doc_id {id_type}, in_target boolean, {_LOSSES}"
-    scored = _with_corpus_totals(counted, partial(_pair_counts, min_count=min_count), shards, losses, schema)
+    scored = _with_corpus_totals(counted, partial(_pair_counts, min_count=min_count), route, losses, schema)
     return scored.select("*", *named(score="target_loss - background_loss"))
 
 
+def shards_per_hop(shards: int, fan_out: int) -> list[int]:
+    """The fewest hops to at least so many ``shards``, in each of which a shard splits by the same factor."""
+    hops = next(hops for hops in count(1) if fan_out**hops >= shards)
+    factor = next(factor for factor in count(1) if factor**hops >= shards)
+    return [factor**hop for hop in range(1, hops + 1)]
+
+
 class _Models(NamedTuple):
     """All tokens and unknown ones, of target and background, and the size of the vocabulary that they share."""
 
@@ -181,7 +198,7 @@ def _losses(chunk: pa.Table, totals_of: Callable, min_count: int, prior: float,
     for model, (name, own) in enumerate({"target_loss": int(in_target), "background_loss": 1}.items()):
         size = models.sizes[model] - own * lengths
         scale = np.repeat(np.maximum(size, 1) / target_size, lengths)
-        word_counts = word_totals[model, words] - own * own_words
+        word_counts = np.maximum(word_totals[model, words] - own * own_words, 0)
         unigram = (word_counts + scale) / (np.repeat(size, lengths) + scale * models.vocabulary)
         pair_counts = np.maximum(pair_totals[model, pairs] - own * own_pairs, 0)
         chance = (pair_counts + scale * prior * unigram) / (np.roll(word_counts, 1) + scale * prior)
@@ -191,12 +208,14 @@ def _losses(chunk: pa.Table, totals_of: Callable, min_count: int, prior: float,
 
 
 def _with_corpus_totals(
-    chunks: DataFrame, counts_of: Callable, shards: int, finish: Callable, schema: str
+    chunks: DataFrame, counts_of: Callable, route: list[int], finish: Callable, schema: str, keep: Callable = stage
 ) -> DataFrame:
-    """Total the n-grams that ``counts_of`` finds in each chunk, and stage what ``finish`` makes of them.
+    """Total the n-grams that ``counts_of`` finds in each chunk, and ``keep`` what ``finish`` makes of them.
 
     ``finish`` gets a chunk and a function from those same n-grams to their target and background totals.
+    ``route`` holds the number of shards at each hop that is still to go.
     """
+    shards, *onward = route
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in (pa.table(batch.slice(row, 1)) for batch in batches for row in range(len(batch))):
@@ -204,7 +223,7 @@ def _with_corpus_totals(
             order, owners = _by_shard(ngrams, shards)
             starts = np.flatnonzero(np.diff(owners, prepend=-1))
             bounds, sender = np.append(starts, len(order)), chunk.select(["chunk", "in_target"]).take(0 * starts)
-            lists = [pa.ListArray.from_arrays(bounds, values[order]) for values in (ngrams, counts.astype(np.int32))]
+            lists = [pa.ListArray.from_arrays(bounds, values[order]) for values in (ngrams, counts.astype(np.float32))]
             names = ["shard", "chunk", "in_target", "ngrams", "counts"]
             yield from pa.table([owners[starts], *sender.columns, *lists], names).to_batches()
 
@@ -218,12 +237,47 @@ def _with_corpus_totals(
 
         return finish(chunk, totals_of)
 
-    # A shard reads its questions twice, to count and to answer, so it holds nothing but its own totals.
-    questions = chunks.mapInArrow(ask, _QUESTIONS).repartition("shard")
-    twice = questions.selectExpr("*", "explode(array(2 * shard, 2 * shard + 1)) AS reading")
-    answered = twice.sortWithinPartitions("reading").mapInArrow(_answer, _ANSWERS)
-    with staged_briefly(answered, chunks.sparkSession) as answers:
-        return stage(chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(receive, schema))
+    questions = chunks.mapInArrow(ask, _QUESTIONS)
+    answered = _relayed(questions, onward, onward[-1] // shards) if onward else _answered(questions)
+    with answered as answers:
+        return keep(chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(receive, schema))
+
+
+def _answered(questions: DataFrame) -> AbstractContextManager[DataFrame]:
+    """A shard reads its questions twice, to count and to answer, so it holds nothing but its own totals."""
+    twice = questions.repartition("shard").selectExpr("*", "explode(array(2 * shard, 2 * shard + 1)) AS reading")
+    return staged_briefly(twice.sortWithinPartitions("reading").mapInArrow(_answer, _ANSWERS), questions.sparkSession)
+
+
+@contextmanager
+def _relayed(questions: DataFrame, route: list[int], relays_per_shard: int) -> Iterator[DataFrame]:
+    """A relay gathers about a chunk's worth of one shard's questions, and asks on as if it were a chunk."""
+    spark = questions.sparkSession
+    lots = questions.groupBy("shard", "in_target", *named(lot=f"pmod(xxhash64(chunk), {relays_per_shard})"))
+    gathered = lots.agg(*named(questions=f"collect_list(struct({', '.join(questions.columns)}))"))
+    numbered = gathered.select("in_target", "questions", *named(chunk="monotonically_increasing_id()"))
+    with ExitStack() as scratch:
+
+        def hold(rows: DataFrame) -> DataFrame:
+            return scratch.enter_context(staged_briefly(rows, spark))
+
+        with staged_briefly(numbered, spark) as relays:
+            answers = _with_corpus_totals(relays, _relay_counts, route, _relay_replies, _ANSWERS, hold)
+        yield answers
+
+
+def _questions_of(relay: pa.Table) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(relay["questions"][0].values)
+
+
+def _relay_counts(relay: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    ngrams, _, counts = _tally([_questions_of(relay)])
+    return ngrams, counts
+
+
+def _relay_replies(relay: pa.Table, totals_of: Callable) -> pa.Table:
+    ngrams, _ = _relay_counts(relay)
+    return pa.table(_replies(_questions_of(relay), ngrams, totals_of(ngrams)))
 
 
 def _by_shard(ngrams: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
@@ -245,13 +299,17 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         questions = map(itemgetter(1), runs)
         if reading % 2 == 0:
             ngrams, *totals = _tally(questions)
-            continue
-        for batch in questions:
-            asked = batch["ngrams"]
-            places = np.searchsorted(ngrams, asked.flatten().to_numpy())
-            bounds = asked.offsets.to_numpy() - asked.offsets[0].as_py()
-            lists = [pa.ListArray.from_arrays(bounds, model[places].astype(np.float32)) for model in totals]
-            yield pa.record_batch([batch["shard"], batch["chunk"], *lists], ["shard", "chunk", "target", "background"])
+        else:
+            yield from (_replies(batch, ngrams, totals) for batch in questions)
+
+
+def _replies(questions: pa.RecordBatch, ngrams: np.ndarray, totals: Iterable[np.ndarray]) -> pa.RecordBatch:
+    """Answer each list from the sorted ``ngrams`` and their target and background ``totals``."""
+    asked = questions["ngrams"]
+    places = np.searchsorted(ngrams, asked.flatten().to_numpy())
+    bounds = asked.offsets.to_numpy() - asked.offsets[0].as_py()
+    lists = [pa.ListArray.from_arrays(bounds, model[places].astype(np.float32)) for model in totals]
+    return pa.record_batch([questions["shard"], questions["chunk"], *lists], ["shard", "chunk", "target", "background"])
 
 
 def _tally(questions: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from hearthledger.llm.jobs import target_likeness
-from hearthledger.llm.lm_scoring import cross_entropy_difference
+from hearthledger.llm.lm_scoring import FAN_OUT, cross_entropy_difference, shards_per_hop
 from hearthledger.llm.tables import HELD_OUT
 from tests.llm.corpus import prose, table, with_clashing
 
@@ -37,20 +37,26 @@ def losses_by_brute_force(rows, prior):
         yield len(text), *losses, losses[0] - losses[1]
 
 
-@pytest.mark.parametrize("tokens_per_chunk", [750_000, 150])
-def test_losses_match_models_trained_without_the_document(spark, tokens_per_chunk, session_options):
+@pytest.mark.parametrize(("tokens_per_chunk", "fan_out"), [(750_000, FAN_OUT), (150, FAN_OUT), (150, 6), (150, 3)])
+def test_losses_match_models_trained_without_the_document(spark, tokens_per_chunk, fan_out, session_options):
     session_options({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     dice = Random(1)
     rows = [(number, prose(dice, dice.randrange(40)) + ". Ka, LO!", number % 3 == 0) for number in range(40)]
     rows += [(40, None, True), (41, "", None), (42, prose(dice, 3_000), False), *[(43, "ka lo ka lo", True)] * 2]
     rows.append((None, "ka mi", False))
     docs = with_clashing(table(spark, rows, DOCS), "data", "score", "chunk", "in_target")
-    result = cross_entropy_difference(docs, "chosen", prior=20.0, tokens_per_chunk=tokens_per_chunk)
+    result = cross_entropy_difference(docs, "chosen", prior=20.0, tokens_per_chunk=tokens_per_chunk, fan_out=fan_out)
     scored = result.orderBy(result.doc_id.asc_nulls_last()).collect()
     assert [row[:2] for row in scored] == [(doc_id, bool(chosen)) for doc_id, _, chosen in rows]
     assert [row[2:] for row in scored] == [pytest.approx(row) for row in losses_by_brute_force(rows, 20.0)]
 
 
+def test_routes_reach_all_shards_within_the_fan_out():
+    assert shards_per_hop(1, 2) == [1] and shards_per_hop(FAN_OUT, FAN_OUT) == [FAN_OUT]
+    assert shards_per_hop(28, 6) == [6, 36] and shards_per_hop(28, 4) == [4, 16, 64]
+    assert shards_per_hop(25_000_000, FAN_OUT) == [5_000, 25_000_000]
+
+
 def test_word_order_tells_the_target_from_the_rest(spark):
     forward, backward = "one two three four five ", "five four three two one "
     rows = [*[(0, forward * 9, True)] * 20, *[(1, backward * 9, False)] * 60, (2, forward * 5, False)]
