@@ -68,8 +68,13 @@ def source_validation(spark: SparkSession, source_dir: str, settings: Settings =
 
 
 def _mark(rows: DataFrame, mark: str, keys: DataFrame) -> DataFrame:
-    """Add a column that is true for rows found among the distinct ``keys`` and null for the others."""
-    return lookup(rows, keys.selectExpr("*", f"true AS {mark}"), keys.columns)
+    """Add a column that is true for rows found among the distinct ``keys`` and null for the others.
+
+    Keys of gifts, sessions and people are never broadcast. They compress so well that Spark, which goes
+    by the size of their files, would gather millions of them on one machine.
+    """
+    marks = keys.selectExpr("*", f"true AS {mark}")
+    return lookup(rows, marks if keys.columns == ["designation"] else marks.hint("merge"), keys.columns)
 
 
 def _inspections(sources: Sources, settings: Settings) -> list[_Inspection]:
@@ -94,7 +99,9 @@ def _inspections(sources: Sources, settings: Settings) -> list[_Inspection]:
     }
 
     credits = _mark(sources["gift_recognition"], "has_gift", known_gifts)
-    credits = _mark(credits, "has_person", present("crm_personal_data", ["emplid"]))
+    # The many rows that name no person pass whatever they find, so their gift number spreads them out.
+    credits = credits.select("*", *named(person=f"coalesce({blank_to_null('emplid')}, string(gift_no))"))
+    credits = _mark(credits, "has_person", present("crm_personal_data", ["emplid"]).toDF("person"))
     credit_checks = {
         "credit_without_gift": "has_gift IS NULL",
         "credit_unknown_person": f"has_person IS NULL AND {blank_to_null('emplid')} IS NOT NULL",
