@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hearthledger.functions.expressions import named
@@ -10,15 +13,20 @@ from hearthledger.sources.scratch import stage
 
 PRIORITIES_PER_BLOCK = 65_536
 
+# A candidate is compared only with the offers that are open within its run of so many priorities.
+_PRIORITIES_PER_RUN = 256
+# A candidate consults its own territory's list and the one without a territory.
+_LISTS = "explode(array_distinct(array(territory, NULL))) AS territory"
+
 
 def allocate_in_order(candidates: DataFrame, holdings: DataFrame, block_size: int = PRIORITIES_PER_BLOCK) -> DataFrame:
     """Give each candidate the representative with room who holds most households in its territory.
 
     Capacity is an even share of holdings and candidates together, rounded up, so there is room for all.
-    Ties go to the lowest ``staff_id``. The result is as if candidates chose one by one, and is found
-    by deferred acceptance. Each representative has a cut-off, the last priority that it admits. All
-    candidates apply to their best representative that admits them, and those with too many applicants
-    tighten their cut-off, until none has too many. Each step stages only the cut-offs.
+    Ties go to the lowest ``staff_id``. The result is as if candidates chose one by one. Each
+    representative has a cut-off, the last priority that it admits, and all candidates apply at once to
+    their best representative that admits them. A cut-off depends on the earlier ones, so they are
+    settled in order: one step per block of priorities, however many representatives fill up in it.
 
     :param candidates: ``household_id``, ``territory`` and a ``priority`` that runs from 1 without gaps.
     :param holdings: one row per household already held, with ``staff_id`` and ``territory``.
@@ -35,47 +43,72 @@ def allocate_in_order(candidates: DataFrame, holdings: DataFrame, block_size: in
     capacity = (held + waiting + representatives - 1) // representatives
     opening = named(room=f"{capacity} - sum(experience)", cutoff=f"{waiting}L")
     cutoffs = stage(experience.groupBy("staff_id").agg(*opening).where("room > 0"))
-    while True:
-        applications = _applications(candidates, _offers(experience, cutoffs, block_size))
-        judged = stage(cutoffs.join(_tighter_cutoffs(applications), "staff_id", "left"))
-        if judged.where("tighter IS NOT NULL").isEmpty():
-            return applications.select("household_id", "priority", "staff_id", "experience")
-        cutoffs = judged.select("staff_id", "room", *named(cutoff="coalesce(tighter, cutoff)"))
+    for number in range(waiting // block_size + 1):
+        queue = candidates.where(f"block = {number}").select("block", "priority", "territory")
+        lists = _within_reach(_preferences(experience, cutoffs.where("room > 0")), queue, block_size)
+        settled = named(room="coalesce(room_left, room)", cutoff="if(room_left = 0, last_admitted, cutoff)")
+        cutoffs = stage(cutoffs.join(_admissions(queue, lists), "staff_id", "left").select("staff_id", *settled))
+    return _applications(candidates, _offers(_preferences(experience, cutoffs)))
 
 
-def _offers(experience: DataFrame, cutoffs: DataFrame, block_size: int) -> DataFrame:
-    """Per territory and block, the representatives and the priorities for which each is the best open one.
+def _preferences(experience: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """Each territory's representatives, with the room of all better ones and the priority that finds those full.
 
     The list without a territory is everyone's last resort: all representatives by id.
     """
     local = experience.where("territory IS NOT NULL").join(cutoffs, "staff_id")
     anyone = cutoffs.select("*", *named(territory="NULL", experience="0L"))
     preference = "PARTITION BY territory ORDER BY experience DESC, staff_id"
-    better = f"{preference} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    listed = local.unionByName(anyone).select("*", *named(opens=f"coalesce(max(cutoff) OVER ({better}), 0) + 1"))
-    return listed.where("opens <= cutoff").selectExpr(
-        "territory",
-        f"explode(sequence(opens DIV {block_size}, cutoff DIV {block_size})) AS block",
-        "opens",
-        "cutoff",
-        "struct(staff_id, experience, room) AS offer",
-    )
+    better = f"OVER ({preference} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    ahead = named(room_ahead=f"coalesce(sum(room) {better}, 0)", opens=f"coalesce(max(cutoff) {better}, 0) + 1")
+    return local.unionByName(anyone).select("*", *ahead)
+
+
+def _within_reach(preferences: DataFrame, queue: DataFrame, block_size: int) -> DataFrame:
+    """The lists that a block's candidates consult, as far down as that many candidates can get."""
+    consulted = queue.selectExpr("block AS for_block", _LISTS).distinct()
+    reachable = preferences.where(f"room_ahead < {block_size}").select("territory", "staff_id", "room", "room_ahead")
+    return lookup(reachable, consulted, "territory", "inner")
+
+
+def _admissions(queue: DataFrame, lists: DataFrame) -> DataFrame:
+    """For each representative that a block's candidates choose, its ``room_left`` and ``last_admitted`` priority."""
+
+    def admit(waiting: pa.Table, listed: pa.Table) -> pa.Table:
+        def rows(table: pa.Table, *columns: str) -> zip:
+            return zip(*(table[column].to_pylist() for column in columns))
+
+        room, last_admitted, best_last = {}, {}, defaultdict(list)
+        worst_first = listed.sort_by([("room_ahead", "descending")])
+        for territory, staff_id, places in rows(worst_first, "territory", "staff_id", "room"):
+            best_last[territory].append(staff_id)
+            room[staff_id] = places
+        for priority, territory in rows(waiting.sort_by("priority"), "priority", "territory"):
+            for choices in (best_last[territory], best_last[None]):
+                while choices and not room[choices[-1]]:
+                    choices.pop()
+                if choices:
+                    room[choices[-1]] -= 1
+                    last_admitted[choices[-1]] = priority
+                    break
+        chosen = [{"staff_id": key, "room_left": room[key], "last_admitted": at} for key, at in last_admitted.items()]
+        columns = {"staff_id": listed["staff_id"].type, "room_left": pa.int64(), "last_admitted": pa.int64()}
+        return pa.Table.from_pylist(chosen, pa.schema(columns))
+
+    both = queue.groupBy("block").cogroup(lists.groupBy("for_block"))
+    return both.applyInArrow(admit, "staff_id string, room_left bigint, last_admitted bigint")
+
+
+def _offers(preferences: DataFrame) -> DataFrame:
+    """Per territory and run, the representatives and the priorities for which each is the best open one."""
+    runs = f"explode(sequence(opens DIV {_PRIORITIES_PER_RUN}, cutoff DIV {_PRIORITIES_PER_RUN})) AS run"
+    offered = preferences.where("opens <= cutoff")
+    return offered.selectExpr("territory", runs, "opens", "cutoff", "struct(staff_id, experience) AS offer")
 
 
 def _applications(candidates: DataFrame, offers: DataFrame) -> DataFrame:
     """Each candidate with the best representative that admits it."""
-    lists = "explode(array_distinct(array(territory, NULL))) AS territory"
-    asking = candidates.selectExpr("household_id", "priority", "block", lists)
-    admitted = lookup(asking, offers, ["territory", "block"], "inner").where("priority BETWEEN opens AND cutoff")
+    asking = candidates.selectExpr("household_id", "priority", f"priority DIV {_PRIORITIES_PER_RUN} AS run", _LISTS)
+    admitted = lookup(asking, offers, ["territory", "run"], "inner").where("priority BETWEEN opens AND cutoff")
     best = named(household_id="first(household_id)", offer="max_by(offer, offer.experience)")
-    return admitted.groupBy("block", "priority").agg(*best).select("household_id", "priority", "block", "offer.*")
-
-
-def _tighter_cutoffs(applications: DataFrame) -> DataFrame:
-    """For each representative with too many applicants, the priority just before the first one too many."""
-    queue = named(applicants="count(*)", queue="sort_array(collect_list(priority))")
-    blocks = applications.groupBy("staff_id", "room", "block").agg(*queue)
-    earlier = "sum(applicants) OVER (PARTITION BY staff_id ORDER BY block) - applicants"
-    counted = blocks.select("staff_id", "block", "applicants", *named(free=f"room - ({earlier})"))
-    filling = counted.where("free BETWEEN 0 AND applicants - 1").join(blocks, ["staff_id", "block"])
-    return filling.select("staff_id", *named(tighter="queue[free] - 1"))
+    return admitted.groupBy("priority").agg(*best).select("household_id", "priority", "offer.*")

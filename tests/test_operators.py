@@ -156,6 +156,18 @@ def test_allocation_is_as_if_one_by_one(spark, block_size):
     assert rows_of(result) == sorted(allocate_one_by_one(candidates, holdings))
 
 
+def test_allocation_takes_one_step_however_many_representatives_fill_up(spark, written_plans):
+    dice = Random(6)
+    holdings = [(f"R{number % 40}", dice.choice([0, 1, 2, None])) for number in range(200)]
+    candidates = [(f"H{rank}", rank, dice.choice([0, 0, 0, 1, 9, None])) for rank in range(1, 901)]
+    result = allocate_in_order(
+        frame(spark, candidates, "household_id", "priority", "territory"),
+        frame(spark, holdings, "staff_id", "territory"),
+    )
+    assert rows_of(result) == sorted(allocate_one_by_one(candidates, holdings))
+    assert len(written_plans) == 4
+
+
 @pytest.mark.parametrize("sources", ["messy_dir", "sample_dir"])
 def test_portfolio_allocation(spark, request, sources):
     source_dir = request.getfixturevalue(sources)
