@@ -82,3 +82,11 @@ def test_gift_table_needs_few_and_narrow_shuffles(
     shuffle_keys = re.findall(r"- Exchange hashpartitioning\((.*)\)", plan)
     assert len(shuffle_keys) <= most_shuffles and len(scans_of(plan, "gift_details")) <= 3
     assert max(len(set(re.findall(r"#\d+", keys))) for keys in shuffle_keys) <= 9
+
+
+def test_gift_table_shuffles_no_household_together_with_details_or_channels(spark, messy_dir, session_options, capsys):
+    session_options({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    GivingModel.open(spark, messy_dir).gift_household_lifecycle.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    credited = [columns for columns in shuffled if "donor_id" in columns]
+    assert credited and not re.search("tender_type|gift_source", "".join(credited))
