@@ -9,7 +9,7 @@ from hearthledger import GivingModel, Settings, Warehouse
 from hearthledger.audits.restatement import restated_statuses
 from hearthledger.jobs import all_jobs
 from hearthledger.plans.backfill import lifecycle_backfill
-from hearthledger.plans.fact_merge import update_gift_table
+from hearthledger.plans.fact_merge import merge_gifts, update_gift_table
 from hearthledger.plans.giving_model import COUNTED_GIFT_TABLE, GIFT_TABLE, PERSON_TABLE, TABLES, StaleTableError
 from hearthledger.plans.level_history import giving_level_history
 from hearthledger.plans.nightly import nightly_refresh
@@ -150,6 +150,19 @@ def test_merge_ends_equal_to_a_rebuild_even_after_a_stop(spark, office, tmp_path
     assert table.current() == merged
 
 
+def test_merge_rewrites_a_year_without_moving_its_rows(spark, office, tmp_path, stored, written_plans):
+    for giver in "ABC":
+        office.gift(giver, "2025-09-01")
+    update_gift_table(spark, office.write(tmp_path / "sources"), stored)
+    warehouse = Warehouse(spark, stored.warehouse_dir)
+    current = warehouse.table(GIFT_TABLE).read().where("household_id != 'A'").replace("B", "D", "household_id")
+
+    actions = by_key(merge_gifts(warehouse, current), "gift_id", "action")
+    assert actions == {"00001-1": "deleted", "00002-2": "updated", "00003-3": "unchanged"}
+    assert rows_of(warehouse.table(GIFT_TABLE).read()) == rows_of(current)
+    assert "Exchange" not in written_plans[-1]
+
+
 def test_later_gifts_close_the_open_level(spark, office, tmp_path, stored):
     office.gift("A", "2024-07-01", 600)
     office.gift("B", "2024-07-01", 10_000)
