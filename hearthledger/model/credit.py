@@ -17,6 +17,9 @@ from hearthledger.sources.schemas import GIFT_KEY
 # The party that a row names: its person if it has one, else its organisation.
 PARTY = f"coalesce({blank_to_null('emplid')}, nullif(ext_org_id, ''))"
 
+# Rows that name no person are dealt out over so many join keys.
+_BLANK_LANES = 1_024
+
 _PARTIAL_SHARE = "NOT (recognition_pct <=> 100)"
 
 # The precedence of a gift's recognition rows as a sort order.
@@ -51,10 +54,20 @@ def with_donor(gifts: DataFrame, recognition: DataFrame) -> DataFrame:
     return join_on_gift(gifts, credits.select(*GIFT_KEY, "emplid", "sa_id_type", *named(donor_id=PARTY)))
 
 
-def with_household(rows: DataFrame, people: DataFrame, otherwise: str = "donor_id") -> DataFrame:
+def with_household(
+    rows: DataFrame, people: DataFrame, otherwise: str = "donor_id", spread_by: str | None = None
+) -> DataFrame:
     """Add the ``household_id`` of each row's ``emplid``, or ``otherwise`` if it has none.
 
-    Every organisation's row carries the same blank ``emplid``; the lookup spreads those rows out.
+    Every organisation's row carries the same blank ``emplid``. The lookup alone splits those rows only
+    once they fill hundreds of compressed megabytes. With a column to ``spread_by``, they are dealt out
+    evenly at any size; a person who has a blank id is still found.
     """
-    found = lookup(rows, people.selectExpr("emplid", "household_id AS _household_id"), "emplid")
+    households, keys = people.selectExpr("emplid", "household_id AS _household_id"), ["emplid"]
+    if spread_by is not None:
+        lanes = f"nvl2({blank_to_null('emplid')}, 1, {_BLANK_LANES})"
+        rows = rows.select("*", *named(_lane=f"pmod(hash({spread_by}), {lanes})"))
+        households = households.selectExpr("*", f"explode(sequence(0, {lanes} - 1)) AS _lane")
+        keys.append("_lane")
+    found = lookup(rows, households, keys).drop("_lane")
     return found.select("*", *named(household_id=f"coalesce(_household_id, {otherwise})")).drop("_household_id")

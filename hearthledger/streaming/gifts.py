@@ -19,6 +19,9 @@ from hearthledger.streaming.runner import FoldedTable, lacks_batch, model_of_peo
 
 CHANNEL_COLUMNS = ("gift_source", "station_group", "primary_station")
 
+# A batch of gifts and recognition rows is combined in tasks of about this many rows.
+CLAIMS_PER_TASK = 500_000
+
 _DAY_KEY = ["gift_dt", "tender_type"]
 _DAY_TOTALS = {"gifts": "sum(gifts)", "amount": total("amount"), "largest_gift": "max(largest_gift)"}
 
@@ -71,9 +74,14 @@ def stream_gift_credits(
     credit = f"struct({PRECEDENCE_KEY} AS precedence, sa_id_type, donor_id, household_id)"
 
     def apply(rows: DataFrame, batch_no: int) -> None:
-        with model_of_people(rows, Sources(spark, source_dir, settings), settings) as model:
+        # Claims are many times larger in memory than in a shuffle, so their tasks are sized by rows.
+        tasks = max(rows.count() // CLAIMS_PER_TASK + 1, spark.sparkContext.defaultParallelism)
+        parties, arrived = rows.where("gift IS NULL"), rows.where("gift IS NOT NULL")
+        with model_of_people(parties, Sources(spark, source_dir, settings), settings) as model:
+            housed = with_household(parties, model.people, spread_by="gift_no")
+            by_gift = housed.unionByName(arrived, allowMissingColumns=True).repartition(tasks, *GIFT_KEY)
             claims = named(credit=f"if(gift IS NULL, {credit}, NULL)", recognition_rows="int(gift IS NULL)")
-            table.fold(batch_no, with_household(rows, model.people).select(*GIFT_KEY, "gift", *claims))
+            table.fold(batch_no, by_gift.select(*GIFT_KEY, "gift", *claims))
 
     stored = table.run(gifts.unionByName(recognition, allowMissingColumns=True), apply, interval)
     credited = stored.where("gift IS NOT NULL AND recognition_rows > 0")
