@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthledger.functions.expressions import literal, named
-from hearthledger.sources.upsert import cached
 from hearthledger.sources.warehouse import StoredTable
 
 Family = Literal["binomial", "gaussian"]
@@ -45,6 +44,9 @@ class LinearModel:
 
         Each pass over the examples adds up one small matrix, and a handful of passes is enough. Nothing
         is sampled, so the weights do not depend on the order or partitioning of the rows.
+
+        Feature vectors are many times larger than the stored rows behind them, so each pass makes them
+        anew and none are kept. Stage ``examples`` first if they are costly.
         """
         numbers = {name: f"double({value})" for name, value in {**features, "label": label}.items()}
         examples = examples.select(*named(**numbers, importance=f"double({importance})"))
@@ -58,8 +60,7 @@ class LinearModel:
 
         regression = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=1e-3, weightCol="importance")
         vector = array_to_vector(F.array(*usable)).alias("features")
-        with cached(examples.select("label", "importance", vector)) as vectors:
-            fitted = regression.fit(vectors)
+        fitted = regression.fit(examples.select("label", "importance", vector))
         weights = {INTERCEPT: fitted.intercept, **dict(zip(usable, fitted.coefficients.toArray().tolist()))}
         return cls(family, {name: round(weight, WEIGHT_DECIMALS) for name, weight in weights.items()})
 
