@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthledger.functions.expressions import literal, named, one_of, total
 from hearthledger.functions.text import filled
-from hearthledger.model.credit import CLAIM_KEY, PARTY, join_on_gift, with_household
+from hearthledger.model.credit import PARTY, join_on_gift, tied_claims, with_household
 from hearthledger.model.eligibility import BROUGHT_MONEY, UNADJUSTED, own_unit
 from hearthledger.model.gift_fact import GIFT_ID, posted_sessions
 from hearthledger.model.lifecycle import NEW_DONOR, NO_HISTORY
@@ -98,12 +98,11 @@ def credit_tie_audit(spark: SparkSession, source_dir: str, settings: Settings =
     The other households get no credit for such a gift and may look lapsed although they gave.
     """
     model = GivingModel.open(spark, source_dir, settings)
-    claims = with_household(model.sources["gift_recognition"], model.people, PARTY)
+    rivals = tied_claims(model.sources["gift_recognition"])
     ties = (
-        claims.groupBy(*GIFT_KEY, *named(claim=CLAIM_KEY))
-        .agg(*named(households="count(DISTINCT nullif(household_id, ' '))"))
+        with_household(rivals, model.people, PARTY, spread_by="gift_no")
         .groupBy(*GIFT_KEY)
-        .agg(*named(tied_households="min_by(households, claim)"))
+        .agg(*named(tied_households="count(DISTINCT nullif(household_id, ' '))"))
         .where("tied_households > 1")
     )
     return join_on_gift(model.received_gifts, ties).select(

@@ -23,13 +23,8 @@ _BLANK_LANES = 1_024
 _PARTIAL_SHARE = "NOT (recognition_pct <=> 100)"
 
 # The precedence of a gift's recognition rows as a sort order.
-_PRECEDENCE_ORDER = (
-    _PARTIAL_SHARE,
-    "sa_id_type DESC NULLS FIRST",
-    "recognition_type NULLS LAST",
-    "emplid NULLS LAST",
-    "ext_org_id NULLS LAST",
-)
+_CLAIM_ORDER = (_PARTIAL_SHARE, "sa_id_type DESC NULLS FIRST", "recognition_type NULLS LAST")
+_PRECEDENCE_ORDER = (*_CLAIM_ORDER, "emplid NULLS LAST", "ext_org_id NULLS LAST")
 # The same as keys for aggregates, lowest first: a row's claim on the gift, and that with ids to settle ties.
 CLAIM_KEY = f"struct({_PARTIAL_SHARE}, {reverse_order('sa_id_type')}, {sort_key('recognition_type')})"
 PRECEDENCE_KEY = f"struct({CLAIM_KEY}, {sort_key('emplid', 'ext_org_id')})"
@@ -54,6 +49,14 @@ def with_donor(gifts: DataFrame, recognition: DataFrame) -> DataFrame:
     return join_on_gift(gifts, credits.select(*GIFT_KEY, "emplid", "sa_id_type", *named(donor_id=PARTY)))
 
 
+def tied_claims(recognition: DataFrame) -> DataFrame:
+    """The recognition rows that share the strongest claim on their gift with another row."""
+    gift = f"PARTITION BY {', '.join(GIFT_KEY)}"
+    ranked = recognition.select("*", *named(_rank=f"rank() OVER ({gift} ORDER BY {', '.join(_CLAIM_ORDER)})"))
+    strongest = ranked.where("_rank = 1").select("*", *named(_claims=f"count(*) OVER ({gift})"))
+    return strongest.where("_claims > 1").select(*recognition.columns)
+
+
 def with_household(
     rows: DataFrame, people: DataFrame, otherwise: str = "donor_id", spread_by: str | None = None
 ) -> DataFrame:

@@ -154,7 +154,8 @@ class GivingModel:
 
         The household lookup leaves the partitioning by gift, so other per-gift joins go before it.
         """
-        return credit.with_household(credit.with_donor(gifts, self.sources["gift_recognition"]), self.people)
+        donated = credit.with_donor(gifts, self.sources["gift_recognition"])
+        return credit.with_household(donated, self.people, spread_by="gift_no")
 
     @cached_property
     def cash_gifts(self) -> DataFrame:
