@@ -54,8 +54,21 @@ def _weights(pairs: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray]:
     return weights.fillna(0), offered["baskets_b"].to_numpy()
 
 
-def _scorer(tile: Broadcast, count: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """The function that picks, for each basket of a shard, the best ``count`` items of one tile."""
+def _whole_baskets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Cut batches that are sorted by basket anew, so that no basket lies in two."""
+    unfinished = None
+    for batch in filter(len, batches):
+        rows = pd.concat([unfinished, batch], ignore_index=True)
+        in_last = rows["basket"] == rows["basket"].iloc[-1]
+        unfinished = rows[in_last]
+        if not in_last.all():
+            yield rows[~in_last]
+    if unfinished is not None:
+        yield unfinished
+
+
+def _scorer(tile: Broadcast, count: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """The function that picks each basket's best ``count`` items of one tile, holding one batch at a time."""
 
     def score(rows: pd.DataFrame) -> pd.DataFrame:
         all_weights, popularity = tile.value
@@ -80,7 +93,7 @@ def _scorer(tile: Broadcast, count: int) -> Callable[[pd.DataFrame], pd.DataFram
         columns = {"basket": basket_names[basket], "item": offered[item], "popularity": popularity[item]}
         return pd.DataFrame({**columns, "score": merit})[merit >= 0]
 
-    return score
+    return lambda batches: filter(len, map(score, _whole_baskets(batches)))
 
 
 class Baskets:
@@ -113,11 +126,11 @@ class Baskets:
         basket's items, averaged over these items. Ties go to the more common item, then to the lower.
         """
         pairs = stage(self._with_item_counts(self._together(both_ways=True)))
-        shards = self._sharded().repartition(self._shards, "shard").groupBy("shard")
+        shards = self.rows.repartition(self._shards, "basket").sortWithinPartitions("basket")
         schema = "basket string, item string, popularity bigint, score double"
         broadcast = self.rows.sparkSession.sparkContext.broadcast
         scorers = (_scorer(broadcast(_weights(tile)), count) for tile in self._tiles_of_checked_size(pairs))
-        best_of_tiles = reduce(DataFrame.unionByName, (shards.applyInPandas(score, schema) for score in scorers))
+        best_of_tiles = reduce(DataFrame.unionByName, (shards.mapInPandas(score, schema) for score in scorers))
         choice_no = "row_number() OVER (PARTITION BY basket ORDER BY score DESC, popularity DESC, item)"
         choices = best_of_tiles.select("basket", *named(choice_no=choice_no), "item", "score")
         return choices.where(f"choice_no <= {count}")
