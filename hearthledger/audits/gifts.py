@@ -16,22 +16,36 @@ from hearthledger.settings import DEFAULTS, Settings
 from hearthledger.sources.extracts import Sources
 from hearthledger.sources.schemas import GIFT_KEY
 
+# The ledger meets its recognition rows and lines in tasks of about this many gifts.
+LEDGER_ROWS_PER_TASK = 500_000
+
 
 def ledger_reconciliation(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Account for every ledger gift: in the central gift table, or left out for a named reason."""
     model = GivingModel.open(spark, source_dir, settings)
-    recognised = model.sources["gift_recognition"].select(*GIFT_KEY).distinct().selectExpr("*", "true AS recognised")
+    # Gift keys take far more room in a sort than in a shuffle, so these tasks are sized by rows.
+    tasks = model.sources["gift_details"].count() // LEDGER_ROWS_PER_TASK + spark.sparkContext.defaultParallelism
+
+    def by_gift(rows: DataFrame, *columns: str) -> DataFrame:
+        return rows.selectExpr(*GIFT_KEY, *columns).repartition(tasks, *GIFT_KEY)
+
+    recognised = by_gift(model.sources["gift_recognition"]).distinct().selectExpr("*", "true AS recognised")
+    excluded = by_gift(model.line_totals.where("all_lines_excluded"), "all_lines_excluded")
     reported = model.reported_lines.groupBy("gift_id").agg(*named(reported_amt=total("designation_amt")))
 
-    ledger = join_on_gift(model.sources["gift_details"], recognised, "left")
-    ledger = join_on_gift(ledger, model.line_totals, "left")
+    # The joins sort every gift, so the columns that only decide an outcome are reduced to one number first.
+    refusal = f"""CASE
+        WHEN ({own_unit(settings)}) IS NOT TRUE THEN 1
+        WHEN ({UNADJUSTED}) IS NOT TRUE THEN 2
+        WHEN ({BROUGHT_MONEY}) IS NOT TRUE THEN 3
+    END"""
+    ledger = by_gift(model.sources["gift_details"], "gift_dt", "gift_amt", f"{refusal} AS refusal")
+    ledger = join_on_gift(join_on_gift(ledger, recognised, "left"), excluded, "left")
     ledger = lookup(ledger, posted_sessions(model.sources["gift_sessions"]), "session_no")
     ledger = ledger.select("*", *named(gift_id=GIFT_ID)).join(reported, "gift_id", "left")
 
-    outcome = f"""CASE
-        WHEN ({own_unit(settings)}) IS NOT TRUE THEN 'other_unit'
-        WHEN ({UNADJUSTED}) IS NOT TRUE THEN 'adjusted'
-        WHEN ({BROUGHT_MONEY}) IS NOT TRUE THEN 'no_amount'
+    outcome = """CASE
+        WHEN refusal IS NOT NULL THEN elt(refusal, 'other_unit', 'adjusted', 'no_amount')
         WHEN recognised IS NULL THEN 'no_credit'
         WHEN all_lines_excluded THEN 'excluded_account'
         WHEN av_post_dt IS NULL THEN 'unposted'
