@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthledger.functions.expressions import named
 from hearthledger.plans.giving_model import TABLES
 from hearthledger.plans.nightly import nightly_refresh
+from hearthledger.session import bounded_tasks
 from hearthledger.settings import DEFAULTS, Settings
 from hearthledger.sources.extracts import Sources
 from hearthledger.sources.schemas import SOURCE_SCHEMAS
+from hearthledger.sources.scratch import stage
 
 
 def warehouse_catalog(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -36,7 +38,9 @@ def warehouse_catalog(spark: SparkSession, source_dir: str, settings: Settings =
         for view in views.values():
             spark.catalog.dropTempView(view)
     described = (_describe(name, spark.table(settings.catalog_prefix + name)) for name in TABLES)
-    return reduce(DataFrame.unionByName, described)
+    # A task holds the distinct values of all columns of its split, so it counts now, while splits are small.
+    with bounded_tasks(spark):
+        return stage(reduce(DataFrame.unionByName, described))
 
 
 def _describe(table_name: str, table: DataFrame) -> DataFrame:

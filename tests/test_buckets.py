@@ -49,6 +49,15 @@ def test_bucketed_copies_hold_all_rows_and_leave_nothing_behind(spark, messy_dir
     assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
 
 
+def test_anchor_reads_the_gifts_as_given(spark, messy_dir):
+    sources = Sources(spark, messy_dir)
+    with buckets.bucketed_by_gift(sources, 2, ["gift_details"]) as bucketed:
+        emptied = bucketed.replacing(gift_details=sources["gift_details"].limit(0))
+        assert GivingModel(emptied).anchor == (None, None, None)
+    # The copy is gone by now.
+    assert GivingModel(bucketed).anchor == GivingModel(sources).anchor
+
+
 def test_packed_amounts_come_back_exactly(spark):
     rows = [(None,) * 5, (Decimal("9" * 36 + ".99"), Decimal("-0.01"), Decimal(0), None, Decimal("12.50"))]
     amounts = spark.createDataFrame(rows, ", ".join(f"{name} decimal(38, 2)" for name in AMOUNTS))

@@ -4,17 +4,19 @@ from dataclasses import replace
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hearthledger import Sources, Warehouse
 from hearthledger.audits.impact import replacement_impact
 from hearthledger.plans.catalog import warehouse_catalog
 from hearthledger.plans.giving_model import GIFT_TABLE, PERSON_TABLE, TABLES
 from hearthledger.plans.nightly import nightly_refresh
+from hearthledger.session import SCAN_BYTES
 from hearthledger.sources.delimited import load_gift_extract
 from hearthledger.sources.extracts import SourceSchemaError
 from hearthledger.sources.schemas import SOURCE_SCHEMAS
 from hearthledger.streaming.gifts import stream_channel_feed
-from tests.compare import assert_matches_definition, plain_sql, rows_of
+from tests.compare import assert_matches_definition, plain_sql, plan_of, rows_of
 
 
 @pytest.fixture
@@ -46,6 +48,21 @@ def test_names_show_the_rows_of_the_latest_run(spark, empty_dir, messy_dir, stor
     assert rows_of(described) == sorted(expected)
 
 
+def test_columns_are_counted_in_small_splits(spark, messy_dir, session_options, monkeypatch):
+    split_size, splits, write = "spark.sql.files.maxPartitionBytes", [], DataFrameWriter.parquet
+    session_options({split_size: "1g"})
+
+    def record(writer: DataFrameWriter, *arguments, **options) -> None:
+        if "distinct_count" in writer._df.columns:
+            splits.append(spark.conf.get(split_size))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    described = warehouse_catalog(spark, messy_dir)
+    assert splits == [str(SCAN_BYTES)] and spark.conf.get(split_size) == "1g"
+    assert described.count() == 55 and "Exchange" not in plan_of(described)
+
+
 def test_a_named_source_can_be_streamed(spark, messy_dir, stored, schema):
     Sources(spark, messy_dir)["tx_data"].write.saveAsTable(f"{schema}.feed")
     channels = stream_channel_feed(spark, "no folder", replace(stored, source_tables={"tx_data": f"{schema}.feed"}))
