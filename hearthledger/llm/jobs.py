@@ -25,6 +25,7 @@ from hearthledger.llm.token_counts import length_histogram, shares_reached
 
 SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
+PASSAGE_WORDS = 51
 REPORTED_QUANTILES = (0, 0.01, 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99, 0.999, 1)
 
 
@@ -63,13 +64,18 @@ def chat_transcripts(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """For every document, how much goes with the 400-byte strings that repeat, and a digest of the rest."""
+    """For every document, how much goes with the 400-byte strings that repeat, and a digest of the rest.
+
+    ``shares_passage`` tells whether over 50 of its words in a row also stand in another document. Such a
+    passage may have fewer than 400 bytes, and is then reported without being cut.
+    """
     digests = named(
         n_removed="aggregate(removed, 0L, (total, span) -> total + span.stop - span.start)",
         n_spans="bigint(size(removed))",
         kept_sha256="sha2(kept, 256)",
     )
-    return cut_repeats(_documents(spark, corpus_dir)).select("doc_id", "n_bytes", *digests)
+    cut = cut_repeats(_documents(spark, corpus_dir), shared_words=PASSAGE_WORDS)
+    return cut.select("doc_id", "n_bytes", *digests, "shares_passage")
 
 
 def token_digests(spark: SparkSession, corpus_dir: str, tokenizer_file: str | None = None) -> DataFrame:

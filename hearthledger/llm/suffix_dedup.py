@@ -11,6 +11,9 @@ The suffix array is sparse: it holds only the suffixes at anchors, bucketed by a
 
 Anchor hashes only route: windows are compared byte by byte. Identical texts and stretches are
 recognised by 128 bits of their SHA-256 and searched once, however many copies there are.
+
+Runs of words are found by the same search, with each word spelt as its 64-bit hash. All runs of so
+many words are then windows of one length, however short or long their words are.
 """
 
 from __future__ import annotations
@@ -18,17 +21,18 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager
 from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from xxhash import xxh3_64_digest
 
 from hearthledger.functions.expressions import named
 from hearthledger.llm.suffix_sort import Occurrence, repeated_ranges
-from hearthledger.llm.tasks import TEXT_BYTES, TEXT_KEY, map_records, per_document, scramble
+from hearthledger.llm.tasks import TEXT_BYTES, TEXT_KEY, cut_at_spaces, map_records, per_document, scramble
 from hearthledger.operators.joins import lookup
 from hearthledger.sources.scratch import stage, staged_briefly
 
@@ -40,14 +44,18 @@ _STRETCHES = "array<struct<bucket: bigint, start: bigint, lead: int, size: int>>
 _CONTEXTS = "bucket bigint, text_key binary, start bigint, context binary, lead int, width int"
 _CONTEXT_COLUMNS = ["bucket", "text_key", "start", "context", "lead", "width"]
 _SHORT_WORD_BYTES = 4
+_WORD_HASH_BYTES = 8
 _WINDOWS_AT_ONCE = 32_768
 _STRETCHES_AT_ONCE = 8_192
 _POSITION_BITS = np.uint64((1 << 24) - 1)
 
 _Stager = Callable[[DataFrame], DataFrame]
+_Spelling = Callable[[bytes], bytes]
 
 
-def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
+def cut_repeats(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_limit: int = BUCKET_LIMIT, shared_words: int | None = None
+) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_bytes``, the ``removed`` byte ranges and the ``kept`` bytes.
 
     A byte goes if a string of ``min_bytes`` that covers it also starts anywhere else, in any document
@@ -57,12 +65,18 @@ def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_limit: int =
     table gives an empty result, and extra columns are ignored.
 
     :param bucket_limit: the most stretches that are sorted together. It never changes the result.
+    :param shared_words: if given, ``shares_passage`` follows: whether a run of so many words also stands
+        in another row, whatever its length in bytes. It does not change what is cut.
     """
     rows = docs.select("doc_id", *named(data=TEXT_BYTES, text_key=TEXT_KEY))
-    marked = lookup(rows, repeated_spans(docs, min_bytes, bucket_limit), "text_key")
+    repeats, flags = repeated_spans(docs, min_bytes, bucket_limit), {}
+    if shared_words is not None:
+        sharing = sharing_texts(docs, shared_words, bucket_limit).select("text_key", *named(shares="true"))
+        repeats, flags = repeats.join(sharing, "text_key", "full"), {"shares_passage": "shares IS NOT NULL"}
+    marked = lookup(rows, repeats, "text_key")
     cut = per_document(_cut_bytes, f"struct<removed: {_SPANS}, kept: binary>", "data", "spans")
-    measured = marked.select("doc_id", *named(n_bytes="bigint(length(data))"), cut.alias("cut"))
-    return measured.select("doc_id", "n_bytes", "cut.*")
+    measured = marked.select("doc_id", *named(n_bytes="bigint(length(data))", **flags), cut.alias("cut"))
+    return measured.select("doc_id", "n_bytes", "cut.*", *flags)
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, min_words: float = math.inf) -> DataFrame:
@@ -88,35 +102,67 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_limit: in
     """Per ``text_key`` with repeats, ``spans`` that together cover them; they may overlap."""
     if not 8 <= min_bytes <= 100_000 or not 1 <= bucket_limit <= 1_000_000:
         raise ValueError("min_bytes must lie between 8 and 100,000, and bucket_limit between 1 and a million")
-    texts = docs.where(f"octet_length(text) >= {min_bytes}").select(*named(text_key=TEXT_KEY, data=TEXT_BYTES))
-    with ExitStack() as scratch:
-
-        def hold(rows: DataFrame) -> DataFrame:
-            return scratch.enter_context(staged_briefly(rows, docs.sparkSession))
-
+    texts = _keyed_texts(docs, min_bytes)
+    with _scratch(docs.sparkSession) as hold:
         spans = reduce(DataFrame.unionByName, _find_spans(texts, min_bytes, bucket_limit, hold))
         return stage(spans.groupBy("text_key").agg(*named(spans="collect_list(struct(start, stop))")))
 
 
-def _find_spans(texts: DataFrame, window: int, bucket_limit: int, hold: _Stager) -> list[DataFrame]:
-    stretches = per_document(partial(_stretches, window=window), _STRETCHES, "data").alias("stretches")
+def sharing_texts(docs: DataFrame, words: int, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
+    """The ``text_key`` of every text with a run of so many ``words`` that also stands in another row.
+
+    Words are parted by ASCII white space, of any kind and amount. Repeats within one row do not count.
+    """
+    if not 2 <= words <= 10_000 or not 1 <= bucket_limit <= 1_000_000:
+        raise ValueError("words must lie between 2 and 10,000, and bucket_limit between 1 and a million")
+    texts = _keyed_texts(docs, 2 * words - 1)
+    with _scratch(docs.sparkSession) as hold:
+        spans = _find_spans(texts, _WORD_HASH_BYTES * words, bucket_limit, hold, _word_hashes, across=True)
+        return stage(reduce(DataFrame.unionByName, spans).select("text_key").distinct())
+
+
+def _keyed_texts(docs: DataFrame, min_bytes: int) -> DataFrame:
+    return docs.where(f"octet_length(text) >= {min_bytes}").select(*named(text_key=TEXT_KEY, data=TEXT_BYTES))
+
+
+@contextmanager
+def _scratch(spark: SparkSession) -> Iterator[_Stager]:
+    """A way to stage tables that last until the end of the block."""
+    with ExitStack() as staged:
+        yield lambda rows: staged.enter_context(staged_briefly(rows, spark))
+
+
+def _word_hashes(data: bytes) -> bytes:
+    return b"".join(b"".join(map(xxh3_64_digest, block.split())) for block in cut_at_spaces(data))
+
+
+def _find_spans(
+    texts: DataFrame, window: int, bucket_limit: int, hold: _Stager, spell: _Spelling = bytes, across: bool = False
+) -> list[DataFrame]:
+    """The repeated spans of the texts as ``spell`` writes them.
+
+    With ``across``, the spans only tell which texts share a window with another row: each has at least one.
+    """
+    stretches = per_document(lambda data: _stretches(spell(data), window), _STRETCHES, "data").alias("stretches")
     scanned = hold(
         texts.select("text_key", stretches, *named(n_bytes="length(data)"))
         .groupBy("text_key", "n_bytes")
         .agg(*named(copies="count(*)", stretches="first(stretches)"))
     )
     anchored = scanned.selectExpr("text_key", "inline(stretches)")
-    copied = scanned.where("copies > 1").selectExpr("text_key", "0 AS start", "n_bytes AS stop")
+    copied = scanned.where("copies > 1 AND size(stretches) > 0").selectExpr("text_key", "0 AS start", "n_bytes AS stop")
     periodic = anchored.where("bucket IS NULL").selectExpr("text_key", "start", "start + size AS stop")
 
     shared = _in_shared_buckets(anchored.where("bucket IS NOT NULL"), bucket_limit)
     wanted = shared.groupBy("text_key").agg(*named(wanted="collect_list(struct(bucket, start, lead, size, crowded))"))
     sources = texts.dropDuplicates(["text_key"]).join(hold(wanted), "text_key")
-    contexts = hold(map_records(sources, partial(_cut_out, window=window), f"{_CONTEXTS}, crowded boolean"))
-    sortable, identical = _split_crowded_buckets(contexts, window, bucket_limit, hold)
+    cut_out = partial(_cut_out, window=window, spell=spell)
+    contexts = hold(map_records(sources, cut_out, f"{_CONTEXTS}, crowded boolean"))
+    sortable, identical = _split_crowded_buckets(contexts, window, bucket_limit, hold, across)
     buckets = sortable.repartition("bucket").sortWithinPartitions("bucket")
-    found = map_records(buckets, partial(_sort_buckets, window=window), "text_key binary, start bigint, stop bigint")
-    return [found, copied, periodic, *identical]
+    sort = partial(_sort_buckets, window=window, across=across)
+    found = map_records(buckets, sort, "text_key binary, start bigint, stop bigint")
+    return [found, copied, *identical] if across else [found, copied, periodic, *identical]
 
 
 def _anchor_width(window: int) -> int:
@@ -167,15 +213,16 @@ def _in_shared_buckets(stretches: DataFrame, bucket_limit: int) -> DataFrame:
     return lookup(stretches, sizes.select("bucket", *named(crowded=f"members > {bucket_limit}")), "bucket", "inner")
 
 
-def _cut_out(texts: Iterator[tuple], window: int) -> Iterator[tuple]:
+def _cut_out(texts: Iterator[tuple], window: int, spell: _Spelling) -> Iterator[tuple]:
     width = _anchor_width(window)
-    for text_key, data, wanted in texts:
+    for text_key, text, wanted in texts:
+        data = spell(text)
         for bucket, start, lead, size, crowded in map(dict.values, wanted):
             yield bucket, text_key, start, data[start : start + size], lead, width, crowded
 
 
 def _split_crowded_buckets(
-    contexts: DataFrame, window: int, bucket_limit: int, hold: _Stager
+    contexts: DataFrame, window: int, bucket_limit: int, hold: _Stager, across: bool
 ) -> tuple[DataFrame, list[DataFrame]]:
     """The stretches in buckets of bounded size, and the spans found on the way.
 
@@ -184,12 +231,13 @@ def _split_crowded_buckets(
     to the whole window has only identical stretches, so the steps are at most the logarithm of that.
     """
     sortable, identical = [contexts.where("NOT crowded")], []
+    repeated = "min(text_key) != max(text_key)" if across else "count(*) > 1"
     while not (crowded := contexts.where("crowded")).isEmpty():
         crowded = crowded.select("*", *named(digest="unhex(left(sha2(context, 256), 32))"))
         one = f"min(struct({', '.join(_CONTEXT_COLUMNS)}))"
-        kinds = hold(crowded.groupBy("digest").agg(*named(copies="count(*)", one=one)))
+        kinds = hold(crowded.groupBy("digest").agg(*named(repeated=repeated, one=one)))
         spans = crowded.selectExpr("digest", "text_key", "start", "start + length(context) AS stop")
-        identical.append(lookup(spans, kinds.where("copies > 1"), "digest", "left_semi").drop("digest"))
+        identical.append(lookup(spans, kinds.where("repeated"), "digest", "left_semi").drop("digest"))
         contexts = hold(_in_shared_buckets(_with_longer_anchors(kinds.select("one.*"), window), bucket_limit))
         sortable.append(contexts.where("NOT crowded"))
     return reduce(DataFrame.unionByName, sortable).select(*_CONTEXT_COLUMNS), identical
@@ -210,12 +258,13 @@ def _with_longer_anchors(stretches: DataFrame, window: int) -> DataFrame:
     return parts.select(*named(bucket="xxhash64(bucket, substring(context, lead + 1, width))"), *_CONTEXT_COLUMNS[1:])
 
 
-def _sort_buckets(stretches: Iterator[tuple], window: int) -> Iterator[tuple[bytes, int, int]]:
+def _sort_buckets(stretches: Iterator[tuple], window: int, across: bool) -> Iterator[tuple[bytes, int, int]]:
     """The repeated ranges of a partition that is ordered by bucket, a few thousand stretches at a time."""
 
     def ranges(buckets: list[list[tuple]]) -> Iterator[tuple[bytes, int, int]]:
-        starts, stops = repeated_ranges([[member[2] for member in bucket] for bucket in buckets], window)
-        members = (member for bucket in buckets for member in bucket)
+        members = [member for bucket in buckets for member in bucket]
+        sources = np.unique([member[0] for member in members], return_inverse=True)[1] if across else None
+        starts, stops = repeated_ranges([[member[2] for member in bucket] for bucket in buckets], window, sources)
         for (text_key, offset, _), start, stop in zip(members, starts.tolist(), stops.tolist()):
             if stop:
                 yield text_key, offset + start, offset + stop

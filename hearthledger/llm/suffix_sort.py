@@ -97,13 +97,18 @@ def _sorted_buckets(buckets: Sequence[Sequence[bytes]]) -> tuple[np.ndarray, np.
     return np.argsort(order), np.array(shared)
 
 
-def repeated_ranges(buckets: Sequence[Sequence[Occurrence]], window: int) -> tuple[np.ndarray, np.ndarray]:
+def repeated_ranges(
+    buckets: Sequence[Sequence[Occurrence]], window: int, sources: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """For each occurrence, the start and stop of what its repeated windows cover; stop is 0 if none is.
 
     A bucket holds occurrences of one anchor. Two windows that begin ``shift`` bytes before it are equal
     if their suffixes agree up to the windows' end and their reversed prefixes for ``shift`` bytes. Each
     condition is a run in one of the two sorted orders. All windows of an occurrence contain its anchor,
     so the repeated ones cover a single range.
+
+    :param sources: the number of each occurrence's text. If given, only repeats between different texts
+        count, and of a text's equal windows at least one is covered.
     """
     suffix_rank, shared_after = _sorted_buckets(
         [[text[lead + width :].ljust(window - width) for text, lead, width in bucket] for bucket in buckets]
@@ -122,6 +127,8 @@ def repeated_ranges(buckets: Sequence[Sequence[Occurrence]], window: int) -> tup
         prefix_run = np.cumsum(shared_before < shift)[prefix_rank[having]]
         windows, owners = np.divmod(np.sort((suffix_run * (count + 1) + prefix_run) * count + having), count)
         twins = np.flatnonzero(windows[1:] == windows[:-1])
+        if sources is not None:
+            twins = twins[sources[owners[twins]] != sources[owners[twins + 1]]]
         for repeated in (owners[twins], owners[twins + 1]):
             start[repeated] = offset = lead[repeated] - shift
             stop[repeated] = np.maximum(stop[repeated], offset + window)

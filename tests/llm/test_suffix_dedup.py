@@ -23,6 +23,13 @@ def cut_by_brute_force(rows, window):
         yield doc_id, len(data), removed, bytes(byte for byte, gone in zip(data, covered) if not gone)
 
 
+def sharing_by_brute_force(rows, length):
+    texts = [(text or "").encode().split() for _, text in rows]
+    runs = [{tuple(words[start : start + length]) for start in range(len(words) - length + 1)} for words in texts]
+    holders = Counter(run for own in runs for run in own)
+    return [any(holders[run] > 1 for run in own) for own in runs]
+
+
 def assert_matches_brute_force(docs, rows, window, **options):
     result = cut_repeats(docs, window, **options).collect()
     found = [(row.doc_id, row.n_bytes, list(map(tuple, row.removed)), bytes(row.kept)) for row in result]
@@ -79,10 +86,44 @@ def test_a_passage_of_enough_short_words_goes_too(spark):
     assert unordered(remove_repeats(table(spark, rows), min_words=51)) == [(1, "a"), (2, "b"), *rows[2:]]
 
 
+@pytest.mark.parametrize(("length", "bucket_limit"), [(5, 3), (51, 50_000), (51, 8)])
+def test_shared_passages_match_brute_force_however_buckets_are_split(spark, length, bucket_limit):
+    dice = Random(length)
+    texts, common = [prose(dice, 3 * length)], prose(dice, length - 1)
+    for _ in range(80):
+        source = dice.choice(texts).split()
+        start = dice.randrange(len(source))
+        borrowed = " ".join(source[start : start + length + dice.choice([-2, -1, 0, 1])])
+        own = " ".join([prose(dice, dice.choice([1, 3, 2 * length]))] * dice.choice([1, 12, 2 * length]))
+        texts.append(" ".join(dice.sample([borrowed, common, own, prose(dice, 3), prose(dice, 40)], 3)))
+    rows = list(enumerate(texts))
+    expected = sharing_by_brute_force(rows, length)
+    result = cut_repeats(table(spark, rows), 100_000, bucket_limit, shared_words=length)
+    assert 10 < sum(expected) < 70
+    assert unordered(result.select("doc_id", "shares_passage")) == unordered(enumerate(expected))
+
+
+def test_job_reports_shared_passages_that_are_too_short_to_cut(spark, tmp_path):
+    # Made-up texts. Those of single letters have 51 words in only 101 bytes.
+    dice = Random(3)
+    passage, copied, own, brief = (" ".join(dice.choices("abcdefgh", k=words)) for words in (51, 51, 60, 50))
+    sharing = [(1, passage), (2, f"{prose(dice, 4_070)} {passage} end"), (None, passage.replace(" ", "\n "))]
+    sharing += [(3, copied), (3, copied), (4, "x " * 51), (5, "x " * 150)]
+    alone = [(6, f"{own} and {own}"), (7, f"one {brief} two"), (8, f"{brief}   "), (9, f"{brief}   ")]
+    alone += [(10, "y " * 150), (1, None), (None, "")]
+    table(spark, sharing + alone).write.parquet(str(tmp_path / "documents.parquet"))
+    result = repeated_passages(spark, str(tmp_path))
+    expected = [(doc_id, 0, True) for doc_id, _ in sharing] + [(doc_id, 0, False) for doc_id, _ in alone]
+    assert result.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "shares_passage"]
+    assert unordered(result.select("doc_id", "n_removed", "shares_passage")) == unordered(expected)
+    assert cut_repeats(table(spark, []), shared_words=51).isEmpty()
+
+
 def test_job_matches_brute_force(spark, data_dir):
     rows = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("doc_id", "text").collect()
+    sharing = sharing_by_brute_force(rows, 51)
     expected = [
-        (doc_id, size, size - len(kept), len(removed), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, removed, kept in cut_by_brute_force(rows, 400)
+        (doc_id, size, size - len(kept), len(removed), hashlib.sha256(kept).hexdigest(), shares)
+        for (doc_id, size, removed, kept), shares in zip(cut_by_brute_force(rows, 400), sharing)
     ]
     assert unordered(repeated_passages(spark, f"{data_dir}/sf0.001")) == unordered(expected)
